@@ -1,44 +1,26 @@
-"""Allocation of new integer ids above a stored maximum.
+"""Allocation of new integer ids above the stored maximum.
 
-Rows are spread over a fixed number of hash buckets of a stable key; each
-bucket numbers its rows, and a bucket's offset is the total size of the
-buckets before it. The bucket table has a fixed size, so collecting its
-offsets is cheap whatever the data volume, and no step puts all rows in one
-partition. The ids depend only on the rows, not on how they are partitioned.
+New rows are ranked by a caller-chosen total order (so ids follow, for
+example, the order in which rows were first seen) and numbered from the
+stored maximum + 1. The stored maximum is a scalar subquery, evaluated once by
+Spark; the ranking never puts all rows in one partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ID_BUCKETS = 1024
-
-
-def assign_ids(df: DataFrame, id_col: str, key: list[Column], base: Column | int,
-               buckets: int = ID_BUCKETS) -> DataFrame:
-    """Add ``id_col`` = ``base`` + a unique 1-based number per row.
-
-    ``key`` must identify each row (it orders rows within a bucket); ``base``
-    is usually the stored maximum id, as a literal or a one-row scalar.
-    """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # the bucket table holds at most `buckets` rows, so the unpartitioned
-    # running sum below works on a fixed, small input
-    offsets = sizes.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    numbered = tagged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*key)))
-    base_col = base if isinstance(base, Column) else F.lit(base)
-    return (numbered.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (base_col + F.col("_offset") + F.col("_rn")).cast("long"))
-            .drop("_bucket", "_offset", "_rn"))
+from vitrine.operators.ranking import global_position
+
 
+def stored_max(table: DataFrame, id_col: str = "id") -> Column:
+    """Scalar column: the greatest ``id_col`` of ``table``, 0 when empty."""
+    return table.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
 
-def max_id(df: DataFrame, id_col: str = "id") -> Column:
-    """Scalar column: the greatest ``id_col`` of ``df``, 0 when empty."""
-    return F.coalesce(F.max(id_col), F.lit(0))
+
+def assign_ids(df: DataFrame, id_col: str, order: list[Column], base: Column | int) -> DataFrame:
+    """Add ``id_col`` = ``base`` + 1-based rank of each row under ``order``."""
+    base_col = base if isinstance(base, Column) else F.lit(base)
+    ranked = global_position(df, order, out="_pos")
+    return ranked.withColumn(id_col, (base_col + F.col("_pos") + 1).cast("long")).drop("_pos")

@@ -321,3 +321,71 @@ def detail_request_build(spark: SparkSession, base: str) -> DataFrame:
 
 def landed_response_items(spark: SparkSession, base: str) -> DataFrame:
     return split_landed_items(read_table(spark, base, "landed_responses"))
+
+
+# ------------------------------------------------------------------ keyed changes
+
+
+def purge_removed(profiles: DataFrame, links: DataFrame, details: DataFrame,
+                  status: str = "removed") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Next (profiles, links, details) after deleting profiles with ``status``
+    together with everything that references them."""
+    from vitrine.operators.changes import delete_cascade
+    doomed = profiles.where(F.col("status") == status).select("id")
+    nxt, children = delete_cascade(profiles, {"links": (links, "profile_id"),
+                                              "details": (details, "profile_id")}, doomed)
+    return nxt, children["links"], children["details"]
+
+
+def purge_removed_profiles(spark: SparkSession, base: str) -> DataFrame:
+    profiles, links, details = _tables(spark, base, "op_profiles", "profile_keyword_links",
+                                       "op_profile_details")
+    after = purge_removed(profiles, links, details)
+    rows = [(name, before, nxt) for name, before, nxt in
+            zip(["op_profiles", "profile_keyword_links", "op_profile_details"],
+                [profiles, links, details], after)]
+    counts = [nxt.agg(F.count(F.lit(1)).alias("a"))
+              .withColumn("b", before.select(F.count(F.lit(1))).scalar())
+              .select(F.lit(name).alias("table_name"), F.col("b").alias("rows_before"),
+                      (F.col("b") - F.col("a")).alias("rows_deleted"),
+                      F.col("a").alias("rows_after"))
+              for name, before, nxt in rows]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def keywords_without_category(keywords: DataFrame) -> DataFrame:
+    return keywords.where(F.col("category").isNull()).select("id")
+
+
+def delete_keywords_restrict(spark: SparkSession, base: str) -> DataFrame:
+    from vitrine.operators.changes import delete_restrict
+    keywords, links = _tables(spark, base, "keyword_table", "profile_keyword_links")
+    blockers, _ = delete_restrict(keywords, keywords_without_category(keywords), links,
+                                  "keyword_id")
+    return blockers.select("keyword_id", F.col("links").cast("long"))
+
+
+KEYWORD_KEY = ["search_term", "category", "keyword_en", "country"]
+
+
+def bulk_load_keywords(keywords: DataFrame, inserts: DataFrame,
+                       now: Column) -> tuple[DataFrame, DataFrame]:
+    """Keyword table after loading ``inserts`` batch by batch, ignoring rows that
+    conflict on the four-column key, and the rejected rows (no country or term)."""
+    from vitrine.operators.changes import insert_ignore_conflicts
+    valid = F.col("country").isNotNull() & F.col("search_term").isNotNull()
+    rejected = inserts.where(~valid)
+    batch = inserts.where(valid)
+    new = insert_ignore_conflicts(keywords, batch, KEYWORD_KEY, [F.col("load_batch")], now)
+    cols = ["id", "search_term", "country", "category", "keyword_en", "created_at"]
+    return keywords.select(*cols).unionByName(new.select(*cols)), rejected
+
+
+def keyword_bulk_load(spark: SparkSession, base: str,
+                      now: str = "2026-01-01 00:00:00") -> DataFrame:
+    keywords, inserts = _tables(spark, base, "keyword_table", "keyword_inserts")
+    table, _ = bulk_load_keywords(keywords, inserts, F.lit(now).cast("timestamp"))
+    return table

@@ -54,7 +54,7 @@ def flatten_organic_results(raw: DataFrame, needle: str = PROFILE_HOST_NEEDLE) -
             .where(F.col("url").contains(needle)))
 
 
-def search_payload_rejects(raw: DataFrame) -> DataFrame:
+def find_search_payload_rejects(raw: DataFrame) -> DataFrame:
     """Searches whose ``organicResults`` is present but not a JSON array."""
     value = P.variant_field(P.parse_document("data"), "organicResults")
     return (dedupe_deliveries(raw, "id")
@@ -200,8 +200,8 @@ def organic_results(spark: SparkSession, base: str) -> DataFrame:
     return flatten_organic_results(read_table(spark, base, "search_raw"))
 
 
-def search_payload_rejects_job(spark: SparkSession, base: str) -> DataFrame:
-    return search_payload_rejects(read_table(spark, base, "search_raw"))
+def search_payload_rejects(spark: SparkSession, base: str) -> DataFrame:
+    return find_search_payload_rejects(read_table(spark, base, "search_raw"))
 
 
 def discovered_profiles(spark: SparkSession, base: str) -> DataFrame:

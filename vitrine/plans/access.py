@@ -123,17 +123,23 @@ def body_keys() -> Column:
     return F.json_object_keys(F.col("body"))
 
 
-def check_write_policy(requests: DataFrame) -> DataFrame:
-    """Each non-GET request with ``allowed`` and the first ``reason`` that applies."""
+def write_policy_reason() -> Column:
+    """First reason that applies to a write request: ``no_role``, ``delete``,
+    ``table``, ``columns``, else ``allowed``."""
     extra_keys = F.size(F.array_except(F.coalesce(body_keys(), F.array().cast("array<string>")),
                                        F.array(*[F.lit(c) for c in EDITABLE_COLUMNS]))) > 0
     reviewer = has_any_role(claim_permissions(F.col("claims")))
-    reason = (F.when(~reviewer, "no_role")
-              .when(F.col("method") == "DELETE", "delete")
-              .when(F.col("target_table") != "profiles", "table")
-              .when((F.col("method") == "PATCH") & extra_keys, "columns")
-              .when(F.col("method").isin("POST", "PATCH"), "allowed")
-              .otherwise("method"))
+    return (F.when(~reviewer, "no_role")
+            .when(F.col("method") == "DELETE", "delete")
+            .when(F.col("target_table") != "profiles", "table")
+            .when((F.col("method") == "PATCH") & extra_keys, "columns")
+            .when(F.col("method").isin("POST", "PATCH"), "allowed")
+            .otherwise("method"))
+
+
+def check_write_policy(requests: DataFrame) -> DataFrame:
+    """Each non-GET request with ``allowed`` and the first ``reason`` that applies."""
+    reason = write_policy_reason()
     return (requests.where(F.col("method") != "GET")
             .select("request_id", (reason == "allowed").alias("allowed"), reason.alias("reason")))
 
@@ -141,16 +147,15 @@ def check_write_policy(requests: DataFrame) -> DataFrame:
 def review_edits(requests: DataFrame) -> DataFrame:
     """PATCH requests to profiles with the write policy and status rules applied:
     ``allowed`` plus the parsed ``status`` / ``notes`` values and whether each
-    key is present."""
+    key is present. Row-by-row, so it also runs on a stream."""
     body = P.parse_document("body")
     keys = F.coalesce(body_keys(), F.array().cast("array<string>"))
     has_status = F.array_contains(keys, "status")
     status = P.variant_text(body, "status")
-    policy = check_write_policy(requests).select("request_id", F.col("allowed").alias("policy_ok"))
     edits = (requests.where((F.col("method") == "PATCH") & (F.col("target_table") == "profiles")
                             & F.col("profile_id").isNotNull())
-             .join(policy, "request_id")
-             .select("request_id", "user_id", "profile_id", "requested_at", "policy_ok",
+             .select("request_id", "user_id", "profile_id", "requested_at",
+                     (write_policy_reason() == "allowed").alias("policy_ok"),
                      has_status.alias("has_status"), status.alias("status"),
                      F.array_contains(keys, "notes").alias("has_notes"),
                      P.variant_text(body, "notes").alias("notes")))
@@ -159,21 +164,22 @@ def review_edits(requests: DataFrame) -> DataFrame:
     return edits.withColumn("allowed", F.col("policy_ok") & status_ok).drop("policy_ok")
 
 
-def apply_review_edits(profiles: DataFrame, requests: DataFrame) -> DataFrame:
-    """Profiles after applying allowed edits in (requested_at, request_id) order.
-
-    The last allowed edit that sets a column decides it (a JSON null clears
-    notes); updated_at becomes the time of the last allowed edit.
-    """
-    edits = review_edits(requests).where("allowed")
+def edit_state(edits: DataFrame) -> DataFrame:
+    """Per profile: the latest allowed status and notes edits (as structs
+    ordered by request time and id) and the latest edit time. Each field is a
+    maximum, so partial states merge by taking maxima again."""
     order = [F.col("requested_at"), F.col("request_id")]
-    agg = (edits.groupBy(F.col("profile_id").alias("id"))
-           .agg(F.max(F.when(F.col("has_status"), F.struct(*order, F.col("status").alias("v"))))
-                .alias("s"),
-                F.max(F.when(F.col("has_notes"), F.struct(*order, F.col("notes").alias("v"))))
-                .alias("n"),
-                F.max("requested_at").alias("edited_at")))
-    out = profiles.join(agg, "id", "left")
+    return (edits.where("allowed").groupBy(F.col("profile_id").alias("id"))
+            .agg(F.max(F.when(F.col("has_status"), F.struct(*order, F.col("status").alias("v"))))
+                 .alias("s"),
+                 F.max(F.when(F.col("has_notes"), F.struct(*order, F.col("notes").alias("v"))))
+                 .alias("n"),
+                 F.max("requested_at").alias("edited_at")))
+
+
+def apply_edit_state(profiles: DataFrame, state: DataFrame) -> DataFrame:
+    """Profiles with an edit state applied; unknown profile ids do nothing."""
+    out = profiles.join(state, "id", "left")
     return out.select(
         "id", "username", "country",
         F.when(F.col("s").isNotNull(), F.col("s.v")).otherwise(F.col("status")).alias("status"),
@@ -181,6 +187,15 @@ def apply_review_edits(profiles: DataFrame, requests: DataFrame) -> DataFrame:
         "created_at", F.coalesce("edited_at", "updated_at").alias("updated_at"))
 
 
+def apply_review_edits(profiles: DataFrame, requests: DataFrame) -> DataFrame:
+    """Profiles after applying allowed edits in (requested_at, request_id) order.
+
+    The last allowed edit that sets a column decides it (a JSON null clears
+    notes); updated_at becomes the time of the last allowed edit.
+    """
+    return apply_edit_state(profiles, edit_state(review_edits(requests)))
+
+
 def read_visibility(requests: DataFrame, table_rows: DataFrame) -> DataFrame:
     """Rows each GET request may see: the target's row count for reviewers, else 0.
 

@@ -28,18 +28,19 @@ SEED_COLUMNS = ["category", "search_term", "search_term_en", "country"]
 # ------------------------------------------------------------------ search results
 
 
-def search_elements(raw: DataFrame) -> DataFrame:
+def search_elements(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per element of each search's ``organicResults`` array, with its
     0-based ``position`` and the element as a VARIANT. Repeated deliveries of a
     search id count once; searches without an array give no row."""
-    searches = dedupe_deliveries(raw, "id")
+    searches = dedupe_deliveries(raw, "id") if dedupe else raw
     arr = P.variant_array(P.variant_field(P.parse_document("data"), "organicResults"))
     return searches.select(
         F.col("id").alias("search_result_id"), "search_term_id", "country_code", "loaded_at",
         F.posexplode(arr).alias("position", "element"))
 
 
-def flatten_organic_results(raw: DataFrame, needle: str = PROFILE_HOST_NEEDLE) -> DataFrame:
+def flatten_organic_results(raw: DataFrame, needle: str = PROFILE_HOST_NEEDLE,
+                            dedupe: bool = True) -> DataFrame:
     """Organic results whose URL contains ``needle`` (case-sensitive, anywhere).
 
     Elements that are not objects or lack a URL give no row; equal elements of
@@ -47,17 +48,17 @@ def flatten_organic_results(raw: DataFrame, needle: str = PROFILE_HOST_NEEDLE) -
     """
     el = F.col("element")
     url = P.variant_text(el, "url")
-    return (search_elements(raw)
+    return (search_elements(raw, dedupe)
             .select("search_result_id", "search_term_id", "country_code",
                     url.alias("url"), P.variant_text(el, "title").alias("title"),
                     P.variant_text(el, "description").alias("description"), "loaded_at")
             .where(F.col("url").contains(needle)))
 
 
-def find_search_payload_rejects(raw: DataFrame) -> DataFrame:
+def find_search_payload_rejects(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Searches whose ``organicResults`` is present but not a JSON array."""
     value = P.variant_field(P.parse_document("data"), "organicResults")
-    return (dedupe_deliveries(raw, "id")
+    return ((dedupe_deliveries(raw, "id") if dedupe else raw)
             .select(F.col("id").alias("search_result_id"), P.json_type(value).alias("json_type"))
             .where(F.col("json_type").isNotNull() & (F.col("json_type") != "array")))
 
@@ -95,10 +96,10 @@ HISTORY_COLUMNS = ["id", "profile_id", "raw_profile_id"] + [c for _, c, _ in P.P
     + ["created_at"]
 
 
-def type_profile_payloads(raw: DataFrame) -> DataFrame:
+def type_profile_payloads(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed scrape rows plus ``_failures`` (the payload values whose cast failed)."""
     parsed = P.parse_profile_payload("data")
-    return (dedupe_deliveries(raw, "id")
+    return ((dedupe_deliveries(raw, "id") if dedupe else raw)
             .select(F.col("id").alias("raw_profile_id"), "profile_id",
                     F.col("loaded_at").alias("created_at"), parsed.alias("_p"))
             .select(surrogate_key("profile_id", timestamp_text("created_at")).alias("id"),

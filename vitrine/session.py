@@ -26,6 +26,10 @@ def build_session(master: str | None = None, app_name: str = "vitrine",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # keyed stream state (seen ids, latest rows) grows with the data: keep it
+        # in RocksDB on local disk instead of the JVM heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

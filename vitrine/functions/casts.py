@@ -26,3 +26,22 @@ def strict_int(text: Column) -> Column:
     ``12.0``, ``1.5``, ``1.2k`` and out-of-range values give NULL.
     """
     return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
+
+
+# multipliers of abbreviated counts such as 1.2k or 3M
+COUNT_SUFFIXES = {"k": 1_000, "m": 1_000_000}
+
+
+def relaxed_int(text: Column) -> Column:
+    """Integer from text, also accepting integral decimals (``12.0``) and
+    abbreviated counts (``1.2k``, ``3M``, rounded to the nearest integer).
+    Other fractions and values beyond 32 bits still give NULL."""
+    pattern = r"^([+-]?[0-9]+(?:\.[0-9]+)?)([kKmM]?)\z"
+    number = F.regexp_extract(text, pattern, 1).try_cast("decimal(38,6)")
+    suffix = F.lower(F.regexp_extract(text, pattern, 2))
+    scale = F.when(suffix == "k", F.lit(COUNT_SUFFIXES["k"])) \
+        .when(suffix == "m", F.lit(COUNT_SUFFIXES["m"])).otherwise(F.lit(1))
+    value = number * scale
+    whole = F.when(suffix != "", F.round(value)).when(value == F.floor(value), value)
+    return F.coalesce(strict_int(text),
+                      F.when(text.rlike(pattern), whole.try_cast("int")))

@@ -100,7 +100,7 @@ def parse_profile_payload(doc: str | Column) -> Column:
     return F.from_json(_col(doc), PROFILE_TEXT_SCHEMA)
 
 
-def typed_profile_columns(parsed: Column) -> list[Column]:
+def typed_profile_columns(parsed: Column, int_cast=strict_int) -> list[Column]:
     """Typed history columns from :func:`parse_profile_payload` (cast failures give NULL)."""
     out = []
     for key, name, kind in PROFILE_FIELDS:
@@ -108,20 +108,20 @@ def typed_profile_columns(parsed: Column) -> list[Column]:
         if kind == "boolean":
             out.append(lenient_boolean(text).alias(name))
         elif kind == "int":
-            out.append(strict_int(text).alias(name))
+            out.append(int_cast(text).alias(name))
         else:
             out.append(text.alias(name))
     return out
 
 
-def profile_cast_failures(parsed: Column) -> Column:
+def profile_cast_failures(parsed: Column, int_cast=strict_int) -> Column:
     """Array of ``struct(json_key, value)`` for each typed key whose text fails its cast."""
     checks = []
     for key, _, kind in PROFILE_FIELDS:
         if kind == "string":
             continue
         text = parsed.getField(key)
-        typed = lenient_boolean(text) if kind == "boolean" else strict_int(text)
+        typed = lenient_boolean(text) if kind == "boolean" else int_cast(text)
         checks.append(F.when(text.isNotNull() & typed.isNull(),
                              F.struct(F.lit(key).alias("json_key"), text.alias("value"))))
     return F.filter(F.array(*checks), lambda s: s.isNotNull())

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import payloads as P
+from vitrine.functions.casts import relaxed_int, strict_int
 from vitrine.functions.keys import surrogate_key, timestamp_text
 from vitrine.functions.urls import positional_username, profile_url
 from vitrine.operators.history import apply_snapshot, open_versions
@@ -96,15 +97,18 @@ HISTORY_COLUMNS = ["id", "profile_id", "raw_profile_id"] + [c for _, c, _ in P.P
     + ["created_at"]
 
 
-def type_profile_payloads(raw: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Typed scrape rows plus ``_failures`` (the payload values whose cast failed)."""
+def type_profile_payloads(raw: DataFrame, dedupe: bool = True, int_cast=None) -> DataFrame:
+    """Typed scrape rows plus ``_failures`` (the payload values whose cast failed).
+
+    ``int_cast`` replaces the integer cast rule (default: strict digits)."""
+    int_cast = int_cast or strict_int
     parsed = P.parse_profile_payload("data")
     return ((dedupe_deliveries(raw, "id") if dedupe else raw)
             .select(F.col("id").alias("raw_profile_id"), "profile_id",
                     F.col("loaded_at").alias("created_at"), parsed.alias("_p"))
             .select(surrogate_key("profile_id", timestamp_text("created_at")).alias("id"),
-                    "profile_id", "raw_profile_id", *P.typed_profile_columns(F.col("_p")),
-                    "created_at", P.profile_cast_failures(F.col("_p")).alias("_failures")))
+                    "profile_id", "raw_profile_id", *P.typed_profile_columns(F.col("_p"), int_cast),
+                    "created_at", P.profile_cast_failures(F.col("_p"), int_cast).alias("_failures")))
 
 
 def build_details_history(raw: DataFrame) -> DataFrame:
@@ -256,3 +260,22 @@ def profiles_with_latest_details(spark: SparkSession, base: str) -> DataFrame:
     return serve_profiles(build_catalogue(discoveries), profile_details_history(spark, base),
                           build_search_term_bridge(discoveries), search_term_snapshot(spark, base),
                           discoveries)
+
+
+def replay_quarantine(history: DataFrame, quarantine: DataFrame, raw: DataFrame,
+                      int_cast) -> DataFrame:
+    """History after re-typing quarantined payloads under a changed integer
+    cast rule: rows that now cast cleanly are merged in (insert-only by raw
+    id); rows that still fail stay in quarantine."""
+    from vitrine.plans.incremental import new_keys_only
+    pending = raw.join(quarantine.select(F.col("raw_profile_id").alias("id")).distinct(), "id",
+                       "left_semi")
+    retyped = type_profile_payloads(pending, int_cast=int_cast)
+    recovered = retyped.where(F.size("_failures") == 0).select(*HISTORY_COLUMNS)
+    return history.unionByName(new_keys_only(history, recovered, ["raw_profile_id"]))
+
+
+def quarantine_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the quarantine with abbreviated and integral-decimal counts accepted."""
+    raw = read_table(spark, base, "profile_raw")
+    return replay_quarantine(build_details_history(raw), payload_rejects(raw), raw, relaxed_int)

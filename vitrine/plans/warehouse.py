@@ -126,26 +126,44 @@ def payload_rejects(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ search-term history
 
 
-def seed_snapshot(seed_versions: DataFrame, version: int) -> DataFrame:
-    """One seed version with its term key; fails when a key has two different rows."""
-    rows = (seed_versions.where(F.col("seed_version") == version).select(*SEED_COLUMNS).distinct()
+def keyed_seed_rows(seed_versions: DataFrame) -> DataFrame:
+    """Distinct seed rows per version with their term key. A key with two
+    different rows in one version fails the job when the rows are read."""
+    rows = (seed_versions.select("seed_version", "snapshot_at", *SEED_COLUMNS).distinct()
             .withColumn("search_term_id", surrogate_key("search_term", "country")))
-    clash = F.count(F.lit(1)).over(Window.partitionBy("search_term_id"))
-    guard = F.assert_true(clash == 1, F.lit(f"seed version {version}: a term key has two rows"))
-    return rows.withColumn("search_term_id", F.coalesce(guard.cast("string"), F.col("search_term_id")))
+    clash = F.count(F.lit(1)).over(Window.partitionBy("seed_version", "search_term_id"))
+    guard = F.assert_true(clash == 1, F.lit("a seed version has a term key with two rows"))
+    return rows.withColumn("search_term_id",
+                           F.coalesce(guard.cast("string"), F.col("search_term_id")))
+
+
+def seed_snapshot(seed_versions: DataFrame, version: int) -> DataFrame:
+    """One seed version, keyed, ready for :func:`apply_snapshot`."""
+    return (keyed_seed_rows(seed_versions.where(F.col("seed_version") == version))
+            .select(*SEED_COLUMNS, "search_term_id"))
 
 
 def replay_seed_versions(seed_versions: DataFrame) -> DataFrame:
     """Type-2 history after applying every seed version in order, each at its
-    own snapshot time. The version list is tiny (one row per snapshot run)."""
-    runs = (seed_versions.groupBy("seed_version").agg(F.min("snapshot_at").alias("now"))
-            .orderBy("seed_version").collect())
-    history = None
-    for run in runs:
-        snap = seed_snapshot(seed_versions, run["seed_version"])
-        history = apply_snapshot(history, snap, "search_term_id", SEED_COLUMNS,
-                                 F.lit(run["now"]).cast("timestamp"))
-    return history
+    own snapshot time, computed in one pass.
+
+    Applying versions one by one (:func:`apply_snapshot`) opens a version
+    exactly where a key first appears or its row differs from the key's
+    previous appearance (a missing key keeps its open version), and closes it
+    when the next one opens. So the whole replay is a window over each key's
+    appearances ordered by version: no driver loop and no join per version.
+    """
+    runs = seed_versions.groupBy("seed_version").agg(F.min("snapshot_at").alias("now"))
+    rows = keyed_seed_rows(seed_versions).drop("snapshot_at").join(runs, "seed_version")
+    by_key = Window.partitionBy("search_term_id").orderBy("seed_version")
+    row = F.struct(*SEED_COLUMNS)
+    opened = (rows.withColumn("_prev", F.lag(row).over(by_key))
+              .where(~F.coalesce(F.col("_prev").eqNullSafe(row), F.lit(False))))
+    return opened.select(
+        *SEED_COLUMNS, "search_term_id",
+        surrogate_key(F.col("search_term_id"), timestamp_text("now")).alias("version_id"),
+        F.col("now").alias("updated_at"), F.col("now").alias("valid_from"),
+        F.lead("now").over(by_key).alias("valid_to"))
 
 
 # ------------------------------------------------------------------ served table

@@ -37,3 +37,15 @@ def test_reapplying_a_version_changes_nothing(spark):
     again = apply_snapshot(history, warehouse.seed_snapshot(seeds, last), "search_term_id",
                            warehouse.SEED_COLUMNS, F.lit(now).cast("timestamp"))
     assert_same_rows(rows_of_spark(again), rows_of_spark(history), "reapply")
+
+
+def test_one_pass_served_table_equals_mart_form(spark):
+    base = data_dir("sf0.01")
+    disc = warehouse.discovered_profiles(spark, base)
+    history = warehouse.profile_details_history(spark, base)
+    terms = warehouse.search_term_snapshot(spark, base)
+    marts = warehouse.serve_profiles(warehouse.build_catalogue(disc), history,
+                                     warehouse.build_search_term_bridge(disc), terms, disc)
+    one_pass = warehouse.serve_from_discoveries(disc, history, terms)
+    assert_same_rows(rows_of_spark(one_pass), rows_of_spark(marts.select(*one_pass.columns)),
+                     "served")

@@ -216,6 +216,38 @@ def serve_profiles(catalogue: DataFrame, history: DataFrame, bridge: DataFrame,
                     F.coalesce("search_terms", no_links).alias("search_terms"), "country"))
 
 
+def serve_from_discoveries(discoveries: DataFrame, history: DataFrame, term_history: DataFrame,
+                           prefix: str = PROFILE_URL_PREFIX) -> DataFrame:
+    """The served table of a full build in one pass over the discoveries.
+
+    In a full build the catalogue holds exactly the discovered usernames and
+    the bridge exactly their (profile, term) pairs, so catalogue, search terms
+    and country all come from one aggregation of the discoveries by username
+    (the search JSON is parsed once), joined to the latest scrape by username.
+    """
+    text = open_versions(term_history).select("search_term_id", "search_term_en")
+    per_user = (discoveries.join(text, "search_term_id", "left")
+                .groupBy("username")
+                .agg(F.array_sort(F.transform(
+                    F.collect_set(F.struct(F.col("search_term_en").alias("t"))),
+                    lambda s: s["t"])).alias("search_terms"),
+                     F.max(F.struct(F.col("search_term_id").isNull().alias("k0"),
+                                    F.col("search_term_id").alias("k1"),
+                                    F.col("country_code").isNotNull().alias("k2"),
+                                    F.col("country_code").alias("country"))).alias("c")))
+    details = latest_details_per_username(history)
+    return (per_user.join(details.select("username", "full_name", "biography", "followers_count",
+                                         "posts_count", "is_private", "is_verified",
+                                         "external_url",
+                                         F.col("created_at").alias("last_scraped_at")),
+                          "username", "left")
+            .select(surrogate_key("username").alias("profile_id"), "username",
+                    profile_url(prefix, "username").alias("profile_url"), "full_name",
+                    "biography", "followers_count", "posts_count", "is_private", "is_verified",
+                    "external_url", "last_scraped_at", "search_terms",
+                    F.col("c.country").alias("country")))
+
+
 # ------------------------------------------------------------------ jobs over a folder
 
 
@@ -274,10 +306,9 @@ def search_terms_per_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profiles_with_latest_details(spark: SparkSession, base: str) -> DataFrame:
-    discoveries = discovered_profiles(spark, base)
-    return serve_profiles(build_catalogue(discoveries), profile_details_history(spark, base),
-                          build_search_term_bridge(discoveries), search_term_snapshot(spark, base),
-                          discoveries)
+    return serve_from_discoveries(discovered_profiles(spark, base),
+                                  profile_details_history(spark, base),
+                                  search_term_snapshot(spark, base))
 
 
 def replay_quarantine(history: DataFrame, quarantine: DataFrame, raw: DataFrame,

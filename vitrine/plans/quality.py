@@ -149,8 +149,7 @@ def warehouse_relations(spark: SparkSession, base: str) -> dict[str, DataFrame]:
         "profile_search_terms": bridge,
         "profile_details_history": history,
         "search_term_snapshot": terms,
-        "profiles_with_latest_details": W.serve_profiles(catalogue, history, bridge, terms,
-                                                         discoveries),
+        "profiles_with_latest_details": W.serve_from_discoveries(discoveries, history, terms),
     }
 
 

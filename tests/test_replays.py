@@ -121,3 +121,21 @@ def test_keyword_bulk_load_matches_sequential(spark):
     assert_same_rows(rows_of_spark(new.select("search_term", "category", "keyword_en", "country")),
                      added, "inserted")
     assert new.select("created_at").distinct().count() == 1
+
+
+def test_discovery_links_match_run_by_run(spark):
+    base = data_dir("sf0.01")
+    landed = read_table(spark, base, "landed_responses")
+    keywords = read_table(spark, base, "keyword_table")
+    names = {r.id: r.username for r in read_table(spark, base, "op_profiles").collect()}
+    links = {}
+    for r in read_table(spark, base, "profile_keyword_links").collect():
+        links[(names.get(r.profile_id), r.keyword_id)] = r.created_at
+    found = operational.found_usernames(landed, keywords).collect()
+    for run_time, run_id in sorted({(r.run_time, r.run_id) for r in found}):
+        for r in found:
+            if r.run_id == run_id and (r.username, r.keyword_id) not in links:
+                links[(r.username, r.keyword_id)] = run_time
+    expected = [(u, k, norm(t)) for (u, k), t in links.items()]
+    got = operational.discovery_workflow_links(spark, base)
+    assert_same_rows(rows_of_spark(got), expected, "links")

@@ -278,9 +278,9 @@ def discovery_workflow(spark: SparkSession, base: str) -> DataFrame:
 def discovery_workflow_links(spark: SparkSession, base: str) -> DataFrame:
     landed, keywords, profiles, links = _tables(spark, base, "landed_responses", "keyword_table",
                                                 "op_profiles", "profile_keyword_links")
-    found = found_usernames(landed, keywords)
-    after = apply_discovery_runs(profiles, found)
-    return apply_discovery_links(links, after, found)
+    # stored links only reference stored profiles, whose ids never change, so
+    # the stored table maps them to usernames; new profiles have no stored links
+    return apply_discovery_links(links, profiles, found_usernames(landed, keywords))
 
 
 def details_workflow(spark: SparkSession, base: str) -> DataFrame:

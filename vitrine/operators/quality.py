@@ -101,3 +101,44 @@ def test_expression(df: DataFrame, relation: str, column: str, predicate: Column
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def relation_tests(df: DataFrame, relation: str, not_null: list[str] = (),
+                   unique: str | None = None, combination: list[str] | None = None,
+                   expression: tuple[str, Column] | None = None) -> DataFrame:
+    """All declared tests of one relation from a single pass.
+
+    With a ``unique`` column or a ``combination``, rows are grouped on it once:
+    the group sizes give the uniqueness failures and per-group NULL counts give
+    the ``not_null`` failures, so the relation is shuffled once, not once per
+    test. Without one, all tests are a single ungrouped aggregation.
+    """
+    tests: list[tuple[str, str, Column]] = []
+    if unique or combination:
+        keys = [unique] if unique else list(combination)
+        others = [c for c in not_null if c not in keys]
+        grouped = df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(others)])
+        if unique:
+            tests.append(("unique", unique,
+                          F.count_if(F.col(unique).isNotNull() & (F.col("_n") > 1))))
+        else:
+            tests.append(("unique_combination", ",".join(combination), F.count_if(F.col("_n") > 1)))
+        for c in not_null:
+            if c in keys:
+                tests.append(("not_null", c, F.sum(F.when(F.col(c).isNull(), F.col("_n")))))
+            else:
+                tests.append(("not_null", c, F.sum(F.col(f"_null_{others.index(c)}"))))
+        source = grouped
+    else:
+        tests += [("not_null", c, F.count_if(F.col(c).isNull())) for c in not_null]
+        if expression:
+            column, predicate = expression
+            tests.append(("expression", column, F.count_if(~F.coalesce(predicate, F.lit(True)))))
+        source = df
+    agg = source.agg(*[F.coalesce(expr, F.lit(0)).cast("long").alias(f"_t{i}")
+                       for i, (_, _, expr) in enumerate(tests)])
+    pairs = ", ".join(f"'{kind}', '{cols}', `_t{i}`" for i, (kind, cols, _) in enumerate(tests))
+    return agg.selectExpr(f"stack({len(tests)}, {pairs}) as (test, columns, failures)").select(
+        F.lit(relation).alias("relation"), "test", "columns", "failures")

@@ -94,33 +94,56 @@ def check_accepted_status(spark: SparkSession, base: str) -> DataFrame:
 
 def declared_tests(relations: dict[str, DataFrame], needle: str = PROFILE_HOST_NEEDLE) -> DataFrame:
     """The 30 declared tests over raw, staged and built relations, one failure
-    count per (relation, test, columns)."""
+    count per (relation, test, columns); each relation is read once."""
+    r = relations
+    return Q.union_all([
+        Q.relation_tests(r["search_raw"], "search_raw", ["id", "search_term_id", "data"], "id"),
+        Q.relation_tests(r["profile_raw"], "profile_raw", ["id", "profile_id", "data"], "id"),
+        Q.relation_tests(r["staged_search"], "staged_search", ["id", "search_term_id"], "id"),
+        Q.relation_tests(r["organic_results"], "organic_results", ["url"],
+                         expression=("url", F.col("url").contains(needle))),
+        Q.relation_tests(r["staged_profiles"], "staged_profiles", ["id", "profile_id"], "id"),
+        Q.relation_tests(r["profile_catalogue"], "profile_catalogue", ["id", "username"], "id"),
+        Q.relation_tests(r["discovered_profiles"], "discovered_profiles",
+                         ["username", "search_term_id"],
+                         combination=["username", "search_term_id"]),
+        Q.relation_tests(r["profile_details_history"], "profile_details_history",
+                         ["id", "profile_id", "created_at"], "id"),
+        Q.relation_tests(r["profile_search_terms"], "profile_search_terms",
+                         ["profile_id", "search_term_id"]),
+        Q.relation_tests(r["profiles_with_latest_details"], "profiles_with_latest_details",
+                         ["profile_id"], "profile_id"),
+    ])
+
+
+def declared_tests_one_by_one(relations: dict[str, DataFrame],
+                              needle: str = PROFILE_HOST_NEEDLE) -> DataFrame:
+    """The same report with one aggregation per test (slower; kept as a check)."""
     r = relations
     t = [
         Q.test_unique(r["search_raw"], "search_raw", "id"),
-        Q.test_not_nulls(r["search_raw"], "search_raw", ["id", "search_term_id", "data"]),
+        *[Q.test_not_null(r["search_raw"], "search_raw", c) for c in ["id", "search_term_id", "data"]],
         Q.test_unique(r["profile_raw"], "profile_raw", "id"),
-        Q.test_not_nulls(r["profile_raw"], "profile_raw", ["id", "profile_id", "data"]),
+        *[Q.test_not_null(r["profile_raw"], "profile_raw", c) for c in ["id", "profile_id", "data"]],
         Q.test_unique(r["staged_search"], "staged_search", "id"),
-        Q.test_not_nulls(r["staged_search"], "staged_search", ["id", "search_term_id"]),
+        *[Q.test_not_null(r["staged_search"], "staged_search", c) for c in ["id", "search_term_id"]],
         Q.test_not_null(r["organic_results"], "organic_results", "url"),
         Q.test_expression(r["organic_results"], "organic_results", "url",
                           F.col("url").contains(needle)),
         Q.test_unique(r["staged_profiles"], "staged_profiles", "id"),
-        Q.test_not_nulls(r["staged_profiles"], "staged_profiles", ["id", "profile_id"]),
+        *[Q.test_not_null(r["staged_profiles"], "staged_profiles", c) for c in ["id", "profile_id"]],
         Q.test_unique(r["profile_catalogue"], "profile_catalogue", "id"),
-        Q.test_not_nulls(r["profile_catalogue"], "profile_catalogue", ["id", "username"]),
-        Q.test_not_nulls(r["discovered_profiles"], "discovered_profiles",
-                         ["username", "search_term_id"]),
+        *[Q.test_not_null(r["profile_catalogue"], "profile_catalogue", c) for c in ["id", "username"]],
+        *[Q.test_not_null(r["discovered_profiles"], "discovered_profiles", c)
+          for c in ["username", "search_term_id"]],
         Q.test_unique_combination(r["discovered_profiles"], "discovered_profiles",
                                   ["username", "search_term_id"]),
         Q.test_unique(r["profile_details_history"], "profile_details_history", "id"),
-        Q.test_not_nulls(r["profile_details_history"], "profile_details_history",
-                         ["id", "profile_id", "created_at"]),
-        Q.test_not_nulls(r["profile_search_terms"], "profile_search_terms",
-                         ["profile_id", "search_term_id"]),
-        Q.test_unique(r["profiles_with_latest_details"], "profiles_with_latest_details",
-                      "profile_id"),
+        *[Q.test_not_null(r["profile_details_history"], "profile_details_history", c)
+          for c in ["id", "profile_id", "created_at"]],
+        *[Q.test_not_null(r["profile_search_terms"], "profile_search_terms", c)
+          for c in ["profile_id", "search_term_id"]],
+        Q.test_unique(r["profiles_with_latest_details"], "profiles_with_latest_details", "profile_id"),
         Q.test_not_null(r["profiles_with_latest_details"], "profiles_with_latest_details",
                         "profile_id"),
     ]

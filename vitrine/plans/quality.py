@@ -150,15 +150,27 @@ def declared_tests_one_by_one(relations: dict[str, DataFrame],
     return Q.union_all(t)
 
 
-def warehouse_relations(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Raw, staged and built relations of a full warehouse build, lazily."""
+def warehouse_relations(spark: SparkSession, base: str,
+                        materialize: bool = False) -> dict[str, DataFrame]:
+    """Raw, staged and built relations of a full warehouse build.
+
+    With ``materialize``, the parsed organic results and the typed history are
+    checkpointed once to the shared checkpoint folder, so the JSON documents
+    are parsed once however many relations and tests read them.
+    """
     search_raw = read_table(spark, base, "search_raw")
     profile_raw = read_table(spark, base, "profile_raw")
     organic = W.flatten_organic_results(search_raw)
+    if materialize:
+        from vitrine.session import work_dir
+        work_dir(spark)
+        organic = organic.checkpoint(eager=True)
     discoveries = W.discover_profiles(organic)
     catalogue = W.build_catalogue(discoveries)
     bridge = W.build_search_term_bridge(discoveries)
     history = W.build_details_history(profile_raw)
+    if materialize:
+        history = history.checkpoint(eager=True)
     terms = W.replay_seed_versions(read_table(spark, base, "term_seed_versions"))
     return {
         "search_raw": search_raw,
@@ -177,4 +189,4 @@ def warehouse_relations(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def data_quality_tests(spark: SparkSession, base: str) -> DataFrame:
-    return declared_tests(warehouse_relations(spark, base))
+    return declared_tests(warehouse_relations(spark, base, materialize=True))

@@ -116,3 +116,15 @@ def test_stream_landed_details(spark, base):
 def test_stream_table_reads_a_single_file(spark, base):
     df = stream_table(spark, base, "app_users")
     assert df.isStreaming and df.schema == SCHEMAS["app_users"]
+
+
+def test_compacted_log_holds_the_newest_row_per_key(spark):
+    from vitrine.streaming.store import compact, write_batch
+    folder = tempfile.mkdtemp(prefix="log-")
+    schema = "k string, v long"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), folder, 0)
+    write_batch(spark.createDataFrame([("a", 2)], schema), folder, 1)
+    write_batch(spark.createDataFrame([("c", 3), ("b", 5)], schema), folder, 2)
+    out = compact(spark, folder, spark.createDataFrame([], schema).schema, ["k"],
+                  tempfile.mkdtemp(prefix="compact-") + "/t")
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 2), ("b", 5), ("c", 3)]

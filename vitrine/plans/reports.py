@@ -212,17 +212,20 @@ def renamed_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def follower_change_series(spark: SparkSession, base: str) -> DataFrame:
+    """Changes between consecutive scrapes of each profile. The series is
+    lagged month by month (see :mod:`vitrine.operators.series`), so a heavily
+    scraped profile is spread over many tasks."""
+    from vitrine.operators.series import previous_values
     details = read_table(spark, base, "op_profile_details")
-    w = Window.partitionBy("profile_id").orderBy("created_at", "id")
-    prev_f = F.lag("followers_count").over(w)
-    prev_p = F.lag("posts_count").over(w)
-    prev_t = F.lag("created_at").over(w)
-    return details.select(
+    lagged = previous_values(details, ["profile_id"], ["created_at", "id"],
+                             ["followers_count", "posts_count", "created_at"],
+                             F.date_trunc("month", "created_at"))
+    return lagged.select(
         F.col("id").alias("detail_id"), "profile_id", "created_at", "followers_count",
-        prev_f.alias("prev_followers"),
-        (F.col("followers_count").cast("long") - prev_f).alias("follower_change"),
-        (F.col("posts_count").cast("long") - prev_p).alias("post_change"),
-        ((F.unix_micros("created_at") - F.unix_micros(prev_t)) / MICROS_PER_SECOND)
+        F.col("prev_followers_count").alias("prev_followers"),
+        (F.col("followers_count").cast("long") - F.col("prev_followers_count")).alias("follower_change"),
+        (F.col("posts_count").cast("long") - F.col("prev_posts_count")).alias("post_change"),
+        ((F.unix_micros("created_at") - F.unix_micros("prev_created_at")) / MICROS_PER_SECOND)
         .cast("long").alias("gap_seconds"))
 
 

@@ -48,3 +48,14 @@ def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     """Newest row per key of an upsert log (the greatest batch id wins)."""
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", BATCH_COLUMN)
+
+
+def compact(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str],
+            out: str) -> DataFrame:
+    """Rewrite an upsert log as one row per key (the newest) into ``out``.
+
+    Readers switch to ``out`` once it is written; the log itself is left in
+    place for its owner to retire, since the running query keeps appending.
+    """
+    latest_rows(read_batches(spark, folder, schema), keys).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

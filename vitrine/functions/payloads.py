@@ -125,3 +125,13 @@ def profile_cast_failures(parsed: Column, int_cast=strict_int) -> Column:
         checks.append(F.when(text.isNotNull() & typed.isNull(),
                              F.struct(F.lit(key).alias("json_key"), text.alias("value"))))
     return F.filter(F.array(*checks), lambda s: s.isNotNull())
+
+
+def with_parsed(df, parsed: Column, name: str):
+    """``df`` plus column ``name`` holding ``parsed``, evaluated once per row.
+
+    The value is produced by a one-element generator. Catalyst would otherwise
+    push a later filter below the projection and substitute the parse into
+    every reference, parsing each document once per referenced field.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))

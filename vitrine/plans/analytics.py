@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.payloads import with_parsed
 from vitrine.functions.text import words
 from vitrine.functions.urls import first_path_segment, positional_username
 from vitrine.operators.graph import connected_components
@@ -49,10 +50,11 @@ def account_identity_components(spark: SparkSession, base: str) -> DataFrame:
     """Handles of one account: requested and returned handles of a scrape are
     linked, and so are usernames whose payloads carry the same account id."""
     raw = dedupe_deliveries(read_table(spark, base, "profile_raw"), "id")
-    p = F.from_json("data", "id string, inputUrl string, username string")
-    scrapes = raw.select(first_path_segment(p.getField("inputUrl")).alias("requested"),
-                         p.getField("username").alias("returned"),
-                         p.getField("id").alias("account_id"))
+    parsed = with_parsed(raw, F.from_json("data", "id string, inputUrl string, username string"),
+                         "p")
+    scrapes = parsed.select(first_path_segment(F.col("p.inputUrl")).alias("requested"),
+                            F.col("p.username").alias("returned"),
+                            F.col("p.id").alias("account_id"))
     nodes = (scrapes.select(F.col("returned").alias("node"))
              .unionByName(scrapes.select(F.col("requested").alias("node")))
              .where(F.col("node").isNotNull()).distinct())

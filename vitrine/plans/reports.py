@@ -202,10 +202,10 @@ def daily_scrape_volume(spark: SparkSession, base: str) -> DataFrame:
 
 def renamed_accounts(spark: SparkSession, base: str) -> DataFrame:
     raw = dedupe_deliveries(read_table(spark, base, "profile_raw"), "id")
-    p = F.from_json("data", "inputUrl string, username string")
-    out = raw.select(F.col("id").alias("raw_profile_id"), "profile_id",
-                     first_path_segment(p.getField("inputUrl")).alias("requested"),
-                     p.getField("username").alias("returned"))
+    parsed = P.with_parsed(raw, F.from_json("data", "inputUrl string, username string"), "p")
+    out = parsed.select(F.col("id").alias("raw_profile_id"), "profile_id",
+                        first_path_segment(F.col("p.inputUrl")).alias("requested"),
+                        F.col("p.username").alias("returned"))
     return (out.where(F.col("requested").isNotNull() & F.col("returned").isNotNull()
                       & (F.col("requested") != F.col("returned")))
             .withColumn("case_only", F.lower("requested") == F.lower("returned")))

@@ -102,10 +102,10 @@ def type_profile_payloads(raw: DataFrame, dedupe: bool = True, int_cast=None) ->
 
     ``int_cast`` replaces the integer cast rule (default: strict digits)."""
     int_cast = int_cast or strict_int
-    parsed = P.parse_profile_payload("data")
-    return ((dedupe_deliveries(raw, "id") if dedupe else raw)
+    rows = ((dedupe_deliveries(raw, "id") if dedupe else raw)
             .select(F.col("id").alias("raw_profile_id"), "profile_id",
-                    F.col("loaded_at").alias("created_at"), parsed.alias("_p"))
+                    F.col("loaded_at").alias("created_at"), "data"))
+    return (P.with_parsed(rows, P.parse_profile_payload("data"), "_p")
             .select(surrogate_key("profile_id", timestamp_text("created_at")).alias("id"),
                     "profile_id", "raw_profile_id", *P.typed_profile_columns(F.col("_p"), int_cast),
                     "created_at", P.profile_cast_failures(F.col("_p"), int_cast).alias("_failures")))

@@ -36,7 +36,7 @@ def new_keys_only(target: DataFrame | None, batch: DataFrame, key: list[str]) ->
     """Rows of ``batch`` whose key is not stored in ``target`` yet."""
     if target is None:
         return batch
-    return batch.join(target.select(*key).distinct(), key, "left_anti")
+    return batch.join(target.select(*key).distinct(), key, "left_anti").select(*batch.columns)
 
 
 def high_water_mark(target: DataFrame) -> Column:
@@ -78,15 +78,38 @@ def incremental_run(spark: SparkSession, search_raw: DataFrame, profile_raw: Dat
     return added
 
 
+def snapshot_seed_versions(spark: SparkSession, seed_versions: DataFrame, out: str) -> DataFrame:
+    """Apply the seed versions one at a time, as the snapshot runs do, writing
+    the history after each version to ``out/search_term_snapshot/v=<n>``.
+
+    Each version reads the history the previous one stored, so the plan never
+    grows with the number of versions, and a version already applied changes
+    nothing when applied again. The version list is one row per snapshot run.
+    """
+    from vitrine.operators.history import apply_snapshot
+    runs = (seed_versions.groupBy("seed_version").agg(F.min("snapshot_at").alias("now"))
+            .orderBy("seed_version").collect())
+    folder = f"{out}/search_term_snapshot"
+    history = None
+    for run in runs:
+        snap = W.seed_snapshot(seed_versions, run["seed_version"])
+        nxt = apply_snapshot(history, snap, "search_term_id", W.SEED_COLUMNS,
+                             F.lit(run["now"]).cast("timestamp"))
+        path = f"{folder}/v={run['seed_version']}"
+        nxt.write.mode("overwrite").parquet(path)
+        history = spark.read.parquet(path)
+    return history
+
+
 def full_build(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame,
-               seed_versions: DataFrame, out: str) -> dict[str, int]:
+               seed_versions: DataFrame, out: str,
+               fail_on_test_failures: bool = False) -> dict[str, int]:
     """Rebuild every mart under ``out`` from all raw rows, then the served
     table from the stored marts, then store the declared test report.
 
     Returns the row count of each built relation (the staging view included).
     """
-    history_terms = W.replay_seed_versions(seed_versions)
-    history_terms.write.mode("overwrite").parquet(f"{out}/search_term_snapshot")
+    history_terms = snapshot_seed_versions(spark, seed_versions, out)
     organic = W.flatten_organic_results(search_raw)
     organic.createOrReplaceTempView("organic_results")
     discoveries = W.discover_profiles(organic)
@@ -99,7 +122,8 @@ def full_build(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFram
         .parquet(f"{out}/profile_details_history")
     W.payload_rejects(profile_raw).write.mode("overwrite") \
         .parquet(f"{out}/profile_payload_rejects")
-    marts = {name: spark.read.parquet(f"{out}/{name}") for name in MARTS[:-1]}
+    marts = {name: spark.read.parquet(f"{out}/{name}") for name in MARTS[1:-1]}
+    marts["search_term_snapshot"] = history_terms
     W.serve_profiles(marts["profile_catalogue"], marts["profile_details_history"],
                      marts["profile_search_terms"], marts["search_term_snapshot"],
                      marts["discovered_profiles"]) \
@@ -112,6 +136,12 @@ def full_build(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFram
         "organic_results": organic, **marts,
     }
     Q.declared_tests(relations).write.mode("overwrite").parquet(f"{out}/data_quality_tests")
+    report = spark.read.parquet(f"{out}/data_quality_tests")
+    if fail_on_test_failures:
+        failed = report.where(F.col("failures") > 0).collect()
+        if failed:
+            raise RuntimeError("declared tests failed: " + ", ".join(
+                f"{r.relation}.{r.test}({r.columns})={r.failures}" for r in failed))
     counts = {"organic_results": organic.count()}
     counts.update({name: df.count() for name, df in marts.items()})
     return counts

@@ -150,8 +150,8 @@ def declared_tests_one_by_one(relations: dict[str, DataFrame],
     return Q.union_all(t)
 
 
-def warehouse_relations(spark: SparkSession, base: str,
-                        materialize: bool = False) -> dict[str, DataFrame]:
+def warehouse_relations(spark: SparkSession, base: str, materialize: bool = False,
+                        seed_base: str | None = None) -> dict[str, DataFrame]:
     """Raw, staged and built relations of a full warehouse build.
 
     With ``materialize``, the parsed organic results and the typed history are
@@ -171,7 +171,7 @@ def warehouse_relations(spark: SparkSession, base: str,
     history = W.build_details_history(profile_raw)
     if materialize:
         history = history.checkpoint(eager=True)
-    terms = W.replay_seed_versions(read_table(spark, base, "term_seed_versions"))
+    terms = W.replay_seed_versions(read_table(spark, seed_base or base, "term_seed_versions"))
     return {
         "search_raw": search_raw,
         "profile_raw": profile_raw,

@@ -126,15 +126,24 @@ def payload_rejects(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ search-term history
 
 
+class SeedKeyClash(ValueError):
+    """A seed version holds two different rows with the same term key."""
+
+
 def keyed_seed_rows(seed_versions: DataFrame) -> DataFrame:
-    """Distinct seed rows per version with their term key. A key with two
-    different rows in one version fails the job when the rows are read."""
+    """Distinct seed rows per version with their term key.
+
+    Raises :class:`SeedKeyClash` when a version has two different rows for one
+    key; the check fetches at most one offending key, whatever the seed size.
+    """
     rows = (seed_versions.select("seed_version", "snapshot_at", *SEED_COLUMNS).distinct()
             .withColumn("search_term_id", surrogate_key("search_term", "country")))
-    clash = F.count(F.lit(1)).over(Window.partitionBy("seed_version", "search_term_id"))
-    guard = F.assert_true(clash == 1, F.lit("a seed version has a term key with two rows"))
-    return rows.withColumn("search_term_id",
-                           F.coalesce(guard.cast("string"), F.col("search_term_id")))
+    clash = (rows.groupBy("seed_version", "search_term_id").count()
+             .where(F.col("count") > 1).limit(1).collect())
+    if clash:
+        raise SeedKeyClash(f"seed version {clash[0]['seed_version']} has two rows for term key "
+                           f"{clash[0]['search_term_id']}")
+    return rows
 
 
 def seed_snapshot(seed_versions: DataFrame, version: int) -> DataFrame:

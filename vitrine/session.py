@@ -42,17 +42,23 @@ def build_session(master: str | None = None, app_name: str = "vitrine",
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts, stream state and job outputs.
 
-    It is the cluster's ``spark.checkpoint.dir``. When the session has none
-    (a local run), a folder under the session's warehouse directory is
+    It is the cluster's ``spark.checkpoint.dir``. Without one, it is the
+    context's checkpoint folder if a caller registered one; only when neither
+    exists (a local run) is a folder under the session's warehouse directory
     registered as the checkpoint folder.
     """
+    sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        path = warehouse.rstrip("/") + "/_vitrine_work"
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+    path = warehouse.rstrip("/") + "/_vitrine_work"
+    sc.setCheckpointDir(path)
     return path
 
 

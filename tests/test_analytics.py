@@ -124,3 +124,38 @@ def test_follower_quantiles_rank_error(spark):
         for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and any(abs(k - q * n) <= max(1, 0.01 * n) for k in ranks)
+
+
+def test_account_components_match_union_find_on_tables(spark):
+    import json
+    import re
+    from vitrine.sources.tables import read_table
+    base = data_dir("sf0.01")
+    seen, nodes, edges, by_account = set(), set(), [], {}
+    for r in read_table(spark, base, "profile_raw").collect():
+        if r.id in seen:
+            continue
+        seen.add(r.id)
+        p = json.loads(r.data)
+        text = lambda v: None if v is None else (v if isinstance(v, str) else json.dumps(v))
+        returned, account = text(p.get("username")), text(p.get("id"))
+        requested = None
+        if isinstance(p.get("inputUrl"), str):
+            m = re.match(r"^(?:[A-Za-z]+:)?(?://[^/?#]*)?/?([^/?#]*)", p["inputUrl"])
+            requested = m.group(1) or None
+        for n in (returned, requested):
+            if n is not None:
+                nodes.add(n)
+        if requested is not None and returned is not None:
+            edges.append((requested, returned))
+        if account is not None and returned is not None:
+            by_account.setdefault(account, []).append(returned)
+    for names in by_account.values():
+        edges += [(names[0], n) for n in names[1:]]
+    truth = union_find(sorted(nodes), edges)
+    sizes = {}
+    for n, c in truth.items():
+        sizes[c] = sizes.get(c, 0) + 1
+    got = analytics.account_identity_components(spark, base).collect()
+    assert {r.handle: (r.component, r.size) for r in got} == \
+        {n: (c, sizes[c]) for n, c in truth.items()}

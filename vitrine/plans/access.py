@@ -282,3 +282,18 @@ def reviewer_activity(spark: SparkSession, base: str) -> DataFrame:
                  F.count_if(F.coalesce("allowed", F.lit(False))).alias("writes_allowed"),
                  F.count_if(F.coalesce("applied", F.lit(False))).alias("edits_applied"),
                  F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")))
+
+
+def commit_review_edits(spark: SparkSession, base: str, root: str) -> int:
+    """Apply the permitted reviewer edits and commit the next profile table."""
+    from vitrine.sources.versions import commit_tables
+    return commit_tables(spark, root, {"op_profiles": review_edits_apply(spark, base)})
+
+
+def commit_permission_changes(spark: SparkSession, base: str, root: str) -> int:
+    """Replay the permission log and commit the next users table."""
+    from vitrine.sources.versions import commit_tables
+    users = read_table(spark, base, "app_users")
+    replayed = apply_permission_changes(spark, base).select("id", "raw_app_meta_data")
+    nxt = users.drop("raw_app_meta_data").join(replayed, "id").select(*users.columns)
+    return commit_tables(spark, root, {"app_users": nxt})

@@ -389,3 +389,27 @@ def keyword_bulk_load(spark: SparkSession, base: str,
     keywords, inserts = _tables(spark, base, "keyword_table", "keyword_inserts")
     table, _ = bulk_load_keywords(keywords, inserts, F.lit(now).cast("timestamp"))
     return table
+
+
+def commit_purge(spark: SparkSession, base: str, root: str) -> int:
+    """Delete removed profiles with their links and scrapes, committing the
+    three next tables together under ``root`` (see :mod:`vitrine.sources.versions`)."""
+    from vitrine.sources.versions import commit_tables
+    profiles, links, details = _tables(spark, base, "op_profiles", "profile_keyword_links",
+                                       "op_profile_details")
+    nxt = purge_removed(profiles, links, details)
+    return commit_tables(spark, root, dict(zip(["op_profiles", "profile_keyword_links",
+                                                "op_profile_details"], nxt)))
+
+
+def commit_keyword_delete(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Delete keywords without a category unless one is still linked; the next
+    keyword table is committed only when there is no blocker. Returns the blockers."""
+    from vitrine.operators.changes import delete_restrict
+    from vitrine.sources.versions import commit_tables
+    keywords, links = _tables(spark, base, "keyword_table", "profile_keyword_links")
+    blockers, nxt = delete_restrict(keywords, keywords_without_category(keywords), links,
+                                    "keyword_id")
+    if blockers.isEmpty():
+        commit_tables(spark, root, {"keyword_table": nxt})
+    return blockers

@@ -55,3 +55,23 @@ def test_committed_edits_and_permissions(spark):
     assert read_committed(spark, root, "op_profiles").count() == \
         access.review_edits_apply(spark, base).count()
     assert read_committed(spark, root + "/users", "app_users").count() == 400
+
+
+def test_sorted_export_and_keyword_append(spark):
+    import csv
+    import glob
+    import os
+    from vitrine.plans import reports
+    from vitrine.sources.files import write_sorted_export
+    base = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="export-") + "/queue"
+    write_sorted_export(reports.review_queue_export(spark, base), out, "id")
+    files = glob.glob(os.path.join(out, "*.csv"))
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as f:
+        ids = [int(r["id"]) for r in csv.DictReader(f)]
+    assert ids == sorted(ids) and len(ids) == reports.review_queue_export(spark, base).count()
+    table = tempfile.mkdtemp(prefix="kw-") + "/keyword_table"
+    operational.read_table(spark, base, "keyword_table").write.parquet(table)
+    operational.append_keyword_load(spark, base, table, table + "_rejects")
+    assert spark.read.parquet(table).count() == operational.keyword_bulk_load(spark, base).count()

@@ -384,6 +384,17 @@ def bulk_load_keywords(keywords: DataFrame, inserts: DataFrame,
     return keywords.select(*cols).unionByName(new.select(*cols)), rejected
 
 
+def append_keyword_load(spark: SparkSession, base: str, table_path: str,
+                        rejects_path: str, now: str = "2026-01-01 00:00:00") -> None:
+    """Append only the inserted keyword rows to the stored keyword table at
+    ``table_path`` and write the rejected rows (no country or term) beside it."""
+    keywords, inserts = _tables(spark, base, "keyword_table", "keyword_inserts")
+    table, rejected = bulk_load_keywords(keywords, inserts, F.lit(now).cast("timestamp"))
+    table.join(keywords.select("id"), "id", "left_anti").select(*table.columns) \
+        .write.mode("append").parquet(table_path)
+    rejected.write.mode("overwrite").parquet(rejects_path)
+
+
 def keyword_bulk_load(spark: SparkSession, base: str,
                       now: str = "2026-01-01 00:00:00") -> DataFrame:
     keywords, inserts = _tables(spark, base, "keyword_table", "keyword_inserts")

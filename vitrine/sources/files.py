@@ -43,3 +43,14 @@ def keyword_rows(spark: SparkSession, rows: list[tuple], country: str) -> DataFr
     load, with the caller's country."""
     schema = "category string, search_term string, keyword_en string"
     return spark.createDataFrame(rows, schema).withColumn("country", F.lit(country))
+
+
+def write_sorted_export(df: DataFrame, path: str, key: str, fmt: str = "csv") -> None:
+    """Write one export file ordered by ``key``.
+
+    The global sort range-partitions the rows; merging those ordered partitions
+    in index order (``coalesce(1)``) keeps the order in the single file. Meant
+    for human-sized reports such as the review queue.
+    """
+    (df.orderBy(key).coalesce(1).write.mode("overwrite").option("header", True)
+     .format(fmt).save(path))

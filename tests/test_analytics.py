@@ -159,3 +159,13 @@ def test_account_components_match_union_find_on_tables(spark):
     got = analytics.account_identity_components(spark, base).collect()
     assert {r.handle: (r.component, r.size) for r in got} == \
         {n: (c, sizes[c]) for n, c in truth.items()}
+
+
+def test_global_position_is_a_dense_rank_of_a_total_order(spark):
+    from vitrine.operators.ranking import global_position
+    rng = random.Random(5)
+    values = rng.sample(range(100000), 5000)
+    df = spark.createDataFrame([(v, f"r{v}") for v in values], "k long, label string")
+    got = global_position(df.repartition(7), [F.col("k")], partitions=13).collect()
+    expected = {v: i for i, v in enumerate(sorted(values))}
+    assert {r.k: r.position for r in got} == expected

@@ -11,6 +11,7 @@ from vitrine.functions.urls import (first_path_segment, operational_username, pa
 from vitrine.operators.history import open_versions, version_as_of
 from vitrine.plans import operational as O
 from vitrine.plans import warehouse as W
+from vitrine.plans.settings import PROFILE_HOST_NEEDLE
 from vitrine.sources.tables import dedupe_deliveries, read_table
 
 MICROS_PER_SECOND = 1_000_000
@@ -84,6 +85,26 @@ def case_split_profiles(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("profiles") >= 2))
 
 
+def profile_search_positions(spark: SparkSession, base: str) -> DataFrame:
+    """How prominently searches surface each profile: per (username, search
+    term), the number of results naming it, its best and average rank, and the
+    first and last load times. The rank is the result's ``position`` field when
+    it is a whole number, else its 1-based place in the result list."""
+    el = F.col("element")
+    url = P.variant_text(el, "url")
+    given = P.variant_field(el, "position")
+    stated = F.when(F.schema_of_variant(given) == "BIGINT", F.variant_get(given, "$", "bigint"))
+    rows = (W.search_elements(read_table(spark, base, "search_raw"))
+            .where(url.contains(PROFILE_HOST_NEEDLE))
+            .select(positional_username(url).alias("username"), "search_term_id", "loaded_at",
+                    F.coalesce(stated, F.col("position") + 1).alias("rank"))
+            .where(F.col("username").isNotNull()))
+    return rows.groupBy("username", "search_term_id").agg(
+        F.count(F.lit(1)).alias("results"), F.min("rank").alias("best_rank"),
+        F.avg("rank").alias("avg_rank"), F.min("loaded_at").alias("first_seen"),
+        F.max("loaded_at").alias("last_seen"))
+
+
 def discovery_country_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return (W.discovered_profiles(spark, base).groupBy("username", "search_term_id")
             .agg(F.count(F.lit(1)).alias("discoveries"),

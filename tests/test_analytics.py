@@ -3,7 +3,6 @@
 import itertools
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir

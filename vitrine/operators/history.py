@@ -27,12 +27,6 @@ def _differs(tracked: list[str]) -> Column:
                   [~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in tracked])
 
 
-def check_single_row_per_key(snapshot: DataFrame, key: str) -> DataFrame:
-    """Keys that appear with two or more different rows in one snapshot."""
-    return (snapshot.distinct().groupBy(key).count().where(F.col("count") > 1)
-            .select(key, F.col("count").alias("rows")))
-
-
 def apply_snapshot(history: DataFrame | None, snapshot: DataFrame, key: str,
                    tracked: list[str], now: Column) -> DataFrame:
     """History after applying ``snapshot`` (one row per key) at ``now``.

@@ -19,7 +19,7 @@ from vitrine.functions import payloads as P
 from vitrine.functions.casts import relaxed_int, strict_int
 from vitrine.functions.keys import surrogate_key, timestamp_text
 from vitrine.functions.urls import positional_username, profile_url
-from vitrine.operators.history import apply_snapshot, open_versions
+from vitrine.operators.history import open_versions
 from vitrine.operators.latest import latest_per_key
 from vitrine.plans.settings import PROFILE_HOST_NEEDLE, PROFILE_URL_PREFIX
 from vitrine.sources.tables import dedupe_deliveries, read_table

@@ -114,3 +114,22 @@ def test_decode_uri_component(spark, text, value):
 def test_words(spark):
     df = spark.createDataFrame([("Shop  shop\nBEST　deal ",)], "t string")
     assert sorted(df.select(words(F.col("t"))).first()[0]) == ["best", "deal", "shop"]
+
+
+def test_staging_views_and_lookups(spark):
+    from vitrine.operators.quality import key_conflicts
+    from vitrine.plans import access, warehouse
+    raw = spark.createDataFrame([(1, "k", "th", "{}", None)],
+                                "id long, search_term_id string, country_code string, data string, "
+                                "loaded_at timestamp")
+    staged = warehouse.materialize_view(warehouse.stage_search_results(raw), "staged_search")
+    assert staged.columns[0] == "search_result_id"
+    assert spark.table("staged_search").count() == 1
+    users = spark.createDataFrame([("a", "a@x", '{"permissions": ["admin"]}'), ("b", None, None)],
+                                  "id string, email string, raw_app_meta_data string")
+    chosen = access.lookup_permissions(users, spark.createDataFrame([("a",)], "x string"))
+    assert [tuple(r) for r in chosen.collect()] == [("a", "a@x", ["admin"])]
+    stored = spark.createDataFrame([(1, "x"), (2, None)], "id long, name string")
+    incoming = spark.createDataFrame([(2, "y"), (3, None), (3, None)], "id long, name string")
+    assert sorted(r.id for r in key_conflicts(stored, incoming, ["id"]).collect()) == [2, 3]
+    assert key_conflicts(stored, incoming, ["name"]).count() == 0

@@ -24,6 +24,13 @@ def key_duplicates(df: DataFrame, key: list[str]) -> DataFrame:
             .where(F.col("rows") > 1))
 
 
+def key_conflicts(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Key values a write of ``batch`` into ``target`` would hold twice: the
+    primary or unique key checked across stored and incoming rows together."""
+    cols = target.columns
+    return key_duplicates(target.select(*cols).unionByName(batch.select(*cols)), key)
+
+
 def key_duplicate_summary(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     """(table_name, key_columns, duplicated, excess_rows) for one key."""
     return (key_duplicates(df, key)

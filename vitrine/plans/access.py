@@ -27,8 +27,12 @@ EDITABLE_COLUMNS = ["status", "notes"]
 # ------------------------------------------------------------------ permissions
 
 
-def lookup_permissions(users: DataFrame) -> DataFrame:
-    return users.select("id", "email", permissions_of(F.col("raw_app_meta_data")).alias("permissions"))
+def lookup_permissions(users: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Email and stored permissions of every user, or of the users in ``ids``
+    (a one-column DataFrame of user ids)."""
+    chosen = users if ids is None else users.join(ids.toDF("id"), "id", "left_semi")
+    return chosen.select("id", "email",
+                         permissions_of(F.col("raw_app_meta_data")).alias("permissions"))
 
 
 def flag_users(users: DataFrame) -> DataFrame:

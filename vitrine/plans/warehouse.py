@@ -26,6 +26,26 @@ from vitrine.sources.tables import dedupe_deliveries, read_table
 
 SEED_COLUMNS = ["category", "search_term", "search_term_en", "country"]
 
+# ------------------------------------------------------------------ staging views
+
+
+def stage_search_results(raw: DataFrame) -> DataFrame:
+    """Staged searches: the landing columns, the load id named ``search_result_id``."""
+    return raw.select(F.col("id").alias("search_result_id"), "search_term_id", "country_code",
+                      "data", "loaded_at")
+
+
+def stage_profile_payloads(raw: DataFrame) -> DataFrame:
+    """Staged scrapes: the landing columns, the load id named ``raw_profile_id``."""
+    return raw.select(F.col("id").alias("raw_profile_id"), "profile_id", "data", "loaded_at")
+
+
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query without storing rows (staging stays lazy)."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 # ------------------------------------------------------------------ search results
 
 

@@ -218,38 +218,49 @@ def read_visibility(requests: DataFrame, table_rows: DataFrame) -> DataFrame:
 
 
 def permission_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Every user's email and stored permissions array."""
     return lookup_permissions(read_table(spark, base, "app_users"))
 
 
 def flag_permissions(spark: SparkSession, base: str) -> DataFrame:
+    """Admin, profile-cleaner and reviewer flags of every user from their stored permissions."""
     return flag_users(read_table(spark, base, "app_users"))
 
 
 def add_permission(spark: SparkSession, base: str, role: str = CLEANER_ROLE,
                    domain: str = "@ops.example") -> DataFrame:
+    """Grant ``role`` to users whose email ends with ``domain``; one row per user with the next
+    metadata and whether it changed."""
     return grant_role(read_table(spark, base, "app_users"), email_domain_is(domain), role)
 
 
 def remove_permission(spark: SparkSession, base: str, role: str = CLEANER_ROLE,
                       domain: str = "@mail.example") -> DataFrame:
+    """Revoke ``role`` from users whose email ends with ``domain``; one row per user with the
+    next metadata and whether it changed."""
     return revoke_role(read_table(spark, base, "app_users"), email_domain_is(domain), role)
 
 
 def apply_permission_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the role grant and removal log in order; each user's final permissions, metadata
+    and number of effective changes."""
     return replay_permission_changes(read_table(spark, base, "app_users"),
                                      read_table(spark, base, "permission_changes"))
 
 
 def policy_write_check(spark: SparkSession, base: str) -> DataFrame:
+    """Each logged write request marked allowed or denied, with the first reason that applies."""
     return check_write_policy(read_table(spark, base, "api_requests"))
 
 
 def review_edits_apply(spark: SparkSession, base: str) -> DataFrame:
+    """The profile table after applying the permitted reviewer edits in request order."""
     return apply_review_edits(read_table(spark, base, "op_profiles"),
                               read_table(spark, base, "api_requests"))
 
 
 def policy_read_visibility(spark: SparkSession, base: str) -> DataFrame:
+    """Rows each logged read request may see under the reviewer read policies."""
     targets = {"profiles": "op_profiles", "keywords": "keyword_table",
                "profile_keywords": "profile_keyword_links",
                "profile_details": "op_profile_details",
@@ -263,6 +274,7 @@ def policy_read_visibility(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stale_token_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Requests whose token roles disagree with the user's stored roles."""
     requests = read_table(spark, base, "api_requests")
     stored = flag_users(read_table(spark, base, "app_users")).select(
         F.col("id").alias("user_id"), F.col("is_reviewer").alias("stored_reviewer"))
@@ -273,6 +285,8 @@ def stale_token_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reviewer_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Reads, writes, allowed writes and applied edits per API user, with first and last
+    request times."""
     requests = read_table(spark, base, "api_requests")
     profiles = read_table(spark, base, "op_profiles")
     writes = check_write_policy(requests).select("request_id", "allowed")

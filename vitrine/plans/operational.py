@@ -261,21 +261,27 @@ def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
 
 
 def pair_responses_by_position(spark: SparkSession, base: str) -> DataFrame:
+    """Each landed search response with the keyword at its stored request position."""
     landed, keywords = _tables(spark, base, "landed_responses", "keyword_table")
     return pair_by_position(landed, keywords)
 
 
 def extract_keyword_usernames(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (run, keyword, username) extracted by the path-parsing URL rule from paired
+    search responses."""
     return extract_usernames(pair_responses_by_position(spark, base))
 
 
 def discovery_workflow(spark: SparkSession, base: str) -> DataFrame:
+    """The operational profile table after applying every landed discovery run in run order."""
     landed, keywords, profiles = _tables(spark, base, "landed_responses", "keyword_table",
                                          "op_profiles")
     return apply_discovery_runs(profiles, found_usernames(landed, keywords))
 
 
 def discovery_workflow_links(spark: SparkSession, base: str) -> DataFrame:
+    """The profile-keyword links after every landed discovery run, with usernames in place of
+    profile ids."""
     landed, keywords, profiles, links = _tables(spark, base, "landed_responses", "keyword_table",
                                                 "op_profiles", "profile_keyword_links")
     # stored links only reference stored profiles, whose ids never change, so
@@ -284,17 +290,22 @@ def discovery_workflow_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def details_workflow(spark: SparkSession, base: str) -> DataFrame:
+    """Detail rows appended by the landed details runs for active profiles, with new ids above
+    the stored ones."""
     landed, profiles, details = _tables(spark, base, "landed_responses", "op_profiles",
                                         "op_profile_details")
     return apply_details_runs(landed, profiles, details)
 
 
 def profile_review_view(spark: SparkSession, base: str) -> DataFrame:
+    """One row per operational profile with its latest scrape and the keyword of its newest link."""
     return review_view(*_tables(spark, base, "op_profiles", "op_profile_details",
                                 "profile_keyword_links", "keyword_table"))
 
 
 def latest_details_by_profile_id(spark: SparkSession, base: str) -> DataFrame:
+    """The newest operational scrape of every profile (NULLs when never scraped) and its scrape
+    count."""
     profiles, details = _tables(spark, base, "op_profiles", "op_profile_details")
     d = latest_detail_per_profile(details)
     return (profiles.select(F.col("id").alias("profile_id"), "username").join(d, "profile_id", "left")
@@ -305,6 +316,7 @@ def latest_details_by_profile_id(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_keyword_per_profile(spark: SparkSession, base: str) -> DataFrame:
+    """The keyword of each profile's newest link."""
     links, keywords = _tables(spark, base, "profile_keyword_links", "keyword_table")
     return latest_link_per_profile(links, keywords).select(
         "profile_id", "keyword_id", "linked_at", "search_term",
@@ -312,14 +324,18 @@ def latest_keyword_per_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_request_build(spark: SparkSession, base: str) -> DataFrame:
+    """One search request per keyword, positioned by id, with the decoded query text."""
     return build_search_requests(read_table(spark, base, "keyword_table"))
 
 
 def detail_request_build(spark: SparkSession, base: str) -> DataFrame:
+    """One profile-detail request per active profile, positioned by id, for the outside fetcher."""
     return build_detail_requests(read_table(spark, base, "op_profiles"))
 
 
 def landed_response_items(spark: SparkSession, base: str) -> DataFrame:
+    """One row per payload item of each landed response, with its run, request position and
+    item position."""
     return split_landed_items(read_table(spark, base, "landed_responses"))
 
 
@@ -338,6 +354,7 @@ def purge_removed(profiles: DataFrame, links: DataFrame, details: DataFrame,
 
 
 def purge_removed_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Rows before, deleted and after when removed profiles are purged with their links and scrapes."""
     profiles, links, details = _tables(spark, base, "op_profiles", "profile_keyword_links",
                                        "op_profile_details")
     after = purge_removed(profiles, links, details)
@@ -361,6 +378,8 @@ def keywords_without_category(keywords: DataFrame) -> DataFrame:
 
 
 def delete_keywords_restrict(spark: SparkSession, base: str) -> DataFrame:
+    """Keywords without a category that are still linked (each blocks the whole delete), with
+    their link counts."""
     from vitrine.operators.changes import delete_restrict
     keywords, links = _tables(spark, base, "keyword_table", "profile_keyword_links")
     blockers, _ = delete_restrict(keywords, keywords_without_category(keywords), links,
@@ -397,6 +416,8 @@ def append_keyword_load(spark: SparkSession, base: str, table_path: str,
 
 def keyword_bulk_load(spark: SparkSession, base: str,
                       now: str = "2026-01-01 00:00:00") -> DataFrame:
+    """The keyword table after loading the offered rows, ignoring rows that conflict on the
+    four-column key."""
     keywords, inserts = _tables(spark, base, "keyword_table", "keyword_inserts")
     table, _ = bulk_load_keywords(keywords, inserts, F.lit(now).cast("timestamp"))
     return table

@@ -47,22 +47,26 @@ REFERENCES = [
 
 
 def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """NULL counts of every column the landing and operational tables require."""
     return Q.union_all([Q.null_counts(read_table(spark, base, t), t, cols)
                         for t, cols in REQUIRED_COLUMNS.items()])
 
 
 def check_unique_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Per declared key, the key values held more than once and the excess rows."""
     return Q.union_all([Q.key_duplicate_summary(read_table(spark, base, t), t, key)
                         for t, key in DECLARED_KEYS])
 
 
 def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Per reference, the number of non-NULL values that resolve to no stored profile or keyword."""
     return Q.union_all([Q.orphan_count(read_table(spark, base, child), child, col,
                                        read_table(spark, base, parent), pcol)
                         for child, col, parent, pcol in REFERENCES])
 
 
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery keys landed more than once, per landing table, and whether all copies are identical."""
     as_text = F.col("id").cast("string")
     landed_key = F.concat(F.col("run_id").cast("string"), F.lit(":"), F.col("ordinal").cast("string"))
     return Q.union_all([
@@ -88,6 +92,8 @@ def status_violations(profiles: DataFrame, requests: DataFrame,
 
 
 def check_accepted_status(spark: SparkSession, base: str) -> DataFrame:
+    """Status values outside the allowed four, stored or sent in edit requests, with their row
+    counts."""
     return status_violations(read_table(spark, base, "op_profiles"),
                              read_table(spark, base, "api_requests"))
 
@@ -189,4 +195,5 @@ def warehouse_relations(spark: SparkSession, base: str, materialize: bool = Fals
 
 
 def data_quality_tests(spark: SparkSession, base: str) -> DataFrame:
+    """The 30 declared data tests over raw, staged and built relations, one failure count per test."""
     return declared_tests(warehouse_relations(spark, base, materialize=True))

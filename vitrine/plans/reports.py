@@ -27,6 +27,8 @@ def _sorted_distinct_keep_null(c: str) -> Column:
 
 
 def discoveries_per_term(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct usernames and countries found per search term, with the term's current text and
+    category."""
     discoveries = W.discovered_profiles(spark, base)
     current = open_versions(W.search_term_snapshot(spark, base)).select(
         "search_term_id", "search_term_en", "category")
@@ -37,6 +39,8 @@ def discoveries_per_term(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalogue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Names (folded to lower case) on which the catalogue and the operational profiles
+    disagree: missing on one side or split by case."""
     catalogue = W.profile_catalogue(spark, base)
     ops = read_table(spark, base, "op_profiles")
     wh = catalogue.groupBy(F.lower("username").alias("folded")).agg(
@@ -52,6 +56,8 @@ def catalogue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def country_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Served profiles per chosen country, with scraped, private and verified counts and total
+    followers."""
     served = W.profiles_with_latest_details(spark, base)
     return served.groupBy("country").agg(
         F.count(F.lit(1)).alias("profiles"),
@@ -62,6 +68,7 @@ def country_mix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def url_path_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Lower-cased, non-empty path segments of every organic result URL."""
     el = F.col("element")
     url = P.variant_text(el, "url")
     return (W.search_elements(read_table(spark, base, "search_raw"))
@@ -71,6 +78,7 @@ def url_path_segments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extractor_disagreement(spark: SparkSession, base: str) -> DataFrame:
+    """Result URLs on which the positional and the path-parsing username rules disagree."""
     urls = W.organic_results(spark, base).select("url").distinct()
     out = urls.select("url", positional_username("url").alias("warehouse_username"),
                       operational_username(path_segments("url")).alias("operational_username"))
@@ -78,6 +86,7 @@ def extractor_disagreement(spark: SparkSession, base: str) -> DataFrame:
 
 
 def case_split_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue usernames that are equal apart from letter case, grouped by their lower-case form."""
     catalogue = W.profile_catalogue(spark, base)
     return (catalogue.groupBy(F.lower("username").alias("folded"))
             .agg(F.array_sort(F.collect_list("username")).alias("usernames"),
@@ -106,6 +115,7 @@ def profile_search_positions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def discovery_country_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """(username, search term) pairs discovered under more than one country."""
     return (W.discovered_profiles(spark, base).groupBy("username", "search_term_id")
             .agg(F.count(F.lit(1)).alias("discoveries"),
                  _sorted_distinct_keep_null("country_code").alias("countries"))
@@ -113,6 +123,7 @@ def discovery_country_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def new_profiles_per_month(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue profiles by the month a landed search first found them, with a running total."""
     organic = W.organic_results(spark, base)
     first_seen = (organic.select(positional_username("url").alias("username"), "loaded_at")
                   .where(F.col("username").isNotNull())
@@ -129,6 +140,7 @@ def new_profiles_per_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def terms_as_of_search(spark: SparkSession, base: str) -> DataFrame:
+    """Each landed search with the version of its search term valid at its load time."""
     searches = dedupe_deliveries(read_table(spark, base, "search_raw"), "id").select(
         F.col("id").alias("search_result_id"), "search_term_id", "loaded_at")
     history = W.search_term_snapshot(spark, base).select(
@@ -197,10 +209,14 @@ def scd2_problems(history: DataFrame, key: str = "search_term_id") -> DataFrame:
 
 
 def scd2_integrity_check(spark: SparkSession, base: str) -> DataFrame:
+    """Integrity problems of the search-term history (open-version counts, empty intervals,
+    overlaps, gaps)."""
     return scd2_problems(W.search_term_snapshot(spark, base))
 
 
 def high_water_mark(spark: SparkSession, base: str) -> DataFrame:
+    """The typed history's high-water mark, row counts, rows without a time and rows a rerun
+    would add."""
     history = W.profile_details_history(spark, base)
     mark = history.select(F.max("created_at")).scalar()
     return history.agg(F.max("created_at").alias("mark"), F.count(F.lit(1)).alias("rows"),
@@ -212,6 +228,7 @@ def high_water_mark(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_scrape_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Landed scrapes per UTC day: rows, distinct profiles, error payloads and the greatest load id."""
     raw = dedupe_deliveries(read_table(spark, base, "profile_raw"), "id")
     username = F.from_json("data", "username string").getField("username")
     return (raw.groupBy(F.to_date("loaded_at").alias("day"))
@@ -222,6 +239,8 @@ def daily_scrape_volume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def renamed_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Scrapes whose returned username differs from the requested handle, and whether only the
+    case differs."""
     raw = dedupe_deliveries(read_table(spark, base, "profile_raw"), "id")
     parsed = P.with_parsed(raw, F.from_json("data", "inputUrl string, username string"), "p")
     out = parsed.select(F.col("id").alias("raw_profile_id"), "profile_id",
@@ -252,6 +271,7 @@ def follower_change_series(spark: SparkSession, base: str) -> DataFrame:
 
 def stale_active_profiles(spark: SparkSession, base: str, as_of: str = "2026-01-01 00:00:00",
                           limit_days: int = 30) -> DataFrame:
+    """Active profiles never scraped or last scraped before the freshness limit."""
     profiles = read_table(spark, base, "op_profiles")
     details = read_table(spark, base, "op_profile_details")
     latest = details.groupBy("profile_id").agg(F.max("created_at").alias("last_scraped_at"))
@@ -265,6 +285,7 @@ def stale_active_profiles(spark: SparkSession, base: str, as_of: str = "2026-01-
 
 
 def external_link_hosts(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles grouped by the host of their latest external link, with a sample username."""
     latest = O.latest_details_by_profile_id(spark, base).where(F.col("external_url").isNotNull())
     return (latest.groupBy(url_host("external_url").alias("host"))
             .agg(F.count(F.lit(1)).alias("profiles"), F.min("username").alias("sample")))
@@ -274,6 +295,8 @@ def external_link_hosts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyword_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Per keyword: links, how many linked profiles are active or rejected, and the first and
+    last link times."""
     keywords = read_table(spark, base, "keyword_table")
     links = read_table(spark, base, "profile_keyword_links")
     status = read_table(spark, base, "op_profiles").select(F.col("id").alias("profile_id"), "status")
@@ -292,6 +315,7 @@ def keyword_yield(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_queue_export(spark: SparkSession, base: str) -> DataFrame:
+    """The reviewers' work queue (awaiting review or flagged), in id order."""
     view = O.profile_review_view(spark, base)
     return (view.where(F.col("status").isin("pending_review", "flagged_for_removal"))
             .select("id", "username", "status", "notes", "followers_count", "last_scraped_at",

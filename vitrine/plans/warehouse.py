@@ -281,48 +281,59 @@ def serve_from_discoveries(discoveries: DataFrame, history: DataFrame, term_hist
 
 
 def organic_results(spark: SparkSession, base: str) -> DataFrame:
+    """Organic results pointing at the profile host, one row per result (a lazy view)."""
     return flatten_organic_results(read_table(spark, base, "search_raw"))
 
 
 def search_payload_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Landed searches whose result list is present but not a JSON array, with its JSON type."""
     return find_search_payload_rejects(read_table(spark, base, "search_raw"))
 
 
 def discovered_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (username, search term, country) discoveries by the positional URL rule."""
     return discover_profiles(organic_results(spark, base))
 
 
 def profile_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """The profile dimension: one row per case-sensitive discovered username with its key and URL."""
     return build_catalogue(discovered_profiles(spark, base))
 
 
 def profile_search_terms(spark: SparkSession, base: str) -> DataFrame:
+    """The profile-to-term bridge with a hash key per pair."""
     return build_search_term_bridge(discovered_profiles(spark, base))
 
 
 def profile_details_history(spark: SparkSession, base: str) -> DataFrame:
+    """Typed scrape history of every landed payload whose values all cast."""
     return build_details_history(read_table(spark, base, "profile_raw"))
 
 
 def profile_payload_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantine: every payload value that fails its boolean or integer cast."""
     return payload_rejects(read_table(spark, base, "profile_raw"))
 
 
 def search_term_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Type-2 history of the search-term seed after replaying every version."""
     return replay_seed_versions(read_table(spark, base, "term_seed_versions"))
 
 
 def latest_details_by_username(spark: SparkSession, base: str) -> DataFrame:
+    """The newest typed scrape per payload username, NULL times counting as newest."""
     return latest_details_per_username(profile_details_history(spark, base)).select(
         "username", "raw_profile_id", "profile_id", "created_at", "full_name", "biography",
         "followers_count", "posts_count", "is_private", "is_verified", "external_url")
 
 
 def latest_country_by_username(spark: SparkSession, base: str) -> DataFrame:
+    """One country per discovered username: the discovery with the greatest search-term key."""
     return country_per_username(discovered_profiles(spark, base))
 
 
 def search_terms_per_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalogued profile, its sorted current English search terms and its number of links."""
     discoveries = discovered_profiles(spark, base)
     catalogue = build_catalogue(discoveries)
     terms = terms_per_profile(build_search_term_bridge(discoveries),
@@ -335,6 +346,7 @@ def search_terms_per_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profiles_with_latest_details(spark: SparkSession, base: str) -> DataFrame:
+    """The served table: latest scrape, current search terms and a country per catalogued profile."""
     return serve_from_discoveries(discovered_profiles(spark, base),
                                   profile_details_history(spark, base),
                                   search_term_snapshot(spark, base))

@@ -52,6 +52,7 @@ def start_profile_details(raw: DataFrame, out: str, **kw) -> StreamingQuery:
 
 
 def stream_profile_details(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the landed scrapes; the typed history appended once per raw id."""
     out = run_folder(spark, "stream_profile_details")
     raw = stream_table(spark, base, "profile_raw")
     start_profile_details(raw, out).awaitTermination()
@@ -81,6 +82,7 @@ def start_discoveries(raw: DataFrame, out: str, **kw) -> list[StreamingQuery]:
 
 
 def stream_discoveries(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the landed searches; every discovery with the least search id that revealed it."""
     out = run_folder(spark, "stream_discoveries")
     for q in start_discoveries(stream_table(spark, base, "search_raw"), out):
         q.awaitTermination()
@@ -112,6 +114,7 @@ def start_latest_details(raw: DataFrame, out: str, **kw) -> StreamingQuery:
 
 
 def stream_latest_details(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the landed scrapes; the latest typed scrape per username, kept as an upserted table."""
     out = run_folder(spark, "stream_latest_details")
     raw = stream_table(spark, base, "profile_raw")
     start_latest_details(raw, out).awaitTermination()
@@ -148,6 +151,7 @@ def start_landed_details(landed: DataFrame, profiles: DataFrame, details: DataFr
 
 
 def stream_landed_details(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the landed detail responses; the detail rows appended once per response."""
     out = run_folder(spark, "stream_landed_details")
     profiles = read_table(spark, base, "op_profiles")
     details = read_table(spark, base, "op_profile_details")
@@ -170,6 +174,8 @@ def start_review_edits(requests: DataFrame, out: str, **kw) -> StreamingQuery:
 
 
 def stream_review_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the API log; the profile table with permitted edits applied whatever the arrival
+    order."""
     out = run_folder(spark, "stream_review_edits")
     requests = stream_table(spark, base, "api_requests")
     start_review_edits(requests, out).awaitTermination()

@@ -133,3 +133,11 @@ def test_staging_views_and_lookups(spark):
     incoming = spark.createDataFrame([(2, "y"), (3, None), (3, None)], "id long, name string")
     assert sorted(r.id for r in key_conflicts(stored, incoming, ["id"]).collect()) == [2, 3]
     assert key_conflicts(stored, incoming, ["name"]).count() == 0
+
+
+def test_repeated_json_keys_keep_the_last_value(spark):
+    from vitrine.functions import payloads as P
+    df = spark.createDataFrame([('{"organicResults": [{"url": "a", "url": "b"}]}',)], "data string")
+    arr = P.variant_array(P.variant_field(P.parse_document("data"), "organicResults"))
+    got = df.select(F.explode(arr).alias("e")).select(P.variant_text(F.col("e"), "url")).first()[0]
+    assert got == "b"

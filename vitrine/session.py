@@ -26,6 +26,8 @@ def build_session(master: str | None = None, app_name: str = "vitrine",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # a JSON object that repeats a key keeps its last value, as from_json does
+        "spark.sql.variant.allowDuplicateKeys": "true",
         # keyed stream state (seen ids, latest rows) grows with the data: keep it
         # in RocksDB on local disk instead of the JVM heap
         "spark.sql.streaming.stateStore.providerClass":

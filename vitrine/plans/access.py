@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import payloads as P
@@ -82,9 +82,13 @@ def replay_permission_changes(users: DataFrame, changes: DataFrame) -> DataFrame
     perms0 = permissions_of(F.col("raw_app_meta_data"))
     base = users.select(F.col("id").alias("user_id"), perms0.alias("perms0"))
     order = F.struct("changed_at", "change_id")
-    w = Window.partitionBy("user_id", "role").orderBy("changed_at", "change_id")
-    steps = (changes.join(base, "user_id")
-             .withColumn("prev", F.lag("action").over(w))
+    from vitrine.operators.series import previous_values
+    # the previous action of the same (user, role), computed month by month so
+    # a (user, role) holding much of the log is not sorted in a single task
+    steps = (previous_values(changes.join(base, "user_id"), ["user_id", "role"],
+                             ["changed_at", "change_id"], ["action"],
+                             F.date_trunc("month", "changed_at"))
+             .withColumnRenamed("prev_action", "prev")
              .withColumn("present_before",
                          F.when(F.col("prev").isNull(),
                                 F.coalesce(F.array_contains("perms0", F.col("role")), F.lit(False)))

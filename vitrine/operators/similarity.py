@@ -38,14 +38,18 @@ def similar_pairs(items: DataFrame, threshold: float, bands: int = 30,
     sig = sets.select("set_id", "words",
                       minhash_signature(F.col("words"), bands * rows).alias("sig"))
     banded = sig.select(
-        "set_id",
+        "set_id", F.size("words").alias("n"),
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                  lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows))))
         .alias("band", "bucket"))
     left, right = banded.alias("l"), banded.alias("r")
+    # Jaccard >= t needs the smaller set to hold at least t times the larger
+    # one's words, an exact bound that prunes pairs inside crowded buckets
     candidates = (left.join(right, (F.col("l.band") == F.col("r.band"))
                             & (F.col("l.bucket") == F.col("r.bucket"))
-                            & (F.col("l.set_id") < F.col("r.set_id")))
+                            & (F.col("l.set_id") < F.col("r.set_id"))
+                            & (F.col("l.n") >= F.lit(threshold) * F.col("r.n"))
+                            & (F.col("r.n") >= F.lit(threshold) * F.col("l.n")))
                   .select(F.col("l.set_id").alias("s1"), F.col("r.set_id").alias("s2"))
                   .distinct())
     words = sets.select("set_id", "words")

@@ -113,3 +113,44 @@ def test_details_workflow_matches_python(spark):
     top = read_table(spark, base, "op_profile_details").agg(F.max("id")).first()[0]
     ids = [r.id for r in got.collect()]
     assert len(set(ids)) == len(ids) and all(i > top for i in ids)
+
+
+def relaxed(text):
+    """Python version of the relaxed integer rule."""
+    if as_int(text) is not None:
+        return as_int(text)
+    m = re.fullmatch(r"([+-]?[0-9]+(?:\.[0-9]+)?)([kKmM]?)", text)
+    if not m:
+        return None
+    from decimal import ROUND_HALF_UP, Decimal
+    value = Decimal(m.group(1)) * {"": 1, "k": 1000, "m": 1000000}[m.group(2).lower()]
+    if m.group(2):
+        value = value.quantize(Decimal(1), rounding=ROUND_HALF_UP)
+    elif value != value.to_integral_value():
+        return None
+    n = int(value)
+    return n if -2**31 <= n < 2**31 else None
+
+
+def test_quarantine_replay_recovers_exactly_the_fixable_rows(spark):
+    from vitrine.plans import warehouse
+    base = data_dir("sf0.01")
+    history = {r.raw_profile_id: r for r in warehouse.profile_details_history(spark, base).collect()}
+    rejects = warehouse.profile_payload_rejects(spark, base).collect()
+    booleans = {"private", "verified", "hasChannel", "joinedRecently", "isBusinessAccount"}
+    fixable = {}
+    for r in rejects:
+        ok = r.json_key not in booleans and relaxed(r.value) is not None
+        fixable[r.raw_profile_id] = fixable.get(r.raw_profile_id, True) and ok
+    replayed = warehouse.quarantine_replay(spark, base).collect()
+    ids = [r.raw_profile_id for r in replayed]
+    assert len(ids) == len(set(ids))
+    by_id = {r.raw_profile_id: r for r in replayed}
+    assert all(by_id[i] == row for i, row in history.items())
+    assert set(by_id) - set(history) == {i for i, ok in fixable.items() if ok}
+    for r in rejects:
+        if fixable[r.raw_profile_id]:
+            column = {"postsCount": "posts_count", "followsCount": "follows_count",
+                      "followersCount": "followers_count", "igtvVideoCount": "igtv_video_count",
+                      "highlightReelCount": "highlight_reel_count"}[r.json_key]
+            assert getattr(by_id[r.raw_profile_id], column) == relaxed(r.value)

@@ -50,3 +50,15 @@ def test_incremental_rerun_adds_nothing(spark):
     catalogue = spark.read.parquet(f"{out}/profile_catalogue")
     assert_same_rows(rows_of_spark(catalogue), rows_of_spark(warehouse.profile_catalogue(spark, base)),
                      "catalogue ends equal to a full build")
+
+
+def test_incremental_run_rebuilds_the_served_table(spark):
+    base = data_dir("sf0.01")
+    search_raw, profile_raw, seeds = tables(spark, base)
+    terms = warehouse.replay_seed_versions(seeds)
+    out = tempfile.mkdtemp(prefix="inc-")
+    incremental.incremental_run(spark, search_raw, profile_raw, out, term_history=terms)
+    served = spark.read.parquet(f"{out}/profiles_with_latest_details")
+    assert_same_rows(rows_of_spark(served),
+                     rows_of_spark(warehouse.profiles_with_latest_details(spark, base)),
+                     "a first incremental run serves what a full build serves")

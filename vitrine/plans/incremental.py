@@ -54,9 +54,12 @@ def newer_than_mark(target: DataFrame | None, typed: DataFrame) -> DataFrame:
 
 
 def incremental_run(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame,
-                    out: str) -> dict[str, int]:
+                    out: str, term_history: DataFrame | None = None) -> dict[str, int]:
     """Apply one incremental run over the raw rows landed so far to the marts
-    stored under ``out``; returns the rows appended per mart."""
+    stored under ``out``; returns the rows appended per mart.
+
+    With ``term_history``, the served table is then rebuilt from the stored
+    marts, as it is after every run."""
     discoveries = W.discover_profiles(W.flatten_organic_results(search_raw))
     discoveries.write.mode("overwrite").parquet(f"{out}/discovered_profiles")
     discoveries = spark.read.parquet(f"{out}/discovered_profiles")
@@ -75,6 +78,12 @@ def incremental_run(spark: SparkSession, search_raw: DataFrame, profile_raw: Dat
         before = target.count() if target is not None else 0
         new.write.mode("append").parquet(f"{out}/{name}")
         added[name] = spark.read.parquet(f"{out}/{name}").count() - before
+    if term_history is not None:
+        marts = {n: spark.read.parquet(f"{out}/{n}") for n in
+                 ["profile_catalogue", "profile_details_history", "profile_search_terms"]}
+        served = W.serve_profiles(marts["profile_catalogue"], marts["profile_details_history"],
+                                  marts["profile_search_terms"], term_history, discoveries)
+        served.write.mode("overwrite").parquet(f"{out}/profiles_with_latest_details")
     return added
 
 

@@ -21,10 +21,11 @@ def _col(c: str | Column) -> Column:
 def timestamp_text(ts: str | Column) -> Column:
     """A UTC timestamp as key text: ``YYYY-MM-DD HH:MM:SS[.fraction]+00``.
 
-    The fraction has no trailing zeros and is left out when zero; the session
-    time zone must be UTC.
+    The fraction has no trailing zeros and is left out when zero; the text is
+    the UTC wall clock whatever the session time zone.
     """
-    return F.concat(_col(ts).cast("string"), F.lit("+00"))
+    from vitrine.functions.times import utc_text
+    return F.concat(utc_text(_col(ts)), F.lit("+00"))
 
 
 def surrogate_key(*cols: str | Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import payloads as P
 from vitrine.functions.casts import strict_int
 from vitrine.functions.text import decode_uri_component
+from vitrine.functions.times import utc_literal
 from vitrine.functions.urls import operational_username, path_segments, profile_url
 from vitrine.operators.ids import assign_ids, stored_max
 from vitrine.operators.latest import latest_per_key
@@ -408,7 +409,7 @@ def append_keyword_load(spark: SparkSession, base: str, table_path: str,
     """Append only the inserted keyword rows to the stored keyword table at
     ``table_path`` and write the rejected rows (no country or term) beside it."""
     keywords, inserts = _tables(spark, base, "keyword_table", "keyword_inserts")
-    table, rejected = bulk_load_keywords(keywords, inserts, F.lit(now).cast("timestamp"))
+    table, rejected = bulk_load_keywords(keywords, inserts, utc_literal(now))
     table.join(keywords.select("id"), "id", "left_anti").select(*table.columns) \
         .write.mode("append").parquet(table_path)
     rejected.write.mode("overwrite").parquet(rejects_path)
@@ -419,7 +420,7 @@ def keyword_bulk_load(spark: SparkSession, base: str,
     """The keyword table after loading the offered rows, ignoring rows that conflict on the
     four-column key."""
     keywords, inserts = _tables(spark, base, "keyword_table", "keyword_inserts")
-    table, _ = bulk_load_keywords(keywords, inserts, F.lit(now).cast("timestamp"))
+    table, _ = bulk_load_keywords(keywords, inserts, utc_literal(now))
     return table
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import payloads as P
+from vitrine.functions.times import utc_date, utc_format, utc_literal
 from vitrine.functions.urls import (first_path_segment, operational_username, path_segments,
                                     positional_username, url_host)
 from vitrine.operators.history import open_versions, version_as_of
@@ -128,7 +129,7 @@ def new_profiles_per_month(spark: SparkSession, base: str) -> DataFrame:
     first_seen = (organic.select(positional_username("url").alias("username"), "loaded_at")
                   .where(F.col("username").isNotNull())
                   .groupBy("username").agg(F.min("loaded_at").alias("first_seen")))
-    months = (first_seen.groupBy(F.date_format("first_seen", "yyyy-MM").alias("month"))
+    months = (first_seen.groupBy(utc_format("first_seen", "yyyy-MM").alias("month"))
               .agg(F.count(F.lit(1)).alias("new_profiles")))
     # one row per calendar month: a small table, so the running total needs no key
     running = F.sum("new_profiles").over(
@@ -231,7 +232,7 @@ def daily_scrape_volume(spark: SparkSession, base: str) -> DataFrame:
     """Landed scrapes per UTC day: rows, distinct profiles, error payloads and the greatest load id."""
     raw = dedupe_deliveries(read_table(spark, base, "profile_raw"), "id")
     username = F.from_json("data", "username string").getField("username")
-    return (raw.groupBy(F.to_date("loaded_at").alias("day"))
+    return (raw.groupBy(utc_date("loaded_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("scrapes"),
                  F.count_distinct("profile_id").alias("profiles"),
                  F.count_if(username.isNull()).alias("errors"),
@@ -275,7 +276,7 @@ def stale_active_profiles(spark: SparkSession, base: str, as_of: str = "2026-01-
     profiles = read_table(spark, base, "op_profiles")
     details = read_table(spark, base, "op_profile_details")
     latest = details.groupBy("profile_id").agg(F.max("created_at").alias("last_scraped_at"))
-    now = F.lit(as_of).cast("timestamp")
+    now = utc_literal(as_of)
     age = F.floor((F.unix_micros(now) - F.unix_micros("last_scraped_at")) / MICROS_PER_DAY)
     return (O.active_profiles(profiles).withColumnRenamed("id", "profile_id")
             .join(latest, "profile_id", "left")

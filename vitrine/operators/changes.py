@@ -62,3 +62,10 @@ def insert_ignore_conflicts(target: DataFrame, batch: DataFrame, key: list[str],
     new = first_of_key.unionByName(loose.select(*first_of_key.columns))
     with_ids = assign_ids(new, id_col, order + [F.col(c) for c in key], stored_max(target, id_col))
     return with_ids.withColumn(created_col, now)
+
+
+def new_keys_only(target: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is not stored in ``target`` yet."""
+    if target is None:
+        return batch
+    return batch.join(target.select(*key).distinct(), key, "left_anti").select(*batch.columns)

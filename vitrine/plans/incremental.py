@@ -18,8 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.changes import new_keys_only
+from vitrine.operators.history import apply_snapshot
 from vitrine.plans import quality as Q
 from vitrine.plans import warehouse as W
+from vitrine.session import run_folder
 from vitrine.sources.tables import read_table
 from vitrine.streaming.store import _is_dir
 
@@ -32,13 +35,6 @@ def stored(spark: SparkSession, out: str, name: str) -> DataFrame | None:
     return spark.read.parquet(path) if _is_dir(spark, path) else None
 
 
-def new_keys_only(target: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored in ``target`` yet."""
-    if target is None:
-        return batch
-    return batch.join(target.select(*key).distinct(), key, "left_anti").select(*batch.columns)
-
-
 def high_water_mark(target: DataFrame) -> Column:
     """Scalar: the greatest stored ``created_at``."""
     return target.select(F.max("created_at")).scalar()
@@ -95,7 +91,6 @@ def snapshot_seed_versions(spark: SparkSession, seed_versions: DataFrame, out: s
     grows with the number of versions, and a version already applied changes
     nothing when applied again. The version list is one row per snapshot run.
     """
-    from vitrine.operators.history import apply_snapshot
     runs = (seed_versions.groupBy("seed_version").agg(F.min("snapshot_at").alias("now"))
             .orderBy("seed_version").collect())
     folder = f"{out}/search_term_snapshot"
@@ -158,7 +153,6 @@ def full_build(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFram
 
 def warehouse_build(spark: SparkSession, base: str) -> DataFrame:
     """Full build of the warehouse into a fresh folder of the shared work area."""
-    from vitrine.session import run_folder
     out = run_folder(spark, "warehouse_build")
     counts = full_build(spark, read_table(spark, base, "search_raw"),
                         read_table(spark, base, "profile_raw"),

@@ -21,12 +21,14 @@ from vitrine.functions import payloads as P
 from vitrine.functions.casts import strict_int
 from vitrine.functions.text import decode_uri_component
 from vitrine.functions.times import utc_literal
+from vitrine.operators.changes import delete_cascade, delete_restrict, insert_ignore_conflicts
 from vitrine.functions.urls import operational_username, path_segments, profile_url
 from vitrine.operators.ids import assign_ids, stored_max
 from vitrine.operators.latest import latest_per_key
 from vitrine.operators.ranking import global_position
 from vitrine.plans import settings as S
 from vitrine.sources.tables import dedupe_deliveries, read_table
+from vitrine.sources.versions import commit_tables
 
 PROFILE_COLUMNS = ["id", "username", "country", "status", "notes", "created_at", "updated_at"]
 DETAIL_COLUMNS = ["id", "run_id", "ordinal", "profile_id", "full_name", "biography",
@@ -347,7 +349,6 @@ def purge_removed(profiles: DataFrame, links: DataFrame, details: DataFrame,
                   status: str = "removed") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Next (profiles, links, details) after deleting profiles with ``status``
     together with everything that references them."""
-    from vitrine.operators.changes import delete_cascade
     doomed = profiles.where(F.col("status") == status).select("id")
     nxt, children = delete_cascade(profiles, {"links": (links, "profile_id"),
                                               "details": (details, "profile_id")}, doomed)
@@ -381,7 +382,6 @@ def keywords_without_category(keywords: DataFrame) -> DataFrame:
 def delete_keywords_restrict(spark: SparkSession, base: str) -> DataFrame:
     """Keywords without a category that are still linked (each blocks the whole delete), with
     their link counts."""
-    from vitrine.operators.changes import delete_restrict
     keywords, links = _tables(spark, base, "keyword_table", "profile_keyword_links")
     blockers, _ = delete_restrict(keywords, keywords_without_category(keywords), links,
                                   "keyword_id")
@@ -395,7 +395,6 @@ def bulk_load_keywords(keywords: DataFrame, inserts: DataFrame,
                        now: Column) -> tuple[DataFrame, DataFrame]:
     """Keyword table after loading ``inserts`` batch by batch, ignoring rows that
     conflict on the four-column key, and the rejected rows (no country or term)."""
-    from vitrine.operators.changes import insert_ignore_conflicts
     valid = F.col("country").isNotNull() & F.col("search_term").isNotNull()
     rejected = inserts.where(~valid)
     batch = inserts.where(valid)
@@ -427,7 +426,6 @@ def keyword_bulk_load(spark: SparkSession, base: str,
 def commit_purge(spark: SparkSession, base: str, root: str) -> int:
     """Delete removed profiles with their links and scrapes, committing the
     three next tables together under ``root`` (see :mod:`vitrine.sources.versions`)."""
-    from vitrine.sources.versions import commit_tables
     profiles, links, details = _tables(spark, base, "op_profiles", "profile_keyword_links",
                                        "op_profile_details")
     nxt = purge_removed(profiles, links, details)
@@ -438,8 +436,6 @@ def commit_purge(spark: SparkSession, base: str, root: str) -> int:
 def commit_keyword_delete(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Delete keywords without a category unless one is still linked; the next
     keyword table is committed only when there is no blocker. Returns the blockers."""
-    from vitrine.operators.changes import delete_restrict
-    from vitrine.sources.versions import commit_tables
     keywords, links = _tables(spark, base, "keyword_table", "profile_keyword_links")
     blockers, nxt = delete_restrict(keywords, keywords_without_category(keywords), links,
                                     "keyword_id")

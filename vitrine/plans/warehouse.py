@@ -19,6 +19,7 @@ from vitrine.functions import payloads as P
 from vitrine.functions.casts import relaxed_int, strict_int
 from vitrine.functions.keys import surrogate_key, timestamp_text
 from vitrine.functions.urls import positional_username, profile_url
+from vitrine.operators.changes import new_keys_only
 from vitrine.operators.history import open_versions
 from vitrine.operators.latest import latest_per_key
 from vitrine.plans.settings import PROFILE_HOST_NEEDLE, PROFILE_URL_PREFIX
@@ -357,7 +358,6 @@ def replay_quarantine(history: DataFrame, quarantine: DataFrame, raw: DataFrame,
     """History after re-typing quarantined payloads under a changed integer
     cast rule: rows that now cast cleanly are merged in (insert-only by raw
     id); rows that still fail stay in quarantine."""
-    from vitrine.plans.incremental import new_keys_only
     pending = raw.join(quarantine.select(F.col("raw_profile_id").alias("id")).distinct(), "id",
                        "left_semi")
     retyped = type_profile_payloads(pending, int_cast=int_cast)

@@ -105,6 +105,15 @@ def snapshot_seed_versions(spark: SparkSession, seed_versions: DataFrame, out: s
     return history
 
 
+def write_mart(df: DataFrame, path: str, sort_key: str | None = None) -> None:
+    """Overwrite a mart. Sorting within partitions by its lookup key (no
+    shuffle) gives each Parquet row group a narrow key range, so readers that
+    filter on the key skip most row groups."""
+    if sort_key:
+        df = df.sortWithinPartitions(sort_key)
+    df.write.mode("overwrite").parquet(path)
+
+
 def full_build(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame,
                seed_versions: DataFrame, out: str,
                fail_on_test_failures: bool = False) -> dict[str, int]:
@@ -117,21 +126,21 @@ def full_build(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFram
     organic = W.flatten_organic_results(search_raw)
     organic.createOrReplaceTempView("organic_results")
     discoveries = W.discover_profiles(organic)
-    discoveries.write.mode("overwrite").parquet(f"{out}/discovered_profiles")
+    write_mart(discoveries, f"{out}/discovered_profiles", "username")
     discoveries = spark.read.parquet(f"{out}/discovered_profiles")
-    W.build_catalogue(discoveries).write.mode("overwrite").parquet(f"{out}/profile_catalogue")
-    W.build_search_term_bridge(discoveries).write.mode("overwrite") \
-        .parquet(f"{out}/profile_search_terms")
-    W.build_details_history(profile_raw).write.mode("overwrite") \
-        .parquet(f"{out}/profile_details_history")
-    W.payload_rejects(profile_raw).write.mode("overwrite") \
-        .parquet(f"{out}/profile_payload_rejects")
+    write_mart(W.build_catalogue(discoveries), f"{out}/profile_catalogue", "username")
+    write_mart(W.build_search_term_bridge(discoveries), f"{out}/profile_search_terms",
+               "profile_id")
+    write_mart(W.build_details_history(profile_raw), f"{out}/profile_details_history",
+               "username")
+    write_mart(W.payload_rejects(profile_raw), f"{out}/profile_payload_rejects",
+               "raw_profile_id")
     marts = {name: spark.read.parquet(f"{out}/{name}") for name in MARTS[1:-1]}
     marts["search_term_snapshot"] = history_terms
-    W.serve_profiles(marts["profile_catalogue"], marts["profile_details_history"],
-                     marts["profile_search_terms"], marts["search_term_snapshot"],
-                     marts["discovered_profiles"]) \
-        .write.mode("overwrite").parquet(f"{out}/profiles_with_latest_details")
+    write_mart(W.serve_profiles(marts["profile_catalogue"], marts["profile_details_history"],
+                                marts["profile_search_terms"], marts["search_term_snapshot"],
+                                marts["discovered_profiles"]),
+               f"{out}/profiles_with_latest_details", "username")
     marts["profiles_with_latest_details"] = spark.read.parquet(
         f"{out}/profiles_with_latest_details")
     relations = {

@@ -87,12 +87,10 @@ def test_stream_discoveries(spark, base):
 def test_stream_review_edits(spark, base):
     folder = land_in_parts(spark, base, "api_requests", 4, "request_id")
     out = tempfile.mkdtemp(prefix="out-")
-    run_twice(spark, folder, "api_requests", S.start_review_edits, out)
+    profiles = read_table(spark, base, "op_profiles")
+    run_twice(spark, folder, "api_requests", S.start_review_edits, out, profiles=profiles)
     expected = access.review_edits_apply(spark, base)
-    requests = read_table(spark, base, "api_requests")
-    schema = access.edit_state(access.review_edits(requests)).schema
-    state = latest_rows(read_batches(spark, f"{out}/edits", schema), ["id"])
-    got = access.apply_edit_state(read_table(spark, base, "op_profiles"), state)
+    got = S.profile_table(spark, profiles, out)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected), "edits")
 
 

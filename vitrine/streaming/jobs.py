@@ -165,22 +165,30 @@ def stream_landed_details(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ review edits
 
 
-def start_review_edits(requests: DataFrame, out: str, **kw) -> StreamingQuery:
+def start_review_edits(requests: DataFrame, profiles: DataFrame, out: str, **kw) -> StreamingQuery:
     """Per-profile edit state (latest allowed status, notes and edit time by
-    request time) as running maxima, so late-arriving earlier edits never
-    overwrite later ones; upserted per batch."""
+    request time) kept as running maxima, so late-arriving earlier edits never
+    overwrite later ones. Each batch upserts the changed profiles' rows into
+    the profile table's upsert log ``out/profiles``."""
     state = A.edit_state(A.review_edits(requests))
-    return _start(state, out, lambda b, i: write_batch(b, f"{out}/edits", i), "update", **kw)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = profiles.join(batch.select("id"), "id", "left_semi")
+        write_batch(A.apply_edit_state(changed, batch), f"{out}/profiles", batch_id)
+    return _start(state, out, handle, "update", **kw)
+
+
+def profile_table(spark: SparkSession, profiles: DataFrame, out: str) -> DataFrame:
+    """The profile table: stored rows overlaid by the newest upserted rows."""
+    upserts = latest_rows(read_batches(spark, f"{out}/profiles", _schema_of(profiles)), ["id"])
+    return profiles.join(upserts.select("id"), "id", "left_anti").unionByName(upserts)
 
 
 def stream_review_edits(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the API log; the profile table with permitted edits applied whatever the arrival
-    order."""
+    """Stream the API log; the profile table with permitted edits applied,
+    whatever the arrival order."""
     out = run_folder(spark, "stream_review_edits")
     requests = stream_table(spark, base, "api_requests")
-    start_review_edits(requests, out).awaitTermination()
     profiles = read_table(spark, base, "op_profiles")
-    schema = _schema_of(A.edit_state(A.review_edits(
-        spark.createDataFrame([], requests.schema))))
-    state = latest_rows(read_batches(spark, f"{out}/edits", schema), ["id"])
-    return A.apply_edit_state(profiles, state)
+    start_review_edits(requests, profiles, out).awaitTermination()
+    return profile_table(spark, profiles, out)

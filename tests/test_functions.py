@@ -125,6 +125,7 @@ def test_staging_views_and_lookups(spark):
     staged = warehouse.materialize_view(warehouse.stage_search_results(raw), "staged_search")
     assert staged.columns[0] == "search_result_id"
     assert spark.table("staged_search").count() == 1
+    # made-up users and metadata for the test
     users = spark.createDataFrame([("a", "a@x", '{"permissions": ["admin"]}'), ("b", None, None)],
                                   "id string, email string, raw_app_meta_data string")
     chosen = access.lookup_permissions(users, spark.createDataFrame([("a",)], "x string"))

@@ -49,12 +49,13 @@ def heavy_hitter_handles(spark: SparkSession, base: str, k: int = 100) -> DataFr
 def account_identity_components(spark: SparkSession, base: str) -> DataFrame:
     """Handles of one account: requested and returned handles of a scrape are
     linked, and so are usernames whose payloads carry the same account id."""
-    raw = dedupe_deliveries(read_table(spark, base, "profile_raw"), "id")
+    raw = read_table(spark, base, "profile_raw")
     parsed = with_parsed(raw, F.from_json("data", "id string, inputUrl string, username string"),
                          "p")
-    scrapes = parsed.select(first_path_segment(F.col("p.inputUrl")).alias("requested"),
-                            F.col("p.username").alias("returned"),
-                            F.col("p.id").alias("account_id"))
+    scrapes = dedupe_deliveries(
+        parsed.select("id", first_path_segment(F.col("p.inputUrl")).alias("requested"),
+                      F.col("p.username").alias("returned"),
+                      F.col("p.id").alias("account_id")), "id")
     nodes = (scrapes.select(F.col("returned").alias("node"))
              .unionByName(scrapes.select(F.col("requested").alias("node")))
              .where(F.col("node").isNotNull()).distinct())

@@ -231,23 +231,27 @@ def high_water_mark(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_scrape_volume(spark: SparkSession, base: str) -> DataFrame:
     """Landed scrapes per UTC day: rows, distinct profiles, error payloads and the greatest load id."""
-    raw = dedupe_deliveries(read_table(spark, base, "profile_raw"), "id")
+    raw = read_table(spark, base, "profile_raw")
     username = F.from_json("data", "username string").getField("username")
-    return (raw.groupBy(utc_date("loaded_at").alias("day"))
+    # repeats are dropped after the payload is reduced to one flag
+    scrapes = dedupe_deliveries(raw.select("id", "profile_id", "loaded_at",
+                                           username.isNull().alias("error")), "id")
+    return (scrapes.groupBy(utc_date("loaded_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("scrapes"),
                  F.count_distinct("profile_id").alias("profiles"),
-                 F.count_if(username.isNull()).alias("errors"),
+                 F.count_if("error").alias("errors"),
                  F.max("id").alias("max_id")))
 
 
 def renamed_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Scrapes whose returned username differs from the requested handle, and whether only the
     case differs."""
-    raw = dedupe_deliveries(read_table(spark, base, "profile_raw"), "id")
+    raw = read_table(spark, base, "profile_raw")
     parsed = P.with_parsed(raw, F.from_json("data", "inputUrl string, username string"), "p")
-    out = parsed.select(F.col("id").alias("raw_profile_id"), "profile_id",
-                        first_path_segment(F.col("p.inputUrl")).alias("requested"),
-                        F.col("p.username").alias("returned"))
+    out = dedupe_deliveries(
+        parsed.select(F.col("id").alias("raw_profile_id"), "profile_id",
+                      first_path_segment(F.col("p.inputUrl")).alias("requested"),
+                      F.col("p.username").alias("returned")), "raw_profile_id")
     return (out.where(F.col("requested").isNotNull() & F.col("returned").isNotNull()
                       & (F.col("requested") != F.col("returned")))
             .withColumn("case_only", F.lower("requested") == F.lower("returned")))

@@ -53,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
         # fixed point: the edge set no longer changes
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
+        if nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).isEmpty():
             current = nxt
             break
         current = nxt

@@ -45,7 +45,7 @@ c AS (
   FROM t),
 history AS (
   SELECT md5(profile_id || '-' || coalesce(
-           strftime(created_at, '%Y-%m-%d %H:%M:%S')
+           strftime(timezone('UTC', created_at), '%Y-%m-%d %H:%M:%S')
            || CASE WHEN microsecond(created_at) % 1000000 = 0 THEN ''
                    ELSE '.' || rtrim(lpad(CAST(microsecond(created_at) % 1000000 AS VARCHAR), 6, '0'), '0') END
            || '+00', '_dbt_utils_surrogate_key_null_')) AS id,
@@ -76,7 +76,7 @@ opened AS (
   WHERE prev IS NULL OR prev IS DISTINCT FROM (category, search_term, search_term_en, country)),
 snapshot AS (
   SELECT category, search_term, search_term_en, country, search_term_id,
-         md5(search_term_id || '-' || strftime(now, '%Y-%m-%d %H:%M:%S') || '+00') AS version_id,
+         md5(search_term_id || '-' || strftime(timezone('UTC', now), '%Y-%m-%d %H:%M:%S') || '+00') AS version_id,
          now AS updated_at, now AS valid_from,
          lead(now) OVER (PARTITION BY search_term_id ORDER BY seed_version) AS valid_to
   FROM opened), s AS (SELECT DISTINCT ON (id) * FROM search_raw),

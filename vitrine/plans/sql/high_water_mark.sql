@@ -45,7 +45,7 @@ c AS (
   FROM t),
 history AS (
   SELECT md5(profile_id || '-' || coalesce(
-           strftime(created_at, '%Y-%m-%d %H:%M:%S')
+           strftime(timezone('UTC', created_at), '%Y-%m-%d %H:%M:%S')
            || CASE WHEN microsecond(created_at) % 1000000 = 0 THEN ''
                    ELSE '.' || rtrim(lpad(CAST(microsecond(created_at) % 1000000 AS VARCHAR), 6, '0'), '0') END
            || '+00', '_dbt_utils_surrogate_key_null_')) AS id,

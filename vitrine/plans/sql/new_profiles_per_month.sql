@@ -18,7 +18,7 @@ organic AS (
     SELECT string_split(rtrim(split_part(url, '?', 1), '/'), '/') AS parts, loaded_at FROM organic)
   WHERE len(parts) >= 4 AND parts[4] NOT IN ('p', 'reel', 'tv', 'explore', 'stories', 'directory')),
 firsts AS (SELECT username, min(loaded_at) AS first_seen FROM u GROUP BY username),
-m AS (SELECT strftime(first_seen, '%Y-%m') AS month, count(*) AS new_profiles FROM firsts GROUP BY 1)
+m AS (SELECT strftime(timezone('UTC', first_seen), '%Y-%m') AS month, count(*) AS new_profiles FROM firsts GROUP BY 1)
 SELECT month, new_profiles,
        CASE WHEN month IS NULL THEN new_profiles
             ELSE sum(new_profiles) FILTER (WHERE month IS NOT NULL)

@@ -15,7 +15,7 @@ opened AS (
   WHERE prev IS NULL OR prev IS DISTINCT FROM (category, search_term, search_term_en, country)),
 snapshot AS (
   SELECT category, search_term, search_term_en, country, search_term_id,
-         md5(search_term_id || '-' || strftime(now, '%Y-%m-%d %H:%M:%S') || '+00') AS version_id,
+         md5(search_term_id || '-' || strftime(timezone('UTC', now), '%Y-%m-%d %H:%M:%S') || '+00') AS version_id,
          now AS updated_at, now AS valid_from,
          lead(now) OVER (PARTITION BY search_term_id ORDER BY seed_version) AS valid_to
   FROM opened)

@@ -53,17 +53,12 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 def search_elements(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per element of each search's ``organicResults`` array, with its
     0-based ``position`` and the element as a VARIANT. Repeated deliveries of a
-    search id count once; searches without an array give no row.
-
-    Copies of a search id are identical, so repeats are dropped after the
-    explode, on (search id, position): the shuffle carries the elements a job
-    keeps, never the whole landed document.
-    """
+    search id count once; searches without an array give no row."""
+    searches = dedupe_deliveries(raw, "id") if dedupe else raw
     arr = P.variant_array(P.variant_field(P.parse_document("data"), "organicResults"))
-    rows = raw.select(
+    return searches.select(
         F.col("id").alias("search_result_id"), "search_term_id", "country_code", "loaded_at",
         F.posexplode(arr).alias("position", "element"))
-    return rows.dropDuplicates(["search_result_id", "position"]) if dedupe else rows
 
 
 def flatten_organic_results(raw: DataFrame, needle: str = PROFILE_HOST_NEEDLE,
@@ -71,20 +66,15 @@ def flatten_organic_results(raw: DataFrame, needle: str = PROFILE_HOST_NEEDLE,
     """Organic results whose URL contains ``needle`` (case-sensitive, anywhere).
 
     Elements that are not objects or lack a URL give no row; equal elements of
-    one array stay separate rows. Repeats of a search are dropped after the
-    needed text is extracted, so only those columns are shuffled.
+    one array stay separate rows.
     """
     el = F.col("element")
     url = P.variant_text(el, "url")
-    rows = (search_elements(raw, dedupe=False)
-            .select("search_result_id", "position", "search_term_id", "country_code",
+    return (search_elements(raw, dedupe)
+            .select("search_result_id", "search_term_id", "country_code",
                     url.alias("url"), P.variant_text(el, "title").alias("title"),
                     P.variant_text(el, "description").alias("description"), "loaded_at")
             .where(F.col("url").contains(needle)))
-    if dedupe:
-        rows = rows.dropDuplicates(["search_result_id", "position"])
-    return rows.select("search_result_id", "search_term_id", "country_code", "url", "title",
-                       "description", "loaded_at")
 
 
 def find_search_payload_rejects(raw: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -134,16 +124,13 @@ def type_profile_payloads(raw: DataFrame, dedupe: bool = True, int_cast=None) ->
 
     ``int_cast`` replaces the integer cast rule (default: strict digits)."""
     int_cast = int_cast or strict_int
-    rows = raw.select(F.col("id").alias("raw_profile_id"), "profile_id",
-                      F.col("loaded_at").alias("created_at"), "data")
-    typed = (P.with_parsed(rows, P.parse_profile_payload("data"), "_p")
-             .select(surrogate_key("profile_id", timestamp_text("created_at")).alias("id"),
-                     "profile_id", "raw_profile_id",
-                     *P.typed_profile_columns(F.col("_p"), int_cast), "created_at",
-                     P.profile_cast_failures(F.col("_p"), int_cast).alias("_failures")))
-    # copies of a raw id are identical: dropping them after typing shuffles
-    # only the typed columns a job uses instead of the landed document
-    return typed.dropDuplicates(["raw_profile_id"]) if dedupe else typed
+    rows = ((dedupe_deliveries(raw, "id") if dedupe else raw)
+            .select(F.col("id").alias("raw_profile_id"), "profile_id",
+                    F.col("loaded_at").alias("created_at"), "data"))
+    return (P.with_parsed(rows, P.parse_profile_payload("data"), "_p")
+            .select(surrogate_key("profile_id", timestamp_text("created_at")).alias("id"),
+                    "profile_id", "raw_profile_id", *P.typed_profile_columns(F.col("_p"), int_cast),
+                    "created_at", P.profile_cast_failures(F.col("_p"), int_cast).alias("_failures")))
 
 
 def build_details_history(raw: DataFrame) -> DataFrame:
@@ -152,9 +139,16 @@ def build_details_history(raw: DataFrame) -> DataFrame:
 
 
 def payload_rejects(raw: DataFrame) -> DataFrame:
-    """Quarantine: one row per (raw row, payload key) whose value fails its cast."""
-    return (type_profile_payloads(raw)
-            .select("raw_profile_id", "profile_id", F.explode("_failures").alias("f"))
+    """Quarantine: one row per (raw row, payload key) whose value fails its cast.
+
+    Copies of a raw id are identical, so they are dropped after each row has
+    been reduced to its failures: the shuffle carries ids and a (mostly empty)
+    failure list rather than the landed document.
+    """
+    failures = (type_profile_payloads(raw, dedupe=False)
+                .select("raw_profile_id", "profile_id", "_failures")
+                .dropDuplicates(["raw_profile_id"]))
+    return (failures.select("raw_profile_id", "profile_id", F.explode("_failures").alias("f"))
             .select("raw_profile_id", "profile_id", "f.json_key", "f.value"))
 
 

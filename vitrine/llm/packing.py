@@ -10,6 +10,7 @@ equal length.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.word_tokens import ChunkIds, read_vocabulary
+from vitrine.llm.word_tokens import ChunkIds, kept_by_worker, read_vocabulary
 from vitrine.session import work_dir
 
 #: places of one length in one pattern: ranks from ``first`` on take ``each`` places in every sequence
@@ -36,9 +37,10 @@ def token_pieces(spark: SparkSession, documents: DataFrame, capacity: int = 2048
     """
     shared = spark.sparkContext.broadcast(vocabulary or read_vocabulary("word_bpe_49k.json"))
     end = np.array([end_id], "<u4").tobytes()
+    job = uuid.uuid4().hex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkIds(shared.value)
+        encoder = kept_by_worker(job, lambda: ChunkIds(shared.value))
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)

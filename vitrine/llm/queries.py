@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import boosted_trees, near_duplicates, packing, quality_rules, token_counts
+from vitrine.llm import (boosted_trees, byte_bpe, near_duplicates, packing, quality_rules, site_templates,
+                         token_counts, url_filter)
+
+#: sections of the example sites that may or may not be crawled
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block")]
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -31,6 +36,27 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes that they decode to."""
+    ranks = byte_bpe.read_ranks("byte_bpe_multi_50k.tiktoken")
+    encoded = _documents(spark, base).select("doc_id", byte_bpe.encode_text(spark, F.col("text"), ranks).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict of the URL rules on every page, with the rule that decided."""
+    judged = url_filter.judge_url(spark, F.col("url"), URL_RULES)
+    return spark.read.parquet(f"{base}/pages.parquet").select("page_id", judged.alias("found")).select("page_id", "found.*")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every page."""
+    return site_templates.extract_main_text(spark.read.parquet(f"{base}/pages.parquet"))
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones of two thirds of all ids."""
     documents = _documents(spark, base)

@@ -9,6 +9,7 @@ merging, and only the other pre-tokens go through the merges.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from vitrine.llm.word_tokens import MAX_CACHED, chunks, read_vocabulary
+from vitrine.llm.word_tokens import MAX_CACHED, chunks, kept_by_worker, read_vocabulary
 
 
 def whole_tokens(vocabulary: str) -> frozenset[str]:
@@ -70,10 +71,11 @@ def count_tokens(spark: SparkSession, documents: DataFrame, limit: int = 2048,
     """
     vocabulary = vocabulary or read_vocabulary("word_bpe_49k.json")
     shared = spark.sparkContext.broadcast((vocabulary, whole_tokens(vocabulary)))
+    job = uuid.uuid4().hex
 
     @F.arrow_udf("long")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts = ChunkCounts(*shared.value)
+        counts = kept_by_worker(job, lambda: ChunkCounts(*shared.value))
         for texts in batches:
             yield pa.array(np.fromiter((counts.of(text.as_py()) for text in texts), np.int64, len(texts)))
 

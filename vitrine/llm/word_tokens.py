@@ -14,13 +14,24 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: chunks a worker remembers, at about 200 bytes each; later ones are encoded whenever they occur
-MAX_CACHED = 1_000_000
+MAX_CACHED = 500_000
 
 #: str.split() also cuts at these control characters, which the vocabulary treats as symbols
 SEPARATORS = re.compile("[\x1c-\x1f]")
 OTHER_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
+_kept: dict[str, object] = {}
+
+
+def kept_by_worker(job: str, make):
+    """What ``make()`` returned for this job in this worker, so that later tasks find its cache warm."""
+    if job not in _kept:
+        _kept.clear()
+        _kept[job] = make()
+    return _kept[job]
+
+
 def read_vocabulary(name: str, folder: str | None = None) -> str:
     """Text of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:

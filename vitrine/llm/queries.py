@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (boosted_trees, byte_bpe, near_duplicates, packing, quality_rules, site_templates,
-                         token_counts, url_filter)
+from vitrine.llm import (bloom_lm, boosted_trees, byte_bpe, near_duplicates, packing, projection_forest,
+                         quality_rules, site_templates, token_counts, url_filter)
 
 #: sections of the example sites that may or may not be crawled
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -57,6 +57,18 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     return site_templates.extract_main_text(spark.read.parquet(f"{base}/pages.parquet"))
 
 
+def scored_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of all ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return bloom_lm.score_documents(spark, _documents(spark, base), held_out)
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth id, among all vectors."""
+    return projection_forest.nearest_neighbours(spark, spark.read.parquet(f"{base}/embeddings.parquet"),
+                                                F.col("vec_id") % 50 == 0)
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones of two thirds of all ids."""
     documents = _documents(spark, base)

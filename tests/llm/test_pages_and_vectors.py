@@ -28,14 +28,14 @@ def test_longest_rule_decides(spark):
 
 def test_templates_and_labelled_elements_are_removed(spark):
     menu, notice = "<div><a href=/>Home</a> <a href=/b>News</a></div>", "<p>We use small files.</p>"
-    rows = [(k, f"http://site.example/{k}", f"<body>{menu}<p>Text {k} &amp; more<p>Second\n  block{notice}</body>") for k in range(12)]
+    rows = [(k, f"http://site.example/{k}", f"<body>{menu}<p>Text {k} &amp; more<p>Second\n  block {k}{notice}</body>") for k in range(12)]
     rows += [(20, "http://other.example/", f"<html>{menu}<p>Only here"), (21, "http://x.example/", None), (22, None, ""),
              (23, "http://x.example/", "<nav>Menu</nav>Out<article><h1>Head</h1><p>A<br>b <b>c</b></p><div class='user comments'>No"
                                        "</div><script>var a='</p>'</script><!-- no --><ul><li>x<li>y</ul></article><footer>End</footer>")]
     found = {row.page_id: row for row in site_templates.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert len(found) == len(rows)
-    assert all(found[k].text == f"Text {k} & more\nSecond block" for k in range(12))
+    assert all(found[k].text == f"Text {k} & more\nSecond block {k}" for k in range(12))
     assert found[20].text == "Home News\nOnly here"
     assert (found[21].text, found[21].n_chars, found[22].text) == ("", 0, "")
     assert found[23].text == "Head\nA b c\nx\ny"

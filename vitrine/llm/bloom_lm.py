@@ -148,7 +148,7 @@ def _pair_filter(documents: DataFrame, train_tokens: int, min_count: int) -> Lev
 
 
 def _word_filter(words: DataFrame, distinct: int) -> LevelFilter:
-    cut, bits = _power(distinct / SEGMENT_GRAMS), min(_power(16 * distinct), _power(MAX_BITS))
+    cut, bits = _power(distinct / SEGMENT_GRAMS), min(_power(32 * distinct), _power(MAX_BITS))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -45,8 +46,17 @@ def chunks(text: str) -> list[str]:
     return text.split()
 
 
+#: how byte-level vocabularies write the 256 bytes: visible characters as themselves, others from 256 on
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+
 class ChunkIds(dict):
-    """chunk -> its token ids as little-endian unsigned 32-bit integers."""
+    """chunk -> its token ids as little-endian unsigned 32-bit integers.
+
+    A word of letters goes straight to the vocabulary's merges in lower case,
+    and a full stop or comma after it is looked up by itself.
+    """
 
     def __init__(self, vocabulary: str):
         super().__init__()
@@ -54,9 +64,20 @@ class ChunkIds(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        word = chunk.rstrip(".,")
+        lower = word.lower()
+        # a sigma's lower case depends on its place in Python, but not in the vocabulary
+        if word.isalpha() and lower.isalpha() and "\u03a3" not in word and is_normalized("NFC", word):
+            if chunk != lower:
+                ids = self[lower] + (self[chunk[len(word):]] if chunk != word else b"")
+            else:
+                letters = chunk.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(letters))
+        else:
+            ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < MAX_CACHED and len(chunk) < 100:
             self[chunk] = ids
         return ids

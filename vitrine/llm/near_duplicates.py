@@ -165,14 +165,22 @@ def verified_links(documents: DataFrame, sketched: DataFrame, candidates: DataFr
         "doc_id", "family", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"))
         .distinct(), "near_duplicates")
 
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        found = [s.view(np.int64) for part in text_slices(texts, lower=True) for s in _shingle_sets(part, size)]
-        return pa.array([np.sort(s) for s in found], pa.list_(pa.int64()))
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for part in text_slices(batch.column("text"), lower=True):  # a slice at a time, to bound memory
+                sets = [np.sort(found.view(np.int64)) for found in _shingle_sets(part, size)]
+                ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                rows = batch.slice(first, part.count)
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(name) for name in ("doc_id", "family", "block", "blocks")),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))],
+                    ["doc_id", "family", "block", "blocks", "shingles"])
+                first += part.count
 
     members = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-               .join(if_small(families), "doc_id")
-               .select("doc_id", "family", "block", "blocks", shingles(F.col("text")).alias("shingles"))
+               .join(if_small(families), "doc_id").select("doc_id", "family", "block", "blocks", "text")
+               .mapInArrow(shingle, "doc_id long, family long, block int, blocks int, shingles array<long>")
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     return compare_blocks(members, percent)
 

@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: chunks a worker remembers, at about 200 bytes each; later ones are encoded whenever they occur
-MAX_CACHED = 500_000
+MAX_CACHED = 300_000
 
 #: str.split() also cuts at these control characters, which the vocabulary treats as symbols
 SEPARATORS = re.compile("[\x1c-\x1f]")

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import projection_forest, site_templates, url_filter
@@ -26,7 +27,9 @@ def test_longest_rule_decides(spark):
     assert {row.url: tuple(row.f) for row in rows} == cases
 
 
-def test_templates_and_labelled_elements_are_removed(spark):
+@pytest.mark.parametrize("sent", [1000, 0])
+def test_templates_and_labelled_elements_are_removed(spark, monkeypatch, sent):
+    monkeypatch.setattr(site_templates, "MAX_SENT", sent)
     menu, notice = "<div><a href=/>Home</a> <a href=/b>News</a></div>", "<p>We use small files.</p>"
     rows = [(k, f"http://site.example/{k}", f"<body>{menu}<p>Text {k} &amp; more<p>Second\n  block {k}{notice}</body>") for k in range(12)]
     rows += [(20, "http://other.example/", f"<html>{menu}<p>Only here"), (21, "http://x.example/", None), (22, None, ""),

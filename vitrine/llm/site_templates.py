@@ -17,8 +17,9 @@ import re
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.tables import stored
@@ -46,6 +47,10 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 
+#: templates that are sent to every worker, 16 MB; more are joined to the pages
+MAX_SENT = 2_000_000
+
+
 class Element:
     __slots__ = ("tag", "start", "main", "dropped", "subtree")
 
@@ -131,6 +136,23 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["page_id", "url", "blocks"])
 
 
+def _recurring(templates: DataFrame) -> Column:
+    """Those subtrees of a page that are templates of its host, looked up in a table sent to every worker."""
+    keys = np.sort(templates.select(F.xxhash64("host", "subtree").alias("key")).toPandas()["key"].to_numpy(np.int64))
+    shared = templates.sparkSession.sparkContext.broadcast(keys)
+
+    @F.arrow_udf("array<boolean>")
+    def known(lists: pa.Array) -> pa.Array:
+        values, keys = np.asarray(lists.flatten()), shared.value
+        at = np.minimum(np.searchsorted(keys, values), max(0, len(keys) - 1))
+        ends = np.cumsum([0, *np.asarray(lists.value_lengths())], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[at] == values if len(keys) else values != values))
+
+    subtrees = F.flatten("blocks.subtrees")
+    hits = known(F.transform(subtrees, lambda subtree: F.xxhash64("host", subtree)))
+    return F.filter(F.zip_with(subtrees, hits, lambda subtree, hit: F.when(hit, subtree)), lambda x: x.isNotNull())
+
+
 def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """page_id, url, text and n_chars of every page of ``pages`` (page_id, url, html).
 
@@ -146,11 +168,15 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
                             "dropped boolean, subtrees array<long>>>")
         .withColumn("host", host).withColumn("row", F.monotonically_increasing_id()), "site_templates")
     subtrees = parsed.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
-    templates = (subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
-                 .where(F.col("pages") >= min_pages))
-    recurring = (subtrees.join(templates, ["host", "subtree"], "left_semi")
-                 .groupBy("row").agg(F.collect_list("subtree").alias("recurring")))
-    found = parsed.join(recurring, "row", "left").withColumn("recurring", F.coalesce("recurring", F.array().cast("array<long>")))
+    templates = stored(subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+                       .where(F.col("pages") >= min_pages), "site_templates")
+    if templates.count() <= MAX_SENT:
+        found = parsed.withColumn("recurring", _recurring(templates))
+    else:
+        recurring = (subtrees.join(templates, ["host", "subtree"], "left_semi")
+                     .groupBy("row").agg(F.collect_list("subtree").alias("recurring")))
+        found = parsed.join(recurring, "row", "left").withColumn(
+            "recurring", F.coalesce("recurring", F.array().cast("array<long>")))
     left = F.filter("blocks", lambda block: ~F.arrays_overlap(block["subtrees"], F.col("recurring")) & ~block["dropped"])
     has_article = F.exists("blocks", lambda block: block["main"])
     main = F.when(has_article, F.filter(left, lambda block: block["main"])).otherwise(left)

@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -47,7 +47,7 @@ class TextSlice:
 
 
 def text_slices(texts: pa.Array, lower: bool = False) -> Iterator[TextSlice]:
-    """Cut a batch of texts into slices of about a megabyte; a null text is empty."""
+    """Cut a batch of texts into slices of about 256 KB; a null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
         return

@@ -41,7 +41,7 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the least node of the node's component.
 
     ``nodes`` has column ``node``; ``edges`` has columns ``a`` and ``b`` (any
@@ -50,15 +50,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     work_dir(nodes.sparkSession)
     current = _canonical(edges.where(F.col("a") != F.col("b"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
         # fixed point: the edge set no longer changes
         if nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).isEmpty():
-            current = nxt
             break
         current = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
     # at the fixed point every edge joins a leaf (b) to its component's least node (a)
     labels = current.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     return (nodes.select("node").distinct().join(labels, "node", "left")

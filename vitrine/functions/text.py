@@ -16,8 +16,10 @@ def decode_uri_component(text: Column) -> Column:
     or bytes that are not UTF-8) the text is returned exactly as written.
     """
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    broken = decoded.contains(_REPLACEMENT_CHAR) & ~text.contains(_REPLACEMENT_CHAR)
-    return F.when(decoded.isNull() | broken, text).otherwise(decoded)
+    # bytes that are not UTF-8 decode to replacement characters that the text did not ask for
+    broken = (F.regexp_count(decoded, F.lit(_REPLACEMENT_CHAR))
+              > F.regexp_count(text, F.lit(f"{_REPLACEMENT_CHAR}|(?i:%EF%BF%BD)")))
+    return F.when(decoded.isNull() | broken | text.rlike("%(?![0-9A-Fa-f]{2})"), text).otherwise(decoded)
 
 
 def words(text: Column) -> Column:

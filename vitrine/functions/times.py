@@ -22,8 +22,14 @@ def as_utc_wall_clock(ts: str | Column) -> Column:
 
 def utc_text(ts: str | Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS[.fraction]`` of the UTC wall clock, fraction
-    without trailing zeros."""
-    return as_utc_wall_clock(ts).cast("string")
+    without trailing zeros.
+
+    Built on a timestamp without a zone, since a wall clock that the session's
+    zone skips when its clocks change cannot be shown in that zone.
+    """
+    seconds = F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    since = F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string")
 
 
 def utc_date(ts: str | Column) -> Column:

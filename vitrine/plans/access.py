@@ -110,7 +110,7 @@ def replay_permission_changes(users: DataFrame, changes: DataFrame) -> DataFrame
                      F.sum("altered").alias("changes_applied")))
     meta = F.col("raw_app_meta_data")
     kept = F.filter(F.coalesce(perms0, F.array().cast("array<string>")),
-                    lambda r: ~F.array_contains(F.col("removed"), r))
+                    lambda r: ~F.coalesce(F.array_contains(F.col("removed"), r), F.lit(False)))
     final = F.concat(kept, F.transform("appended", lambda s: s["role"]))
     touched = F.coalesce(F.col("changes_applied"), F.lit(0)) > 0
     out = users.join(per_user, users["id"] == per_user["user_id"], "left")

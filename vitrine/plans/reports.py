@@ -162,9 +162,7 @@ def term_version_changes(spark: SparkSession, base: str) -> DataFrame:
     present stays open and counts as absent."""
     seeds = read_table(spark, base, "term_seed_versions")
     runs = seeds.groupBy("seed_version").agg(F.min("snapshot_at").alias("snapshot_at"))
-    rows = (seeds.select("seed_version", *W.SEED_COLUMNS).distinct()
-            .withColumn("search_term_id", W.surrogate_key("search_term", "country"))
-            .withColumn("row", F.struct(*W.SEED_COLUMNS)))
+    rows = W.keyed_seed_rows(seeds).withColumn("row", F.struct(*W.SEED_COLUMNS))
     w = Window.partitionBy("search_term_id").orderBy("seed_version")
     classified = rows.withColumn("prev", F.lag("row").over(w)).withColumn(
         "kind", F.when(F.col("prev").isNull(), "new")

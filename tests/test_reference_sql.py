@@ -7,18 +7,16 @@ import pytest
 
 from tests.compare import assert_same_rows, norm, rows_of_spark
 from tests.conftest import data_dir
-from vitrine.plans import access, operational, quality, reports, warehouse
+from vitrine.plans import access, operational, quality, reports, shops, warehouse
 from vitrine.plans.sql import oracle_queries
 from vitrine.sources.tables import SCHEMAS
 
 JOBS = {}
-for module in (warehouse, operational, access, quality, reports):
+for module in (warehouse, operational, access, quality, reports, shops):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 
 CASES = sorted(oracle_queries().items())
-# jobs whose inputs include the seed history, which the odd seed makes fail
-SEEDED = {"term_version_changes"}
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
@@ -33,16 +31,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, name, sql, scale):
-    if scale == "odd" and ("term_seed_versions" in sql or name in SEEDED):
-        pytest.skip("the odd seed repeats a term key with different rows, which fails the snapshot")
     base = data_dir(scale)
     expected = [tuple(norm(v) for v in row) for row in duck(base).execute(sql).fetchall()]
     actual = rows_of_spark(JOBS[name](spark, base))
     assert_same_rows(actual, expected, name)
 
-
-def test_snapshot_rejects_a_key_with_two_rows(spark):
-    with pytest.raises(warehouse.SeedKeyClash, match="two rows"):
-        warehouse.search_term_snapshot(spark, data_dir("odd")).collect()
-    with pytest.raises(warehouse.SeedKeyClash):
-        warehouse.profiles_with_latest_details(spark, data_dir("odd")).collect()

@@ -1,16 +1,22 @@
 """Reports on a seed with clashing rows, and permission arrays that hold a null."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir
-from vitrine.plans import access, reports
-from vitrine.plans.warehouse import SeedKeyClash
+from vitrine.plans import access, warehouse
 
 
-def test_clashing_seed_rows_fail_the_version_report(spark):
-    with pytest.raises(SeedKeyClash):
-        reports.term_version_changes(spark, data_dir("odd")).collect()
+def test_first_of_clashing_seed_rows_counts(spark):
+    # made-up seed rows
+    seeds = spark.createDataFrame(
+        [(1, "b", "t", "x", "TH", 2), (1, "a", "t", "y", "TH", 1), (1, "a", "t", "y", "TH", 1),
+         (1, None, "t", "w", "TH", 2), (1, "c", "u", "z", None, 3)],
+        "seed_version int, category string, search_term string, search_term_en string, "
+        "country string, day int").withColumn("snapshot_at", F.timestamp_seconds("day"))
+    rows = warehouse.keyed_seed_rows(seeds).collect()
+    assert sorted(r.search_term_en for r in rows) == ["y", "z"]
+    assert sorted(r.search_term_en for r in warehouse.seed_rejects(seeds).collect()) == ["w", "x"]
+    # two days are equally common: the earlier one is the snapshot's time
+    assert warehouse.seed_runs(seeds).select(F.unix_seconds("now")).first()[0] == 1
 
 
 def test_replay_keeps_a_null_permission(spark, tmp_path):

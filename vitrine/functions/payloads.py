@@ -63,6 +63,13 @@ def variant_is_string(value: Column, key: str) -> Column:
     return F.coalesce(F.schema_of_variant(variant_field(value, key)) == "STRING", F.lit(False))
 
 
+def variant_count(value: Column, key: str) -> Column:
+    """The value at ``key`` as a 32-bit integer: a plain JSON integer, or a string of an
+    optional sign and digits. Anything else, such as ``12.0``, gives NULL."""
+    kind = F.schema_of_variant(variant_field(value, key))
+    return F.when(kind.isin("BIGINT", "STRING"), strict_int(variant_text(value, key)))
+
+
 # ---------------------------------------------------------------- profile payloads
 
 # payload key -> (column name, type) of the typed scrape history, in column order
@@ -95,8 +102,17 @@ PROFILE_TEXT_SCHEMA = T.StructType(
     [T.StructField(key, T.StringType(), True) for key, _, _ in PROFILE_FIELDS])
 
 
-def parse_profile_payload(doc: str | Column) -> Column:
-    """All 22 payload keys as text in one parse; missing or null keys give NULL."""
+# field that holds the text of a document that is not a JSON object
+MALFORMED = "_malformed"
+_CHECKED_SCHEMA = T.StructType(PROFILE_TEXT_SCHEMA.fields + [T.StructField(MALFORMED, T.StringType(), True)])
+
+
+def parse_profile_payload(doc: str | Column, check: bool = False) -> Column:
+    """All 22 payload keys as text in one parse; missing or null keys give NULL.
+
+    With ``check``, a further field holds the document if it is no JSON object."""
+    if check:
+        return F.from_json(_col(doc), _CHECKED_SCHEMA, {"columnNameOfCorruptRecord": MALFORMED})
     return F.from_json(_col(doc), PROFILE_TEXT_SCHEMA)
 
 
@@ -115,8 +131,13 @@ def typed_profile_columns(parsed: Column, int_cast=strict_int) -> list[Column]:
 
 
 def profile_cast_failures(parsed: Column, int_cast=strict_int) -> Column:
-    """Array of ``struct(json_key, value)`` for each typed key whose text fails its cast."""
-    checks = []
+    """Array of ``struct(json_key, value)`` for each typed key whose text fails its cast.
+
+    ``parsed`` is a checked parse. A document that is no JSON object gives one
+    element with a NULL key and the whole document as its value."""
+    malformed = parsed.getField(MALFORMED)
+    checks = [F.when(malformed.isNotNull(), F.struct(F.lit(None).cast("string").alias("json_key"),
+                                                     malformed.alias("value")))]
     for key, _, kind in PROFILE_FIELDS:
         if kind == "string":
             continue

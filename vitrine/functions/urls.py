@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 # first path segments that name a site section rather than a profile
 RESERVED_SEGMENTS = ["p", "reel", "tv", "explore", "stories", "directory"]
 
-# URL pieces: an optional scheme of letters, an optional //host, then the path
-_PATH_PATTERN = r"^(?:[A-Za-z]+:)?(?://[^/#]*)?([^#]*)"
+# URL pieces: an optional scheme, an optional //host, then the path
+_PATH_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/#]*)?([^#]*)"
 _HOST_PATTERN = r"://([^/?#:]*)"
 _FIRST_SEGMENT_PATTERN = r"^(?:[A-Za-z]+:)?(?://[^/?#]*)?/?([^/?#]*)"
 

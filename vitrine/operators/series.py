@@ -2,26 +2,35 @@
 
 A plain ``lag`` over ``partitionBy(key)`` sorts every row of a key in a
 single task, so a key holding a large share of the rows becomes the whole
-job's critical path. Here each key's series is cut into chunks (for example
-by month): rows are lagged within their chunk in parallel, each chunk's last
-row is found by a partially aggregated maximum, and the first row of a chunk
-takes the last row of the key's previous non-empty chunk. The chunk-level
-window holds one row per (key, chunk), so it stays small. The result equals a
-plain lag over the whole key.
+job's critical path. Here the rows are range-partitioned by key and order, and
+each range is a chunk, so chunks are of similar size however the rows are
+spread over keys: rows are lagged within their chunk in parallel, each chunk's
+last row is found by a partially aggregated maximum, and the first row of a
+chunk takes the last row of the key's previous chunk. The chunk-level window
+holds one row per (key, chunk), so it stays small. The result equals a plain
+lag over the whole key.
+
+The chunked rows are checkpointed, since recomputing a range partitioning may
+draw other boundaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import work_dir
+
 
 def previous_values(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-                    chunk: Column) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """Add ``prev_<v>`` for each of ``values``: the value on the previous row
-    of the same key under ``order`` (ascending, a total order within a key).
-    ``chunk`` must not decrease along that order within a key."""
-    d = df.withColumn("_chunk", chunk)
+    of the same key under ``order`` (ascending, a total order within a key)."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work_dir(spark)
+    d = (df.repartitionByRange(n, *keys, *order).withColumn("_chunk", F.spark_partition_id())
+         .checkpoint(eager=True))
     within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     d = d.withColumn("_first", F.row_number().over(within) == 1)
     for v in values:

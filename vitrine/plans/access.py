@@ -84,11 +84,10 @@ def replay_permission_changes(users: DataFrame, changes: DataFrame) -> DataFrame
     perms0 = permissions_of(F.col("raw_app_meta_data"))
     base = users.select(F.col("id").alias("user_id"), perms0.alias("perms0"))
     order = F.struct("changed_at", "change_id")
-    # the previous action of the same (user, role), computed month by month so
+    # the previous action of the same (user, role), computed chunk by chunk so
     # a (user, role) holding much of the log is not sorted in a single task
     steps = (previous_values(changes.join(base, "user_id"), ["user_id", "role"],
-                             ["changed_at", "change_id"], ["action"],
-                             F.date_trunc("month", "changed_at"))
+                             ["changed_at", "change_id"], ["action"])
              .withColumnRenamed("prev_action", "prev")
              .withColumn("present_before",
                          F.when(F.col("prev").isNull(),

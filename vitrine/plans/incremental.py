@@ -8,7 +8,8 @@ the stored marts and only appends:
 - the details history adds typed rows strictly newer than the greatest stored
   ``created_at`` (a global high-water mark). Late rows and rows without a time
   arriving after the first run are therefore skipped; a full refresh recovers
-  them. An existing but empty table counts as a first run.
+  them. An existing but empty table counts as a first run;
+- payloads among those rows that fail a cast are added to the quarantine.
 
 Discoveries are small and rebuilt on every run. Staging steps stay lazy views.
 """
@@ -24,6 +25,7 @@ from vitrine.plans import quality as Q
 from vitrine.plans import warehouse as W
 from vitrine.session import run_folder
 from vitrine.sources.tables import read_table
+from vitrine.sources.versions import exists as _exists
 from vitrine.streaming.store import _is_dir
 
 MARTS = ["search_term_snapshot", "discovered_profiles", "profile_catalogue",
@@ -40,13 +42,18 @@ def high_water_mark(target: DataFrame) -> Column:
     return target.select(F.max("created_at")).scalar()
 
 
-def newer_than_mark(target: DataFrame | None, typed: DataFrame) -> DataFrame:
-    """Typed rows strictly newer than the stored mark; all rows on a first run."""
+def newer_than_mark(target: DataFrame | None, raw: DataFrame) -> DataFrame:
+    """Raw rows landed strictly after the stored mark; all rows on a first run.
+
+    The mark is read first and compared as a literal, so the filter reaches the
+    scan and older documents are never read."""
     if target is None:
-        return typed
-    empty = target.select(F.count(F.lit(1)) == 0).scalar()
-    return typed.where(empty | F.coalesce(F.col("created_at") > high_water_mark(target),
-                                          F.lit(False)))
+        return raw
+    stored_rows = target.agg(F.count(F.lit(1)).alias("rows"),
+                             F.unix_micros(F.max("created_at")).alias("mark")).first()
+    if stored_rows["rows"] == 0:
+        return raw
+    return raw.where(F.col("loaded_at") > F.timestamp_micros(F.lit(stored_rows["mark"]).cast("long")))
 
 
 def incremental_run(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame,
@@ -56,9 +63,12 @@ def incremental_run(spark: SparkSession, search_raw: DataFrame, profile_raw: Dat
 
     With ``term_history``, the served table is then rebuilt from the stored
     marts, as it is after every run."""
-    discoveries = W.discover_profiles(W.flatten_organic_results(search_raw))
+    discoveries = W.discover_profiles(W.flatten_organic_results(search_raw, dedupe=False))
     discoveries.write.mode("overwrite").parquet(f"{out}/discovered_profiles")
     discoveries = spark.read.parquet(f"{out}/discovered_profiles")
+    landed = newer_than_mark(stored(spark, out, "profile_details_history"), profile_raw)
+    new_keys_only(stored(spark, out, "profile_payload_rejects"), W.payload_rejects(landed),
+                  ["raw_profile_id"]).write.mode("append").parquet(f"{out}/profile_payload_rejects")
     added = {}
     for name, rows, key in [
         ("profile_catalogue", W.build_catalogue(discoveries), ["username"]),
@@ -68,7 +78,7 @@ def incremental_run(spark: SparkSession, search_raw: DataFrame, profile_raw: Dat
     ]:
         target = stored(spark, out, name)
         if name == "profile_details_history":
-            new = newer_than_mark(target, W.build_details_history(profile_raw))
+            new = W.build_details_history(landed)
         else:
             new = new_keys_only(target, rows, key)
         before = target.count() if target is not None else 0
@@ -88,20 +98,23 @@ def snapshot_seed_versions(spark: SparkSession, seed_versions: DataFrame, out: s
     the history after each version to ``out/search_term_snapshot/v=<n>``.
 
     Each version reads the history the previous one stored, so the plan never
-    grows with the number of versions, and a version already applied changes
-    nothing when applied again. The version list is one row per snapshot run.
+    grows with the number of versions. A version already stored is kept as it
+    is. The version list is one row per snapshot run. Rows left out for sharing
+    a key go to ``out/search_term_rejects``.
     """
-    runs = (seed_versions.groupBy("seed_version").agg(F.min("snapshot_at").alias("now"))
+    runs = (W.seed_runs(seed_versions).select("seed_version", F.unix_micros("now").alias("now"))
             .orderBy("seed_version").collect())
     folder = f"{out}/search_term_snapshot"
     history = None
     for run in runs:
-        snap = W.seed_snapshot(seed_versions, run["seed_version"])
-        nxt = apply_snapshot(history, snap, "search_term_id", W.SEED_COLUMNS,
-                             F.lit(run["now"]).cast("timestamp"))
         path = f"{folder}/v={run['seed_version']}"
-        nxt.write.mode("overwrite").parquet(path)
+        if not _exists(spark, f"{path}/_SUCCESS"):
+            snap = W.seed_snapshot(seed_versions, run["seed_version"])
+            nxt = apply_snapshot(history, snap, "search_term_id", W.SEED_COLUMNS,
+                                 F.timestamp_micros(F.lit(run["now"]).cast("long")))
+            nxt.write.mode("overwrite").parquet(path)
         history = spark.read.parquet(path)
+    W.seed_rejects(seed_versions).write.mode("overwrite").parquet(f"{out}/search_term_rejects")
     return history
 
 
@@ -120,7 +133,8 @@ def full_build(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFram
     """Rebuild every mart under ``out`` from all raw rows, then the served
     table from the stored marts, then store the declared test report.
 
-    Returns the row count of each built relation (the staging view included).
+    The stored search-term history is kept and only gains versions not applied
+    yet. Returns the row count of each built relation (the staging view included).
     """
     history_terms = snapshot_seed_versions(spark, seed_versions, out)
     organic = W.flatten_organic_results(search_raw)
@@ -143,21 +157,41 @@ def full_build(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFram
                f"{out}/profiles_with_latest_details", "username")
     marts["profiles_with_latest_details"] = spark.read.parquet(
         f"{out}/profiles_with_latest_details")
-    relations = {
+    check_warehouse(search_raw, profile_raw, out, fail_on_test_failures)
+    counts = {"organic_results": organic.count()}
+    counts.update({name: df.count() for name, df in marts.items()})
+    return counts
+
+
+def check_warehouse(search_raw: DataFrame, profile_raw: DataFrame, out: str,
+                   fail_on_test_failures: bool = False) -> DataFrame:
+    """Run the declared tests over the raw rows and the marts stored under
+    ``out``, store their report there and return it."""
+    spark = search_raw.sparkSession
+    marts = {name: spark.read.parquet(f"{out}/{name}") for name in MARTS[1:]}
+    Q.declared_tests({
         "search_raw": search_raw, "profile_raw": profile_raw,
         "staged_search": search_raw, "staged_profiles": profile_raw,
-        "organic_results": organic, **marts,
-    }
-    Q.declared_tests(relations).write.mode("overwrite").parquet(f"{out}/data_quality_tests")
+        "organic_results": W.flatten_organic_results(search_raw), **marts,
+    }).write.mode("overwrite").parquet(f"{out}/data_quality_tests")
     report = spark.read.parquet(f"{out}/data_quality_tests")
     if fail_on_test_failures:
         failed = report.where(F.col("failures") > 0).collect()
         if failed:
             raise RuntimeError("declared tests failed: " + ", ".join(
                 f"{r.relation}.{r.test}({r.columns})={r.failures}" for r in failed))
-    counts = {"organic_results": organic.count()}
-    counts.update({name: df.count() for name, df in marts.items()})
-    return counts
+    return report
+
+
+def update_warehouse(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame,
+                     seed_versions: DataFrame, out: str) -> dict[str, int]:
+    """One incremental run over a stored warehouse: apply new seed versions,
+    add what landed, rebuild the served table and store the test report.
+    Returns the rows added per mart."""
+    terms = snapshot_seed_versions(spark, seed_versions, out)
+    added = incremental_run(spark, search_raw, profile_raw, out, term_history=terms)
+    check_warehouse(search_raw, profile_raw, out)
+    return added
 
 
 def warehouse_build(spark: SparkSession, base: str) -> DataFrame:

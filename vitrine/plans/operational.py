@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import payloads as P
-from vitrine.functions.casts import strict_int
 from vitrine.functions.text import decode_uri_component
 from vitrine.functions.times import utc_literal
 from vitrine.operators.changes import delete_cascade, delete_restrict, insert_ignore_conflicts
@@ -105,12 +104,14 @@ def build_detail_requests(profiles: DataFrame, prefix: str = S.PROFILE_URL_PREFI
 # ------------------------------------------------------------------ discovery
 
 
-def pair_by_position(landed: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Each landed search response with the keyword at its stored position."""
+def pair_by_position(landed: DataFrame, keywords: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Each landed search response with the keyword at its stored position. Without
+    ``dedupe``, repeated deliveries stay, for callers that drop repeats later."""
+    searches = landed_of_kind(landed, "search") if dedupe else landed.where(F.col("kind") == "search")
     kw = keyword_positions(keywords).select(
         "ordinal", F.col("id").alias("keyword_id"), "search_term", "country", "category",
         "keyword_en")
-    return (landed_of_kind(landed, "search").join(kw, "ordinal")
+    return (searches.join(kw, "ordinal")
             .select("run_id", "ordinal", "keyword_id", "search_term", "country", "category",
                     "keyword_en", "body", "loaded_at"))
 
@@ -135,15 +136,10 @@ def extract_usernames(pairs: DataFrame, needle: str = S.PROFILE_HOST_NEEDLE,
             .distinct())
 
 
-def _run_order(prefix: str) -> Column:
-    return F.struct(F.col(f"{prefix}run_time").alias("run_time"),
-                    F.col(f"{prefix}run_id").alias("run_id"))
-
-
 def found_usernames(landed: DataFrame, keywords: DataFrame, **flags) -> DataFrame:
     """(run_id, run_time, keyword_id, username) for every run's extracted pairs."""
-    searches = landed_of_kind(landed, "search")
-    pairs = extract_usernames(pair_by_position(searches, keywords), **flags)
+    searches = landed.where(F.col("kind") == "search")
+    pairs = extract_usernames(pair_by_position(searches, keywords, dedupe=False), **flags)
     return pairs.join(run_times(searches), "run_id")
 
 
@@ -190,29 +186,47 @@ def apply_discovery_links(links: DataFrame, profiles: DataFrame, found: DataFram
 # ------------------------------------------------------------------ details
 
 
+# payload key of each count and its column
+DETAIL_COUNTS = {"followersCount": "followers_count", "followsCount": "following_count",
+                 "postsCount": "posts_count"}
+
+
 def detail_payload_rows(landed: DataFrame) -> DataFrame:
-    """One row per payload of each landed details response."""
+    """One row per payload of each landed details response, with its place in the body and
+    ``failures``, the counts that fail their cast."""
     payloads = P.variant_array(P.parse_document("body"))
     p = F.col("payload")
+    failures = F.array(*[
+        F.when(P.variant_text(p, key).isNotNull() & P.variant_count(p, key).isNull(),
+               F.struct(F.lit(key).alias("json_key"), P.variant_text(p, key).alias("value")))
+        for key in DETAIL_COUNTS])
     return (landed_of_kind(landed, "details")
-            .select("run_id", "ordinal", "loaded_at", F.explode(payloads).alias("payload"))
             .select("run_id", "ordinal", "loaded_at",
+                    F.posexplode(payloads).alias("item_index", "payload"))
+            .select("run_id", "ordinal", "loaded_at", "item_index",
                     P.variant_text(p, "username").alias("username"),
                     P.variant_text(p, "fullName").alias("full_name"),
                     P.variant_text(p, "biography").alias("biography"),
                     P.variant_text(p, "externalUrl").alias("external_url"),
-                    strict_int(P.variant_text(p, "followersCount")).alias("followers_count"),
-                    strict_int(P.variant_text(p, "followsCount")).alias("following_count"),
-                    strict_int(P.variant_text(p, "postsCount")).alias("posts_count")))
+                    *[P.variant_count(p, key).alias(name) for key, name in DETAIL_COUNTS.items()],
+                    F.filter(failures, lambda f: f.isNotNull()).alias("failures")))
+
+
+def detail_count_rejects(landed: DataFrame) -> DataFrame:
+    """Counts of landed details payloads that fail their cast; such payloads append no detail."""
+    return (detail_payload_rows(landed)
+            .select("run_id", "ordinal", "item_index", "username", F.explode("failures").alias("f"))
+            .select("run_id", "ordinal", "item_index", "username", "f.json_key", "f.value"))
 
 
 def apply_details_runs(landed: DataFrame, profiles: DataFrame, details: DataFrame) -> DataFrame:
     """New detail rows: one per landed payload whose username is an active
     profile's username. Nothing is deduplicated against stored details."""
     active = active_profiles(profiles).select(F.col("id").alias("profile_id"), "username")
-    rows = detail_payload_rows(landed).join(active, "username")
+    rows = detail_payload_rows(landed).where(F.size("failures") == 0).join(active, "username")
     with_ids = assign_ids(rows, "id", [F.col("loaded_at"), F.col("run_id"), F.col("ordinal"),
-                                       F.col("profile_id")], stored_max(details))
+                                       F.col("item_index"), F.col("profile_id")],
+                          stored_max(details))
     return with_ids.select(*[F.col(c) if c != "created_at" else F.col("loaded_at").alias(c)
                              for c in DETAIL_COLUMNS])
 
@@ -272,7 +286,8 @@ def pair_responses_by_position(spark: SparkSession, base: str) -> DataFrame:
 def extract_keyword_usernames(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (run, keyword, username) extracted by the path-parsing URL rule from paired
     search responses."""
-    return extract_usernames(pair_responses_by_position(spark, base))
+    landed, keywords = _tables(spark, base, "landed_responses", "keyword_table")
+    return extract_usernames(pair_by_position(landed, keywords, dedupe=False))
 
 
 def discovery_workflow(spark: SparkSession, base: str) -> DataFrame:

@@ -161,7 +161,7 @@ def term_version_changes(spark: SparkSession, base: str) -> DataFrame:
     latest earlier row (which is its open version); a key seen before but not
     present stays open and counts as absent."""
     seeds = read_table(spark, base, "term_seed_versions")
-    runs = seeds.groupBy("seed_version").agg(F.min("snapshot_at").alias("snapshot_at"))
+    runs = W.seed_runs(seeds).withColumnRenamed("now", "snapshot_at")
     rows = W.keyed_seed_rows(seeds).withColumn("row", F.struct(*W.SEED_COLUMNS))
     w = Window.partitionBy("search_term_id").orderBy("seed_version")
     classified = rows.withColumn("prev", F.lag("row").over(w)).withColumn(
@@ -257,12 +257,11 @@ def renamed_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 def follower_change_series(spark: SparkSession, base: str) -> DataFrame:
     """Changes between consecutive scrapes of each profile. The series is
-    lagged month by month (see :mod:`vitrine.operators.series`), so a heavily
-    scraped profile is spread over many tasks."""
+    lagged in chunks of similar size (see :mod:`vitrine.operators.series`), so a
+    heavily scraped profile is spread over many tasks."""
     details = read_table(spark, base, "op_profile_details")
     lagged = previous_values(details, ["profile_id"], ["created_at", "id"],
-                             ["followers_count", "posts_count", "created_at"],
-                             F.date_trunc("month", "created_at"))
+                             ["followers_count", "posts_count", "created_at"])
     return lagged.select(
         F.col("id").alias("detail_id"), "profile_id", "created_at", "followers_count",
         F.col("prev_followers_count").alias("prev_followers"),

@@ -61,11 +61,14 @@ history AS (
           OR (i_followers IS NOT NULL AND followers_count IS NULL) OR (i_igtv IS NOT NULL AND igtv_video_count IS NULL)
           OR (i_reels IS NOT NULL AND highlight_reel_count IS NULL))
 ), seed AS (
-  SELECT DISTINCT seed_version, category, search_term, search_term_en, country,
+  SELECT seed_version, category, search_term, search_term_en, country,
          md5(coalesce(search_term, '_dbt_utils_surrogate_key_null_') || '-'
              || coalesce(country, '_dbt_utils_surrogate_key_null_')) AS search_term_id
-  FROM term_seed_versions),
-runs AS (SELECT seed_version, min(snapshot_at) AS now FROM term_seed_versions GROUP BY 1),
+  FROM term_seed_versions
+  QUALIFY row_number() OVER (PARTITION BY seed_version, search_term_id ORDER BY category NULLS LAST, search_term NULLS LAST,
+                             search_term_en NULLS LAST, country NULLS LAST) = 1),
+runs AS (SELECT seed_version, snapshot_at AS now FROM term_seed_versions GROUP BY seed_version, snapshot_at
+         QUALIFY row_number() OVER (PARTITION BY seed_version ORDER BY count(*) DESC, snapshot_at) = 1),
 steps AS (
   SELECT s.*, runs.now,
          lag((category, search_term, search_term_en, country))

@@ -11,7 +11,7 @@ urls AS (SELECT run_id, keyword_id, json_extract_string(e, '$.url') AS url FROM
          WHERE json_type(e) = 'OBJECT' AND json_type(json_extract(e, '$.url')) = 'VARCHAR'
            AND contains(json_extract_string(e, '$.url'), 'picshelf.example')),
 x AS (SELECT run_id, keyword_id,
-             list_transform(list_filter(string_split(regexp_replace(regexp_extract(rtrim(split_part(url, '?', 1), '/'), '^(?:[A-Za-z]+:)?(?://[^/#]*)?([^#]*)', 1), ';[^/]*$', ''), '/'), lambda x: x <> ''), lambda x: lower(x)) AS segs
+             list_transform(list_filter(string_split(regexp_replace(regexp_extract(rtrim(split_part(url, '?', 1), '/'), '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/#]*)?([^#]*)', 1), ';[^/]*$', ''), '/'), lambda x: x <> ''), lambda x: lower(x)) AS segs
       FROM urls)
 SELECT DISTINCT run_id, keyword_id,
        CASE WHEN len(segs) = 1 THEN segs[1] ELSE segs[1] END AS username

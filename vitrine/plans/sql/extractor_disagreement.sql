@@ -5,7 +5,7 @@ el AS (SELECT unnest(from_json(r, '["json"]')) AS e FROM arr WHERE json_type(r)
 urls AS (SELECT DISTINCT json_extract_string(e, '$.url') AS url FROM el
          WHERE json_type(e) = 'OBJECT' AND contains(json_extract_string(e, '$.url'), 'picshelf.example')),
 x AS (SELECT url, string_split(rtrim(split_part(url, '?', 1), '/'), '/') AS parts,
-             list_transform(list_filter(string_split(regexp_replace(regexp_extract(rtrim(split_part(url, '?', 1), '/'), '^(?:[A-Za-z]+:)?(?://[^/#]*)?([^#]*)', 1), ';[^/]*$', ''), '/'), lambda x: x <> ''), lambda x: lower(x)) AS segs
+             list_transform(list_filter(string_split(regexp_replace(regexp_extract(rtrim(split_part(url, '?', 1), '/'), '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/#]*)?([^#]*)', 1), ';[^/]*$', ''), '/'), lambda x: x <> ''), lambda x: lower(x)) AS segs
       FROM urls),
 y AS (SELECT url,
         CASE WHEN len(parts) >= 4 AND parts[4] NOT IN ('p', 'reel', 'tv', 'explore', 'stories', 'directory')

@@ -1,10 +1,13 @@
 -- what each seed snapshot run did to the term history
 WITH seed AS (
-  SELECT DISTINCT seed_version, category, search_term, search_term_en, country,
+  SELECT seed_version, category, search_term, search_term_en, country,
          md5(coalesce(search_term, '_dbt_utils_surrogate_key_null_') || '-'
              || coalesce(country, '_dbt_utils_surrogate_key_null_')) AS k
-  FROM term_seed_versions),
-runs AS (SELECT seed_version, min(snapshot_at) AS snapshot_at FROM term_seed_versions GROUP BY 1),
+  FROM term_seed_versions
+  QUALIFY row_number() OVER (PARTITION BY seed_version, k ORDER BY category NULLS LAST, search_term NULLS LAST,
+                             search_term_en NULLS LAST, country NULLS LAST) = 1),
+runs AS (SELECT seed_version, snapshot_at AS snapshot_at FROM term_seed_versions GROUP BY seed_version, snapshot_at
+         QUALIFY row_number() OVER (PARTITION BY seed_version ORDER BY count(*) DESC, snapshot_at) = 1),
 c AS (
   SELECT seed_version, k,
          lag((category, search_term, search_term_en, country)) OVER (PARTITION BY k ORDER BY seed_version) AS prev,

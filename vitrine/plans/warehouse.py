@@ -12,7 +12,7 @@ in :mod:`vitrine.plans.incremental`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import payloads as P
@@ -127,19 +127,24 @@ def type_profile_payloads(raw: DataFrame, dedupe: bool = True, int_cast=None) ->
     rows = ((dedupe_deliveries(raw, "id") if dedupe else raw)
             .select(F.col("id").alias("raw_profile_id"), "profile_id",
                     F.col("loaded_at").alias("created_at"), "data"))
-    return (P.with_parsed(rows, P.parse_profile_payload("data"), "_p")
+    return (P.with_parsed(rows, P.parse_profile_payload("data", check=True), "_p")
             .select(surrogate_key("profile_id", timestamp_text("created_at")).alias("id"),
                     "profile_id", "raw_profile_id", *P.typed_profile_columns(F.col("_p"), int_cast),
-                    "created_at", P.profile_cast_failures(F.col("_p"), int_cast).alias("_failures")))
+                    "created_at",
+                    F.when(F.col("_p").isNull() & F.col("data").isNotNull(),
+                           F.array(F.struct(F.lit(None).cast("string").alias("json_key"),
+                                            F.col("data").alias("value"))))
+                    .otherwise(P.profile_cast_failures(F.col("_p"), int_cast)).alias("_failures")))
 
 
-def build_details_history(raw: DataFrame) -> DataFrame:
-    """Scrape history: rows whose payload casts all succeed."""
-    return type_profile_payloads(raw).where(F.size("_failures") == 0).select(*HISTORY_COLUMNS)
+def build_details_history(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Scrape history: rows whose payload is a JSON object and whose casts all succeed."""
+    return type_profile_payloads(raw, dedupe).where(F.size("_failures") == 0).select(*HISTORY_COLUMNS)
 
 
 def payload_rejects(raw: DataFrame) -> DataFrame:
-    """Quarantine: one row per (raw row, payload key) whose value fails its cast.
+    """Quarantine: one row per (raw row, payload key) whose value fails its cast, and one
+    with a NULL key and the whole document for each payload that is no JSON object.
 
     Copies of a raw id are identical, so they are dropped after each row has
     been reduced to its failures: the shuffle carries ids and a (mostly empty)
@@ -155,24 +160,34 @@ def payload_rejects(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ search-term history
 
 
-class SeedKeyClash(ValueError):
-    """A seed version holds two different rows with the same term key."""
+def seed_runs(seed_versions: DataFrame) -> DataFrame:
+    """Each seed version with ``now``, the snapshot time most of its rows carry (ties: the
+    earliest)."""
+    times = seed_versions.groupBy("seed_version", "snapshot_at").agg(F.count(F.lit(1)).alias("n"))
+    return times.groupBy("seed_version").agg(
+        F.min(F.struct(-F.col("n"), "snapshot_at"))["snapshot_at"].alias("now"))
+
+
+def _seed_row_order() -> Column:
+    """Order of the rows that share a key: by their columns, NULL last."""
+    return F.struct(*[part for c in SEED_COLUMNS
+                      for part in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))])
 
 
 def keyed_seed_rows(seed_versions: DataFrame) -> DataFrame:
-    """Distinct seed rows per version with their term key.
+    """One row per seed version and term key. Of different rows with one key the first
+    counts, by category, term, English term and country; :func:`seed_rejects` lists the rest."""
+    return (seed_versions
+            .groupBy("seed_version", surrogate_key("search_term", "country").alias("search_term_id"))
+            .agg(F.min(_seed_row_order()).alias("row"))
+            .select("seed_version", *[F.col(f"row.{c}") for c in SEED_COLUMNS], "search_term_id"))
 
-    Raises :class:`SeedKeyClash` when a version has two different rows for one
-    key; the check fetches at most one offending key, whatever the seed size.
-    """
-    rows = (seed_versions.select("seed_version", "snapshot_at", *SEED_COLUMNS).distinct()
+
+def seed_rejects(seed_versions: DataFrame) -> DataFrame:
+    """Seed rows left out because another row of their version has the same key and comes first."""
+    rows = (seed_versions.select("seed_version", *SEED_COLUMNS).distinct()
             .withColumn("search_term_id", surrogate_key("search_term", "country")))
-    clash = (rows.groupBy("seed_version", "search_term_id").count()
-             .where(F.col("count") > 1).limit(1).collect())
-    if clash:
-        raise SeedKeyClash(f"seed version {clash[0]['seed_version']} has two rows for term key "
-                           f"{clash[0]['search_term_id']}")
-    return rows
+    return rows.exceptAll(keyed_seed_rows(seed_versions))
 
 
 def seed_snapshot(seed_versions: DataFrame, version: int) -> DataFrame:
@@ -191,8 +206,7 @@ def replay_seed_versions(seed_versions: DataFrame) -> DataFrame:
     when the next one opens. So the whole replay is a window over each key's
     appearances ordered by version: no driver loop and no join per version.
     """
-    runs = seed_versions.groupBy("seed_version").agg(F.min("snapshot_at").alias("now"))
-    rows = keyed_seed_rows(seed_versions).drop("snapshot_at").join(runs, "seed_version")
+    rows = keyed_seed_rows(seed_versions).join(seed_runs(seed_versions), "seed_version")
     by_key = Window.partitionBy("search_term_id").orderBy("seed_version")
     row = F.struct(*SEED_COLUMNS)
     opened = (rows.withColumn("_prev", F.lag(row).over(by_key))
@@ -301,7 +315,9 @@ def search_payload_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def discovered_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (username, search term, country) discoveries by the positional URL rule."""
-    return discover_profiles(organic_results(spark, base))
+    # the distinct drops what repeated deliveries add, so the documents needn't be shuffled
+    return discover_profiles(flatten_organic_results(read_table(spark, base, "search_raw"),
+                                                     dedupe=False))
 
 
 def profile_catalogue(spark: SparkSession, base: str) -> DataFrame:
@@ -331,7 +347,8 @@ def search_term_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_details_by_username(spark: SparkSession, base: str) -> DataFrame:
     """The newest typed scrape per payload username, NULL times counting as newest."""
-    return latest_details_per_username(profile_details_history(spark, base)).select(
+    history = build_details_history(read_table(spark, base, "profile_raw"), dedupe=False)
+    return latest_details_per_username(history).select(
         "username", "raw_profile_id", "profile_id", "created_at", "full_name", "biography",
         "followers_count", "posts_count", "is_private", "is_verified", "external_url")
 
@@ -357,7 +374,8 @@ def search_terms_per_profile(spark: SparkSession, base: str) -> DataFrame:
 def profiles_with_latest_details(spark: SparkSession, base: str) -> DataFrame:
     """The served table: latest scrape, current search terms and a country per catalogued profile."""
     return serve_from_discoveries(discovered_profiles(spark, base),
-                                  profile_details_history(spark, base),
+                                  build_details_history(read_table(spark, base, "profile_raw"),
+                                                        dedupe=False),
                                   search_term_snapshot(spark, base))
 
 

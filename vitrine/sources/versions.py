@@ -27,6 +27,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers under ``root``, oldest first."""
     hroot, fs = _fs(spark, root)

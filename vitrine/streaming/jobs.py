@@ -41,13 +41,14 @@ def start_profile_details(raw: DataFrame, out: str, **kw) -> StreamingQuery:
     """Type each landed scrape exactly once: repeated ids are dropped by stream
     state, rows failing casts go to ``out/quarantine``, the rest to ``out/history``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = W.type_profile_payloads(batch, dedupe=False)
+        typed = W.type_profile_payloads(batch, dedupe=False).persist()
         write_batch(typed.where(F.size("_failures") == 0).select(*W.HISTORY_COLUMNS),
                     f"{out}/history", batch_id)
         write_batch(typed.where(F.size("_failures") > 0)
                     .select("raw_profile_id", "profile_id", F.explode("_failures").alias("f"))
                     .select("raw_profile_id", "profile_id", "f.json_key", "f.value"),
                     f"{out}/quarantine", batch_id)
+        typed.unpersist()
     return _start(raw.dropDuplicates(["id"]), out, handle, **kw)
 
 
@@ -131,22 +132,29 @@ def start_landed_details(landed: DataFrame, profiles: DataFrame, details: DataFr
                          out: str, **kw) -> StreamingQuery:
     """Append detail rows per landed details response, once per (run_id,
     ordinal): re-landed responses are dropped by stream state. Ids continue
-    above the stored details and every earlier batch."""
+    above the stored details and every earlier batch, whose greatest id is kept
+    in ``out/last_id``. Counts that fail their cast go to ``out/quarantine``."""
     spark = landed.sparkSession
     responses = landed.where(F.col("kind") == "details").dropDuplicates(["run_id", "ordinal"])
     schema = _schema_of(O.apply_details_runs(spark.createDataFrame([], landed.schema),
                                              profiles, details))
+    id_schema = T.StructType([T.StructField("id", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, f"{out}/details", schema).where(F.col("batch_id") < batch_id)
-        base = F.greatest(stored_max(details), stored_max(earlier))
+        last = read_batches(spark, f"{out}/last_id", id_schema).where(F.col("batch_id") == batch_id - 1)
+        base = F.greatest(stored_max(details), stored_max(last))
         active = O.active_profiles(profiles).select(F.col("id").alias("profile_id"), "username")
-        rows = O.detail_payload_rows(batch).join(active, "username")
+        rows = (O.detail_payload_rows(batch).where(F.size("failures") == 0)
+                .join(active, "username"))
         with_ids = assign_ids(rows, "id", [F.col("loaded_at"), F.col("run_id"), F.col("ordinal"),
-                                           F.col("profile_id")], base)
+                                           F.col("item_index"), F.col("profile_id")], base)
         write_batch(with_ids.select(*[F.col(c) if c != "created_at" else
                                       F.col("loaded_at").alias(c) for c in O.DETAIL_COLUMNS]),
                     f"{out}/details", batch_id)
+        write_batch(O.detail_count_rejects(batch), f"{out}/quarantine", batch_id)
+        written = read_batches(spark, f"{out}/details", schema).where(F.col("batch_id") == batch_id)
+        write_batch(written.select(F.greatest(F.coalesce(F.max("id"), F.lit(0)), base).alias("id")),
+                    f"{out}/last_id", batch_id)
     return _start(responses, out, handle, **kw)
 
 

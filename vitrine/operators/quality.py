@@ -75,15 +75,6 @@ def test_not_null(df: DataFrame, relation: str, column: str) -> DataFrame:
         F.lit(column).alias("columns"), F.col("failures").cast("long"))
 
 
-def test_not_nulls(df: DataFrame, relation: str, columns: list[str]) -> DataFrame:
-    """``not_null`` tests of several columns of one relation from a single scan."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(columns)])
-    pairs = ", ".join(f"'{c}', `_{i}`" for i, c in enumerate(columns))
-    return agg.selectExpr(f"stack({len(columns)}, {pairs}) as (columns, failures)").select(
-        F.lit(relation).alias("relation"), F.lit("not_null").alias("test"), "columns",
-        F.col("failures").cast("long"))
-
-
 def test_unique(df: DataFrame, relation: str, column: str) -> DataFrame:
     dup = key_duplicates(df, [column])
     return dup.agg(F.count(F.lit(1)).alias("failures")).select(

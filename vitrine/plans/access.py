@@ -123,10 +123,6 @@ def replay_permission_changes(users: DataFrame, changes: DataFrame) -> DataFrame
 # ------------------------------------------------------------------ policies
 
 
-def request_roles(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("roles", claim_permissions(F.col("claims")))
-
-
 def body_keys() -> Column:
     return F.json_object_keys(F.col("body"))
 

@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from vitrine.plans import access, warehouse
+from vitrine.sources.tables import read_table
+from vitrine.sources.versions import read_committed
 
 
 def test_first_of_clashing_seed_rows_counts(spark):
@@ -27,3 +30,22 @@ def test_replay_keeps_a_null_permission(spark, tmp_path):
         "changed_at", F.lit("2025-01-01").cast("timestamp")).write.parquet(f"{tmp_path}/permission_changes.parquet")
     row = access.apply_permission_changes(spark, str(tmp_path)).first()
     assert row.permissions == [None, "b"]
+
+
+def test_a_patch_must_name_columns_in_an_object(spark):
+    # made-up requests
+    rows = [(1, '["username"]'), (2, '{"status": "active"}'), (3, None), (4, "oops"), (5, '{"username": "x"}')]
+    requests = (spark.createDataFrame(rows, "request_id long, body string")
+                .withColumns({"claims": F.lit('{"app_metadata": {"permissions": ["admin"]}}'),
+                              "method": F.lit("PATCH"), "target_table": F.lit("profiles")}))
+    allowed = {r.request_id for r in access.check_write_policy(requests).collect() if r.allowed}
+    assert allowed == {2, 3}
+
+
+def test_a_grant_writes_the_next_users_table(spark, tmp_path):
+    base = data_dir("sf0.001")
+    granted = access.add_permission(spark, base)
+    access.commit_role_change(spark, base, granted, str(tmp_path))
+    users = read_committed(spark, str(tmp_path), "app_users")
+    assert users.count() == granted.count()
+    assert users.exceptAll(read_table(spark, base, "app_users")).count() == granted.where("changed").count() > 0

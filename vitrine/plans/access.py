@@ -129,9 +129,11 @@ def body_keys() -> Column:
 
 def write_policy_reason() -> Column:
     """First reason that applies to a write request: ``no_role``, ``delete``,
-    ``table``, ``columns``, else ``allowed``."""
-    extra_keys = F.size(F.array_except(F.coalesce(body_keys(), F.array().cast("array<string>")),
-                                       F.array(*[F.lit(c) for c in EDITABLE_COLUMNS]))) > 0
+    ``table``, ``columns``, else ``allowed``. A body that is no JSON object names no
+    column it may change, so it counts as ``columns``."""
+    no_object = F.col("body").isNotNull() & body_keys().isNull()
+    extra_keys = no_object | (F.size(F.array_except(F.coalesce(body_keys(), F.array().cast("array<string>")),
+                                       F.array(*[F.lit(c) for c in EDITABLE_COLUMNS]))) > 0)
     reviewer = has_any_role(claim_permissions(F.col("claims")))
     return (F.when(~reviewer, "no_role")
             .when(F.col("method") == "DELETE", "delete")
@@ -313,3 +315,11 @@ def commit_permission_changes(spark: SparkSession, base: str, root: str) -> int:
     replayed = apply_permission_changes(spark, base).select("id", "raw_app_meta_data")
     nxt = users.drop("raw_app_meta_data").join(replayed, "id").select(*users.columns)
     return commit_tables(spark, root, {"app_users": nxt})
+
+
+def commit_role_change(spark: SparkSession, base: str, changed: DataFrame, root: str) -> int:
+    """Commit the next users table under ``root`` after a grant or removal; ``changed`` is what
+    :func:`add_permission` or :func:`remove_permission` returns."""
+    users = read_table(spark, base, "app_users")
+    nxt = users.drop("raw_app_meta_data").join(changed.select("id", "raw_app_meta_data"), "id")
+    return commit_tables(spark, root, {"app_users": nxt.select(*users.columns)})

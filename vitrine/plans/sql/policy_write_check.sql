@@ -6,7 +6,8 @@ WITH r AS (
        THEN from_json(json_extract(claims, '$.app_metadata.permissions'), '["VARCHAR"]') END, 'admin') OR list_contains(CASE WHEN json_valid(claims)
             AND json_type(json_extract(claims, '$.app_metadata.permissions')) = 'ARRAY'
        THEN from_json(json_extract(claims, '$.app_metadata.permissions'), '["VARCHAR"]') END, 'profile_cleaner'), false) AS reviewer,
-         len(list_filter(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_keys(body) ELSE [] END, lambda k: k NOT IN ('status', 'notes'))) > 0 AS extra_keys
+         CASE WHEN body IS NULL THEN false WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+              THEN len(list_filter(json_keys(body), lambda k: k NOT IN ('status', 'notes'))) > 0 ELSE true END AS extra_keys
   FROM api_requests WHERE method <> 'GET')
 SELECT request_id, reason = 'allowed' AS allowed, reason FROM (
   SELECT request_id,

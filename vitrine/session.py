@@ -45,8 +45,9 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``. Without one, it is the
     context's checkpoint folder if a caller registered one; only when neither
-    exists (a local run) is a folder under the session's warehouse directory
-    registered as the checkpoint folder.
+    exists is a folder under the session's warehouse directory registered as
+    the checkpoint folder, and only in a local run: a cluster must name a
+    folder that all its machines share.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
@@ -57,6 +58,8 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     path = warehouse.rstrip("/") + "/_vitrine_work"
     sc.setCheckpointDir(path)

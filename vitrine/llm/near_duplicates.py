@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.tables import if_small, stored
+from vitrine.llm.word_tokens import forget_kept
 from vitrine.llm.words import TextSlice, mix, text_slices, window_hashes
 from vitrine.operators.graph import connected_components
 
@@ -63,6 +64,7 @@ def sketches(documents: DataFrame, size: int) -> DataFrame:
     Texts without words have no shingles and a ``set_hash`` that no other row shares.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         draw = np.random.Generator(np.random.PCG64(7))
         factors = draw.integers(0, 2**64, 2 * TUPLES * VALUES, np.uint64) | np.uint64(1)
         offsets = draw.integers(0, 2**64, 2 * TUPLES * VALUES, np.uint64)
@@ -166,6 +168,7 @@ def verified_links(documents: DataFrame, sketched: DataFrame, candidates: DataFr
         .distinct(), "near_duplicates")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         for batch in batches:
             first = 0
             for part in text_slices(batch.column("text"), lower=True):  # a slice at a time, to bound memory

@@ -33,6 +33,11 @@ def kept_by_worker(job: str, make):
     return _kept[job]
 
 
+def forget_kept() -> None:
+    """Free what earlier jobs left in this worker, which Spark reuses for later ones."""
+    _kept.clear()
+
+
 def read_vocabulary(name: str, folder: str | None = None) -> str:
     """Text of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:

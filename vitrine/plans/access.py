@@ -150,24 +150,31 @@ def check_write_policy(requests: DataFrame) -> DataFrame:
             .select("request_id", (reason == "allowed").alias("allowed"), reason.alias("reason")))
 
 
+def is_profile_edit() -> Column:
+    """Whether a request is a PATCH of one profile."""
+    return ((F.col("method") == "PATCH") & (F.col("target_table") == "profiles")
+            & F.col("profile_id").isNotNull())
+
+
+def edit_allowed() -> Column:
+    """Whether a request edits a profile within the write policy and the allowed statuses."""
+    keys = F.coalesce(body_keys(), F.array().cast("array<string>"))
+    status_ok = ~F.array_contains(keys, "status") | F.coalesce(
+        P.variant_text(P.parse_document("body"), "status").isin(*PROFILE_STATUSES), F.lit(False))
+    return is_profile_edit() & (write_policy_reason() == "allowed") & status_ok
+
+
 def review_edits(requests: DataFrame) -> DataFrame:
     """PATCH requests to profiles with the write policy and status rules applied:
     ``allowed`` plus the parsed ``status`` / ``notes`` values and whether each
     key is present. Row-by-row, so it also runs on a stream."""
     body = P.parse_document("body")
     keys = F.coalesce(body_keys(), F.array().cast("array<string>"))
-    has_status = F.array_contains(keys, "status")
-    status = P.variant_text(body, "status")
-    edits = (requests.where((F.col("method") == "PATCH") & (F.col("target_table") == "profiles")
-                            & F.col("profile_id").isNotNull())
-             .select("request_id", "user_id", "profile_id", "requested_at",
-                     (write_policy_reason() == "allowed").alias("policy_ok"),
-                     has_status.alias("has_status"), status.alias("status"),
-                     F.array_contains(keys, "notes").alias("has_notes"),
-                     P.variant_text(body, "notes").alias("notes")))
-    status_ok = ~F.col("has_status") | F.coalesce(F.col("status").isin(*PROFILE_STATUSES),
-                                                  F.lit(False))
-    return edits.withColumn("allowed", F.col("policy_ok") & status_ok).drop("policy_ok")
+    return requests.where(is_profile_edit()).select(
+        "request_id", "user_id", "profile_id", "requested_at",
+        F.array_contains(keys, "status").alias("has_status"), P.variant_text(body, "status").alias("status"),
+        F.array_contains(keys, "notes").alias("has_notes"), P.variant_text(body, "notes").alias("notes"),
+        edit_allowed().alias("allowed"))
 
 
 def edit_state(edits: DataFrame) -> DataFrame:
@@ -289,18 +296,17 @@ def stale_token_requests(spark: SparkSession, base: str) -> DataFrame:
 def reviewer_activity(spark: SparkSession, base: str) -> DataFrame:
     """Reads, writes, allowed writes and applied edits per API user, with first and last
     request times."""
-    requests = read_table(spark, base, "api_requests")
-    profiles = read_table(spark, base, "op_profiles")
-    writes = check_write_policy(requests).select("request_id", "allowed")
-    applied = (review_edits(requests).where("allowed")
-               .join(profiles.select(F.col("id").alias("profile_id")), "profile_id", "left_semi")
-               .select("request_id", F.lit(True).alias("applied")))
-    return (requests.join(writes, "request_id", "left").join(applied, "request_id", "left")
+    profiles = read_table(spark, base, "op_profiles").select(F.col("id").alias("known_id")).distinct()
+    write = F.col("method") != "GET"
+    requests = read_table(spark, base, "api_requests").select(
+        "user_id", "requested_at", write.alias("write"),
+        (write & (write_policy_reason() == "allowed")).alias("allowed"),
+        F.when(edit_allowed(), F.col("profile_id")).alias("edited_id"))
+    return (requests.join(profiles, F.col("edited_id") == F.col("known_id"), "left")
             .groupBy("user_id")
-            .agg(F.count_if(F.col("method") == "GET").alias("reads"),
-                 F.count_if(F.col("method") != "GET").alias("writes"),
-                 F.count_if(F.coalesce("allowed", F.lit(False))).alias("writes_allowed"),
-                 F.count_if(F.coalesce("applied", F.lit(False))).alias("edits_applied"),
+            .agg(F.count_if(~F.col("write")).alias("reads"), F.count_if("write").alias("writes"),
+                 F.count_if("allowed").alias("writes_allowed"),
+                 F.count("known_id").alias("edits_applied"),
                  F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")))
 
 

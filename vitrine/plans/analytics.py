@@ -12,6 +12,7 @@ from vitrine.operators.graph import connected_components
 from vitrine.operators.similarity import similar_pairs
 from vitrine.plans import operational as O
 from vitrine.plans import warehouse as W
+from vitrine.session import work_dir
 from vitrine.sources.tables import dedupe_deliveries, read_table
 
 
@@ -19,7 +20,10 @@ def approx_distinct_profiles_per_term(spark: SparkSession, base: str,
                                       relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct usernames per search term: a fixed-size
     sketch per group, merged map-side, whatever the search history's size."""
-    return (W.discovered_profiles(spark, base).groupBy("search_term_id")
+    # a sketch ignores repeats, so neither deliveries nor discoveries are made distinct first
+    organic = W.flatten_organic_results(read_table(spark, base, "search_raw"), dedupe=False)
+    found = organic.select("search_term_id", positional_username("url").alias("username"))
+    return (found.where(F.col("username").isNotNull()).groupBy("search_term_id")
             .agg(F.approx_count_distinct("username", relative_error).cast("double")
                  .alias("approx_usernames")))
 
@@ -49,13 +53,14 @@ def heavy_hitter_handles(spark: SparkSession, base: str, k: int = 100) -> DataFr
 def account_identity_components(spark: SparkSession, base: str) -> DataFrame:
     """Handles of one account: requested and returned handles of a scrape are
     linked, and so are usernames whose payloads carry the same account id."""
+    work_dir(spark)
     raw = read_table(spark, base, "profile_raw")
     parsed = with_parsed(raw, F.from_json("data", "id string, inputUrl string, username string"),
                          "p")
     scrapes = dedupe_deliveries(
         parsed.select("id", first_path_segment(F.col("p.inputUrl")).alias("requested"),
                       F.col("p.username").alias("returned"),
-                      F.col("p.id").alias("account_id")), "id")
+                      F.col("p.id").alias("account_id")), "id").checkpoint()  # read several times below
     nodes = (scrapes.select(F.col("returned").alias("node"))
              .unionByName(scrapes.select(F.col("requested").alias("node")))
              .where(F.col("node").isNotNull()).distinct())

@@ -193,11 +193,24 @@ def test_language_model_scores(spark, documents, texts, empty):
 def test_filter_levels_follow_the_counts(spark):
     keys, others = mix(np.arange(8000, dtype=np.uint64)).reshape(2, -1)
     words = spark.createDataFrame([(int(key), 1 + k % 9) for k, key in enumerate(keys.view(np.int64))], "word long, n long")
-    found = bloom_lm._word_filter(words, 4000)
+    found = bloom_lm._word_filter(words, 4000).loaded()
     assert (found.levels(keys) >= [(1 + k % 9).bit_length() for k in range(4000)]).all()
     assert np.count_nonzero(found.levels(others)) < 200
 
 
+def test_filters_grow_with_what_they_hold(spark, documents, monkeypatch):
+    sizes = [bloom_lm._word_filter(spark.range(n).select(F.xxhash64("id").alias("word"), F.lit(1).alias("n")), n).size
+             for n in (1000, 16000)]
+    assert sizes[1] > 15 * sizes[0]
+    held_out = F.col("doc_id") % 3 == 2
+    sent = bloom_lm.score_documents(spark, documents, held_out).collect()
+    for name, value in (("MAX_SENT", 0), ("SEGMENT_GRAMS", 1000), ("UNIT_POWER", 1)):
+        monkeypatch.setattr(bloom_lm, name, value)
+    probed = bloom_lm.score_documents(spark, documents, held_out).collect()
+    assert [r.doc_id for r in sorted(probed)] == [r.doc_id for r in sorted(sent)]
+    assert [r.score for r in sorted(probed)] == pytest.approx([r.score for r in sorted(sent)], rel=0.02)
+
+
 def test_trees_separate_held_out_rows():
     draw = np.random.default_rng(1)
     x = draw.normal(size=(4000, 4)).astype(np.float32)

@@ -2,9 +2,11 @@
 
 A filter holds no counts, only the fact that an n-gram reached a level, where
 level q stands for a count of 2^(q-1) or more. Asking for level 1, 2, ... until
-one is missing gives the n-gram's count within a factor of two. Two such
-filters, one for words and one for pairs of words, are small enough to be sent
-to every worker, and all probabilities come from probing them.
+one is missing gives the n-gram's count within a factor of two. There are two
+such filters, one for words and one for pairs of words, and all probabilities
+come from probing them. Both grow with the n-grams that they hold. While they
+are small, every worker gets them whole; beyond that, the n-grams of the texts
+are sent to the segments of the filters, and their levels are sent back.
 
 The exact add-one score of a text, by word counts of the whole corpus, is
 computed beside the model's: frequent words from a broadcast table, all others
@@ -13,11 +15,13 @@ in a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +30,13 @@ from vitrine.llm.words import TextSlice, mix, text_slices
 
 #: stands for the end of a text, which also precedes the first word of the next
 END = np.uint64(0x5851F42D4C957F2D)
-#: bits of one filter: 64 MB, whatever the corpus
-MAX_BITS = 2**29
+#: bits for each level that a word or a pair reached: a filter takes a word or pair that it
+#: does not hold for one that it does with a probability of 0.0007 or 0.005
+WORD_BITS, PAIR_BITS = 32, 16
+#: bytes of both filters that are sent to every worker; larger ones are probed segment by segment
+MAX_SENT = 2**27
+#: documents whose n-grams are looked up together in larger filters, as a power of two
+UNIT_POWER = 9
 PROBES = 3
 LEVELS = 64
 #: n-grams that one task merges
@@ -46,59 +55,117 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
+def _reached(bits: np.ndarray, keys: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The level that each key reached in its ``size`` bits from ``first`` on."""
+    found, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    for level in range(1, LEVELS):
+        for probe in range(PROBES):
+            at = first[alive] + _places(keys[alive], level, probe, size[alive])
+            alive = alive[bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
+        if not len(alive):
+            break
+        found[alive] = level
+    return found
+
+
 @dataclass
 class LevelFilter:
-    """Bloom filter cut into 2^``cut`` segments by the first bits of a key, each built by one task.
+    """Bloom filter cut into 2^``cut`` segments by the first bits of a key.
 
-    ``counts`` has the mean count of the n-grams at each level; at level 0 it is 0.
+    ``ends`` has the bit where each segment begins and the last one ends, and
+    ``counts`` the mean count of the n-grams at each level; at level 0 it is 0.
     """
     cut: int
+    ends: np.ndarray
     bits: np.ndarray
     counts: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level that each key reached."""
-        found, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        size = len(self.bits) * 8 >> self.cut
-        for level in range(1, LEVELS):
-            for probe in range(PROBES):
-                own = keys[alive]
-                at = _places(own, level, probe, size) + _segment(own, self.cut) * np.uint64(size)
-                alive = alive[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
-            if not len(alive):
-                break
-            found[alive] = level
-        return found
+        segment = _segment(keys, self.cut).astype(np.int64)
+        return _reached(self.bits, keys, self.ends[segment], self.ends[segment + 1] - self.ends[segment])
+
+    def mean_counts(self, keys: np.ndarray) -> np.ndarray:
+        return self.counts[self.levels(keys)]
+
+
+@dataclass
+class StoredFilter:
+    """The same filter as a table with one row for each segment; ``size`` is in bytes."""
+    cut: int
+    segments: DataFrame
+    size: int
+    counts: np.ndarray
+
+    def loaded(self) -> LevelFilter:
+        parts = [b"\0"] * (1 << self.cut)
+        for row in self.segments.select("segment", "bits").toLocalIterator():
+            parts[row.segment] = row.bits
+        ends = np.cumsum([0, *map(len, parts)]).astype(np.uint64) * np.uint64(8)
+        return LevelFilter(self.cut, ends, np.frombuffer(b"".join(parts), np.uint8), self.counts)
+
+    def looked_up(self, texts: DataFrame, grams: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """(unit, segment, levels) of the sorted distinct ``grams`` of each unit of ``texts``."""
+        cut = self.cut
+
+        def ask(unit: pa.Table) -> pa.Table:
+            keys = _distinct(unit.to_batches(), grams)
+            segments, places = _by_segment(keys, cut)
+            return pa.table({"unit": pa.array([unit["unit"][0].as_py()] * len(segments), pa.int64()), "segment": segments,
+                             "keys": pa.array([keys[place].tobytes() for place in places], pa.binary())})
+
+        def probe(asked: pa.Table, segment: pa.Table) -> pa.Table:
+            bits = np.frombuffer(segment["bits"][0].as_py() if len(segment) else b"\0", np.uint8)
+            parts = asked["keys"].to_pylist()
+            keys = np.frombuffer(b"".join(parts), np.uint64)
+            levels = _reached(bits, keys, np.zeros(len(keys), np.uint64), np.full(len(keys), 8 * len(bits), np.uint64))
+            ends = np.cumsum([0, *(len(part) // 8 for part in parts)])
+            return pa.table({"unit": asked["unit"], "segment": asked["segment"], "levels": pa.array(
+                [levels[a:b].astype(np.uint8).tobytes() for a, b in pairwise(ends)], pa.binary())})
+
+        return (texts.groupBy("unit").applyInArrow(ask, "unit long, segment long, keys binary").groupBy("segment")
+                .cogroup(self.segments.select("segment", "bits").groupBy("segment"))
+                .applyInArrow(probe, "unit long, segment long, levels binary"))
+
+
+def _distinct(batches: list[pa.RecordBatch], grams: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(
+        grams(_tokens(part)) for batch in batches for part in text_slices(batch.column("text"), lower=True))]))
 
 
 def _segment(keys: np.ndarray, cut: int) -> np.ndarray:
     return keys >> np.uint64(64 - cut) if cut else np.zeros(len(keys), np.uint64)
 
 
-def _places(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
-    return mix(keys + np.uint64(level * PROBES + probe + 1)) & np.uint64(size - 1)
+def _by_segment(keys: np.ndarray, cut: int) -> tuple[np.ndarray, list[slice]]:
+    """The segments of sorted keys, and where the keys of each are."""
+    segments, first = np.unique(_segment(keys, cut), return_index=True)
+    return segments.astype(np.int64), [slice(a, b) for a, b in pairwise([*first, len(keys)])]
+
+
+def _places(keys: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
+    return mix(keys + np.uint64(level * PROBES + probe + 1)) % size
 
 
 def _packed(keys: np.ndarray, n: np.ndarray, cut: int) -> pa.RecordBatch:
     """One row for each segment: its keys and their counts, as bytes."""
     order = np.argsort(keys)
     keys, n = keys[order], n[order].astype("<i8")
-    segments, first = np.unique(_segment(keys, cut), return_index=True)
-    ends = [*first[1:], len(keys)]
+    segments, places = _by_segment(keys, cut)
     return pa.RecordBatch.from_arrays([
-        pa.array(segments.astype(np.int64)),
-        pa.array([keys[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-        pa.array([n[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], ["segment", "keys", "n"])
+        pa.array(segments), pa.array([keys[place].tobytes() for place in places], pa.binary()),
+        pa.array([n[place].tobytes() for place in places], pa.binary())], ["segment", "keys", "n"])
 
 
 def _power(least: float) -> int:
     return max(0, int(np.ceil(np.log2(max(1, least)))))
 
 
-def build_filter(packed: DataFrame, cut: int, bits: int, min_count: int) -> LevelFilter:
-    """Merge the keys of each segment and set the bits of those that reach ``min_count``."""
-    size = 2**bits >> cut
+def build_filter(packed: DataFrame, cut: int, bits: int, min_count: int) -> StoredFilter:
+    """Merge the keys of each segment and set the bits of those that reach ``min_count``.
 
+    A segment has ``bits`` bits for each level that one of its keys reached.
+    """
     def merge(segment: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(segment["keys"].to_pylist()), np.uint64)
         n = np.frombuffer(b"".join(segment["n"].to_pylist()), np.int64)
@@ -107,22 +174,23 @@ def build_filter(packed: DataFrame, cut: int, bits: int, min_count: int) -> Leve
         keys, n = keys[order][first], np.add.reduceat(n[order], first)
         keys, n = keys[n >= min_count], n[n >= min_count]
         level = np.frexp(n.astype(float))[1].astype(np.int64)
-        own = np.zeros(size, bool)
+        own = np.zeros(8 + bits * int(level.sum()) // 8 * 8, bool)
         for reached in range(1, level.max(initial=0) + 1):
             for probe in range(PROBES):
-                own[_places(keys[level >= reached], reached, probe, size)] = True
+                own[_places(keys[level >= reached], reached, probe, np.uint64(len(own)))] = True
         return pa.table({
-            "segment": segment["segment"][:1], "bits": pa.array([np.packbits(own, bitorder="little").tobytes()], pa.binary()),
+            "segment": segment["segment"][:1], "size": pa.array([len(own) // 8], pa.int64()),
+            "bits": pa.array([np.packbits(own, bitorder="little").tobytes()], pa.binary()),
             "grams": pa.array([np.bincount(level, minlength=LEVELS).tolist()], pa.list_(pa.int64())),
             "total": pa.array([np.bincount(level, n, LEVELS).tolist()], pa.list_(pa.float64()))})
 
-    all_bits = np.zeros((1 << cut, size // 8), np.uint8)
-    grams, total = np.zeros(LEVELS), np.zeros(LEVELS)
-    for row in packed.groupBy("segment").applyInArrow(
-            merge, "segment long, bits binary, grams array<long>, total array<double>").toLocalIterator():
-        all_bits[row.segment] = np.frombuffer(row.bits, np.uint8)
-        grams, total = grams + row.grams, total + row.total
-    return LevelFilter(cut, all_bits.ravel(), total / np.maximum(grams, 1))
+    segments = stored(packed.groupBy("segment").applyInArrow(
+        merge, "segment long, size long, bits binary, grams array<long>, total array<double>"), "bloom_lm")
+    counts = np.zeros(LEVELS)
+    for row in (segments.select(F.posexplode(F.arrays_zip("grams", "total"))).groupBy("pos")
+                .agg(F.sum("col.grams").alias("grams"), F.sum("col.total").alias("total")).collect()):
+        counts[row.pos] = row.total / max(row.grams, 1)
+    return StoredFilter(cut, segments, segments.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0], counts)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -136,25 +204,25 @@ def count_words(documents: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _pair_filter(documents: DataFrame, train_tokens: int, min_count: int) -> LevelFilter:
-    cut, bits = _power(train_tokens / SEGMENT_GRAMS), min(_power(2 * train_tokens), _power(MAX_BITS))
+def _pair_filter(documents: DataFrame, train_tokens: int, min_count: int) -> StoredFilter:
+    cut = _power(train_tokens / SEGMENT_GRAMS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = [_pairs(_tokens(part)) for part in text_slices(batch.column("text"), lower=True)]
             yield _packed(*np.unique(np.concatenate([np.zeros(0, np.uint64), *pairs]), return_counts=True), cut)
     return build_filter(documents.select("text").mapInArrow(pack, "segment long, keys binary, n binary"),
-                        cut, max(bits, cut + 10), min_count)
+                        cut, PAIR_BITS, min_count)
 
 
-def _word_filter(words: DataFrame, distinct: int) -> LevelFilter:
-    cut, bits = _power(distinct / SEGMENT_GRAMS), min(_power(32 * distinct), _power(MAX_BITS))
+def _word_filter(words: DataFrame, distinct: int) -> StoredFilter:
+    cut = _power(distinct / SEGMENT_GRAMS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield _packed(np.asarray(batch.column("word")).view(np.uint64), np.asarray(batch.column("n")), cut)
     return build_filter(words.select("word", "n").mapInArrow(pack, "segment long, keys binary, n binary"),
-                        cut, max(bits, cut + 10), 1)
+                        cut, WORD_BITS, 1)
 
 
 def _frequent(words: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -173,6 +241,39 @@ def _frequent(words: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     return int(least), keys[order], found["n"].to_numpy(np.int64)[order]
 
 
+def _score_by_sent(documents: DataFrame, by_word: StoredFilter, by_pair: StoredFilter,
+                   score: Callable[..., pa.RecordBatch], columns: str) -> DataFrame:
+    """Score all documents with both filters in every worker."""
+    filters = documents.sparkSession.sparkContext.broadcast((by_word.loaded(), by_pair.loaded()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, pairs = filters.value
+        for batch in batches:
+            yield score(batch, words.mean_counts, pairs.mean_counts)
+    return documents.mapInArrow(run, columns)
+
+
+def _score_by_segments(documents: DataFrame, by_word: StoredFilter, by_pair: StoredFilter,
+                       score: Callable[..., pa.RecordBatch], columns: str) -> DataFrame:
+    """Score all documents in units, with the levels that the segments of both filters return to each."""
+    texts = stored(documents.withColumn("unit", F.shiftright(F.monotonically_increasing_id(), UNIT_POWER)), "bloom_lm")
+    kinds = [(np.asarray, by_word.counts), (_pairs, by_pair.counts)]
+    levels = (by_word.looked_up(texts, np.asarray).withColumn("kind", F.lit(0))
+              .union(by_pair.looked_up(texts, _pairs).withColumn("kind", F.lit(1))))
+
+    def run(unit: pa.Table, levels: pa.Table) -> pa.Table:
+        def mean_counts(kind: int) -> Callable[[np.ndarray], np.ndarray]:
+            grams, counts = kinds[kind]
+            keys = _distinct(unit.to_batches(), grams)
+            own = levels.filter(pc.equal(levels["kind"], kind)).sort_by("segment")
+            found = counts[np.frombuffer(b"".join(own["levels"].to_pylist()), np.uint8)]
+            return lambda asked: found[np.searchsorted(keys, asked)]
+
+        found = mean_counts(0), mean_counts(1)
+        return pa.Table.from_batches([score(batch, *found) for batch in unit.to_batches()])
+    return texts.groupBy("unit").cogroup(levels.groupBy("unit")).applyInArrow(run, columns)
+
+
 def score_documents(spark: SparkSession, documents: DataFrame, held_out: Column, pair_weight: float = 0.05,
                     min_pair_count: int = 2) -> DataFrame:
     """Score every document by a model of those that are not ``held_out``.
@@ -192,42 +293,45 @@ def score_documents(spark: SparkSession, documents: DataFrame, held_out: Column,
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     least, frequent, frequent_n = _frequent(words)
     chance = float(np.log10(size.tokens + size.distinct + 1))
-    shared = spark.sparkContext.broadcast((_word_filter(words, size.distinct),
-                                           _pair_filter(training, size.tokens, min_pair_count), frequent, frequent_n))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_word, by_pair, keys, counts = shared.value
-        for batch in batches:
-            n_tokens, n_known, base, model, rare = [], [], [], [], []
-            for part in text_slices(batch.column("text"), lower=True):
-                tokens = _tokens(part)
-                first = part.of[:-1] + np.arange(part.count)
-                distinct, which = np.unique(tokens, return_inverse=True)
-                seen = by_word.counts[by_word.levels(distinct)]
-                before = np.concatenate([[np.searchsorted(distinct, END)], which[:-1]])
-                together = by_pair.counts[by_pair.levels(_pairs(tokens))]
-                share = np.minimum(together / np.maximum(seen[before], 1), 1)
-                chances = (1 - pair_weight) * (seen[which] + 1) * 10**-chance + pair_weight * share
-                at = np.minimum(np.searchsorted(keys, distinct), max(0, len(keys) - 1))
-                common = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
-                exact = np.where(common, counts[at] if len(keys) else 0, 0)
-                n_tokens.append(np.diff([*first, len(tokens)]))
-                n_known.append(np.add.reduceat(common[which].astype(np.int64), first))
-                base.append(np.add.reduceat(np.log10(exact + 1.0)[which], first))
-                model.append(np.add.reduceat(np.log10(chances), first))
-                others = np.flatnonzero(~common[which])
-                cuts = np.searchsorted(others, [*first, len(tokens)])
-                rare += [tokens[others[a:b]].view(np.int64) for a, b in zip(cuts, cuts[1:])]
-            columns = [np.concatenate(found) if found else np.zeros(0, kind) for found, kind in
-                       ((n_tokens, np.int64), (n_known, np.int64), (base, float), (model, float))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns),
-                 pa.array(rare, pa.list_(pa.int64()))],
-                ["doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"])
-
-    scored = stored(documents.mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "bloom_lm")
+    shared = spark.sparkContext.broadcast((frequent, frequent_n))
+    by_word, by_pair = _word_filter(words, size.distinct), _pair_filter(training, size.tokens, min_pair_count)
+
+    def score(batch: pa.RecordBatch, word_counts: Callable[[np.ndarray], np.ndarray],
+              pair_counts: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
+        keys, counts = shared.value
+        n_tokens, n_known, base, model, rare = [], [], [], [], []
+        for part in text_slices(batch.column("text"), lower=True):
+            tokens = _tokens(part)
+            first = part.of[:-1] + np.arange(part.count)
+            distinct, which = np.unique(tokens, return_inverse=True)
+            seen = word_counts(distinct)
+            before = np.concatenate([[np.searchsorted(distinct, END)], which[:-1]])
+            together = pair_counts(_pairs(tokens))
+            share = np.minimum(together / np.maximum(seen[before], 1), 1)
+            chances = (1 - pair_weight) * (seen[which] + 1) * 10**-chance + pair_weight * share
+            at = np.minimum(np.searchsorted(keys, distinct), max(0, len(keys) - 1))
+            common = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
+            exact = np.where(common, counts[at] if len(keys) else 0, 0)
+            n_tokens.append(np.diff([*first, len(tokens)]))
+            n_known.append(np.add.reduceat(common[which].astype(np.int64), first))
+            base.append(np.add.reduceat(np.log10(exact + 1.0)[which], first))
+            model.append(np.add.reduceat(np.log10(chances), first))
+            others = np.flatnonzero(~common[which])
+            cuts = np.searchsorted(others, [*first, len(tokens)])
+            rare += [tokens[others[a:b]].view(np.int64) for a, b in zip(cuts, cuts[1:])]
+        columns = [np.concatenate(found) if found else np.zeros(0, kind) for found, kind in
+                   ((n_tokens, np.int64), (n_known, np.int64), (base, float), (model, float))]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns),
+             pa.array(rare, pa.list_(pa.int64()))],
+            ["doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"])
+
+    columns = "doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<long>"
+    if by_word.size + by_pair.size <= MAX_SENT:
+        scores = _score_by_sent(documents, by_word, by_pair, score, columns)
+    else:
+        scores = _score_by_segments(documents, by_word, by_pair, score, columns)
+    scored = stored(scores.withColumn("row", F.monotonically_increasing_id()), "bloom_lm")
     # words outside the broadcast table; those never seen in training add log10(0 + 1) = 0
     others = (scored.select("row", F.explode("rare").alias("word")).join(words.where(F.col("n") < least), "word")
               .groupBy("row").agg(F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more")))

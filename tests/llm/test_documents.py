@@ -190,6 +190,14 @@ def test_language_model_scores(spark, documents, texts, empty):
     assert bloom_lm.score_documents(spark, empty, held_out).count() == 0
 
 
+def test_pairs_seen_once_have_a_share(spark):
+    rows = [(0, "red stone"), (1, "red stone"), (2, "stone red")]
+    found = {row.doc_id: row for row in bloom_lm.score_documents(
+        spark, spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 0).collect()}
+    assert found[1].base_score == pytest.approx(found[2].base_score)
+    assert found[1].score > found[2].score + 0.1
+
+
 def test_filter_levels_follow_the_counts(spark):
     keys, others = mix(np.arange(8000, dtype=np.uint64)).reshape(2, -1)
     words = spark.createDataFrame([(int(key), 1 + k % 9) for k, key in enumerate(keys.view(np.int64))], "word long, n long")

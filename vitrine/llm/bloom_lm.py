@@ -275,7 +275,7 @@ def _score_by_segments(documents: DataFrame, by_word: StoredFilter, by_pair: Sto
 
 
 def score_documents(spark: SparkSession, documents: DataFrame, held_out: Column, pair_weight: float = 0.05,
-                    min_pair_count: int = 2) -> DataFrame:
+                    min_pair_count: int = 1) -> DataFrame:
     """Score every document by a model of those that are not ``held_out``.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and

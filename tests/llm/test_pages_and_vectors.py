@@ -44,6 +44,16 @@ def test_templates_and_labelled_elements_are_removed(spark, monkeypatch, sent):
     assert found[23].text == "Head\nA b c\nx\ny"
 
 
+def test_repeated_texts_are_no_templates(spark):
+    menu = "<div>Home News</div>"
+    rows = [(k, f"http://a.example/{k}", f"{menu}<p>One text<p>on many pages") for k in range(15)]
+    rows += [(100 + k, f"http://a.example/n{k}", f"{menu}<p>Text {k}" + "<p>Quoted now and then" * (k < 12)) for k in range(150)]
+    found = {row.page_id: row.text for row in site_templates.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {found[k] for k in range(15)} == {"One text\non many pages"}
+    assert (found[100], found[249]) == ("Text 0\nQuoted now and then", "Text 149")
+
+
 def test_nearest_vectors_against_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(3000, 12))

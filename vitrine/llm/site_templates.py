@@ -2,8 +2,8 @@
 
 Elements that a site repeats, such as menus and footers, are found by counting:
 the markup of every element outside the article is hashed, the hashes are
-counted for each host over all its pages, and elements that recur on many pages
-are deleted. What a page says about itself settles the rest: elements that are
+counted for each host over its different pages, and elements that recur on many
+of them are deleted. What a page says about itself settles the rest: elements that are
 or call themselves menus, adverts, forms, comments and the like never hold main
 text, and where a page marks its article, nothing outside it does. Text inside
 an article is never deleted for recurring, since sites publish one text on
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import stored
+from vitrine.llm.tables import if_small, stored
 
 #: elements with text that is not shown, or not as text
 HIDDEN = frozenset("script style title textarea noscript template iframe svg math object select".split())
@@ -153,11 +153,26 @@ def _recurring(templates: DataFrame) -> Column:
     return F.filter(F.zip_with(subtrees, hits, lambda subtree, hit: F.when(hit, subtree)), lambda x: x.isNotNull())
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
+def _templates(parsed: DataFrame, subtrees: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """(host, subtree, pages) of subtrees on enough of the host's pages, where pages of equal text count once."""
+    pages = parsed.where(F.size("blocks") > 0).select("row", "host", F.xxhash64("blocks.text").alias("content"))
+    contents = stored(pages.groupBy("host", "content").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies")),
+                      "site_templates")
+    copies = stored(pages.join(if_small(contents.where("copies > 1")), ["host", "content"])
+                    .where(F.col("row") != F.col("first")).select("row"), "site_templates")
+    hosts = contents.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages")).where(F.col("all_pages") >= min_pages)
+    return (subtrees.join(if_small(copies), "row", "left_anti")
+            .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
+            .join(if_small(hosts), "host").where(F.col("pages") >= min_share * F.col("all_pages"))
+            .select("host", "subtree", "pages"))
+
+
+def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
     """page_id, url, text and n_chars of every page of ``pages`` (page_id, url, html).
 
     An element outside an article is deleted if its markup is on ``min_pages``
-    or more pages of its host. White space inside a block becomes one space and
+    or more pages of its host, and on ``min_share`` of them or more. Pages of
+    one host with equal text count as one page. White space inside a block becomes one space and
     blocks are joined by a newline. A null or empty page, or one without main
     text, has an empty text. Repeated rows stay repeated.
     """
@@ -168,8 +183,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
                             "dropped boolean, subtrees array<long>>>")
         .withColumn("host", host).withColumn("row", F.monotonically_increasing_id()), "site_templates")
     subtrees = parsed.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
-    templates = stored(subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
-                       .where(F.col("pages") >= min_pages), "site_templates")
+    templates = stored(_templates(parsed, subtrees, min_pages, min_share), "site_templates")
     if templates.count() <= MAX_SENT:
         found = parsed.withColumn("recurring", _recurring(templates))
     else:

@@ -44,6 +44,15 @@ def test_templates_and_labelled_elements_are_removed(spark, monkeypatch, sent):
     assert found[23].text == "Head\nA b c\nx\ny"
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='content-sidebar-wrap'>Menu<article><p>Text</p></article></div>",
+    "<body><div class='has-sidebar'><main><p>Text</p><div class=share>Share</div></main></div>",
+    "<main><div class='has-sidebar'><article>Text</article><div class=comments><article>No</article></div></div></main>",
+    "<aside><article>Teaser</article></aside><article>Text<div class=comments><article>No</article></div></article>"])
+def test_labels_around_the_article_do_not_drop_it(html):
+    assert [text for text, main, dropped, _ in site_templates.page_blocks(html) if main and not dropped] == ["Text"]
+
+
 def test_repeated_texts_are_no_templates(spark):
     menu = "<div>Home News</div>"
     rows = [(k, f"http://a.example/{k}", f"{menu}<p>One text<p>on many pages") for k in range(15)]

@@ -5,7 +5,9 @@ the markup of every element outside the article is hashed, the hashes are
 counted for each host over its different pages, and elements that recur on many
 of them are deleted. What a page says about itself settles the rest: elements that are
 or call themselves menus, adverts, forms, comments and the like never hold main
-text, and where a page marks its article, nothing outside it does. Text inside
+text, and where a page marks its article, nothing outside it does. A label around
+an article drops it only if another article has fewer around it: a wrapper of the
+whole page may be named after its sidebar, but so may a list of comments. Text inside
 an article is never deleted for recurring, since sites publish one text on
 several pages.
 """
@@ -52,10 +54,19 @@ MAX_SENT = 2_000_000
 
 
 class Element:
-    __slots__ = ("tag", "start", "main", "dropped", "subtree")
+    """An open element. ``main`` is the innermost article element around it, or empty.
 
-    def __init__(self, tag: str, start: int, main: bool, dropped: bool):
-        self.tag, self.start, self.main, self.dropped, self.subtree = tag, start, main, dropped, None
+    ``labels`` counts the labelled elements around that article element, and
+    ``dropped`` those inside it.
+    """
+    __slots__ = ("tag", "start", "main", "labels", "dropped", "subtree")
+
+    def __init__(self, tag: str, start: int, around: Element | None = None, labelled: bool = False):
+        self.tag, self.start, self.subtree = tag, start, None
+        self.main, self.labels, self.dropped = (around.main, around.labels, around.dropped) if around else ("", 0, 0)
+        if tag in ARTICLE:
+            self.main, self.labels, self.dropped = tag, self.labels + self.dropped, 0
+        self.dropped += labelled
 
 
 def _labelled(tag: str, attributes: str) -> bool:
@@ -69,11 +80,11 @@ def _labelled(tag: str, attributes: str) -> bool:
 def page_blocks(html: str) -> list[tuple[str, bool, bool, list[int]]]:
     """(text, main, dropped, subtrees) of every block of text, in page order.
 
-    ``main`` says that the block lies in an article, ``dropped`` that an element
-    around it never holds main text, and ``subtrees`` has the hashes of the
+    ``main`` says that the block lies in an article, ``dropped`` that it or its
+    article lies in an element that never holds main text, and ``subtrees`` has the hashes of the
     elements around it, if it is not in an article.
     """
-    blocks, text, stack = [], [], [Element("", 0, False, False)]
+    blocks, text, stack = [], [], [Element("", 0)]
 
     def end_block() -> None:
         words = unescape("".join(text)).split()
@@ -114,12 +125,13 @@ def page_blocks(html: str) -> list[tuple[str, bool, bool, list[int]]]:
                               if stack[k].tag in closed or stack[k].tag not in INLINE), 0)
                 if depth and stack[depth].tag in closed:
                     close(depth, found.start())
-            stack.append(Element(tag, found.start(), stack[-1].main or tag in ARTICLE,
-                                 stack[-1].dropped or _labelled(tag, found[3])))
+            stack.append(Element(tag, found.start(), stack[-1], _labelled(tag, found[3])))
     text.append(html[at:])
     end_block()
     close(1, len(html))
-    return [(words, around[-1].main, around[-1].dropped,
+    fewest = {tag: min((around[-1].labels for _, around in blocks if around[-1].main == tag and not around[-1].dropped),
+                       default=0) for tag in ("", *ARTICLE)}
+    return [(words, around[-1].main != "", around[-1].dropped > 0 or around[-1].labels > fewest[around[-1].main],
              [element.subtree for element in around if element.subtree is not None] if not around[-1].main else [])
             for words, around in blocks]
 

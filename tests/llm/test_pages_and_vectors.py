@@ -63,6 +63,15 @@ def test_repeated_texts_are_no_templates(spark):
     assert (found[100], found[249]) == ("Text 0\nQuoted now and then", "Text 149")
 
 
+def test_recurring_boxes_in_main_are_removed(spark):
+    box, quote = "<div class=c7>Read our new app</div>", "<p>A quoted line</p>"
+    rows = [(k, f"http://a.example/{k}", f"<main>{box}<p>Text {k}</p></main>") for k in range(12)]
+    rows += [(k, f"http://b.example/{k}", f"<main>{box}<article>{quote}Text {k}</article></main>") for k in range(12, 24)]
+    found = {row.page_id: row.text for row in site_templates.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Text {k}" if k < 12 else f"A quoted line\nText {k}" for k in range(24)}
+
+
 def test_nearest_vectors_against_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(3000, 12))

@@ -1,14 +1,14 @@
 """Main text of web pages, with the templates of their sites removed.
 
 Elements that a site repeats, such as menus and footers, are found by counting:
-the markup of every element outside the article is hashed, the hashes are
+the markup of every element outside an <article> is hashed, the hashes are
 counted for each host over its different pages, and elements that recur on many
 of them are deleted. What a page says about itself settles the rest: elements that are
 or call themselves menus, adverts, forms, comments and the like never hold main
 text, and where a page marks its article, nothing outside it does. A label around
 an article drops it only if another article has fewer around it: a wrapper of the
 whole page may be named after its sidebar, but so may a list of comments. Text inside
-an article is never deleted for recurring, since sites publish one text on
+an <article> is never deleted for recurring, since sites publish one text on
 several pages.
 """
 
@@ -54,7 +54,7 @@ MAX_SENT = 2_000_000
 
 
 class Element:
-    """An open element. ``main`` is the innermost article element around it, or empty.
+    """An open element. ``main`` is the article element around it, or empty.
 
     ``labels`` counts the labelled elements around that article element, and
     ``dropped`` those inside it.
@@ -65,7 +65,8 @@ class Element:
         self.tag, self.start, self.subtree = tag, start, None
         self.main, self.labels, self.dropped = (around.main, around.labels, around.dropped) if around else ("", 0, 0)
         if tag in ARTICLE:
-            self.main, self.labels, self.dropped = tag, self.labels + self.dropped, 0
+            self.main = tag if self.main != "article" else self.main
+            self.labels, self.dropped = self.labels + self.dropped, 0
         self.dropped += labelled
 
 
@@ -82,7 +83,7 @@ def page_blocks(html: str) -> list[tuple[str, bool, bool, list[int]]]:
 
     ``main`` says that the block lies in an article, ``dropped`` that it or its
     article lies in an element that never holds main text, and ``subtrees`` has the hashes of the
-    elements around it, if it is not in an article.
+    elements around it, if it is not in an <article>.
     """
     blocks, text, stack = [], [], [Element("", 0)]
 
@@ -94,7 +95,7 @@ def page_blocks(html: str) -> list[tuple[str, bool, bool, list[int]]]:
 
     def close(count: int, end: int) -> None:
         for element in stack[count:]:
-            if not element.main and element.tag not in INLINE and element.tag not in ("html", "body"):
+            if element.main != "article" and element.tag not in INLINE and element.tag not in ("html", "body"):
                 source = html[element.start:end].encode("utf-8", "surrogatepass")
                 element.subtree = int.from_bytes(hashlib.blake2b(source, digest_size=8).digest(), "big", signed=True)
         del stack[count:]
@@ -132,7 +133,7 @@ def page_blocks(html: str) -> list[tuple[str, bool, bool, list[int]]]:
     fewest = {tag: min((around[-1].labels for _, around in blocks if around[-1].main == tag and not around[-1].dropped),
                        default=0) for tag in ("", *ARTICLE)}
     return [(words, around[-1].main != "", around[-1].dropped > 0 or around[-1].labels > fewest[around[-1].main],
-             [element.subtree for element in around if element.subtree is not None] if not around[-1].main else [])
+             [element.subtree for element in around if element.subtree is not None] if around[-1].main != "article" else [])
             for words, around in blocks]
 
 
@@ -182,7 +183,7 @@ def _templates(parsed: DataFrame, subtrees: DataFrame, min_pages: int, min_share
 def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
     """page_id, url, text and n_chars of every page of ``pages`` (page_id, url, html).
 
-    An element outside an article is deleted if its markup is on ``min_pages``
+    An element outside an <article> is deleted if its markup is on ``min_pages``
     or more pages of its host, and on ``min_share`` of them or more. Pages of
     one host with equal text count as one page. White space inside a block becomes one space and
     blocks are joined by a newline. A null or empty page, or one without main

@@ -123,6 +123,13 @@ def test_dropping_near_duplicates_keeps_the_columns(documents, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_is_left(spark):
+    one, two, three, four = (_prose(seed, 90) for seed in range(20, 24))
+    rows = [(1, one), (1, one), (None, two), (None, two), (5, three), (7, three), (7, four), (None, one)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, one), (None, two), (5, three), (7, four)], key=str)
+
+
 def test_packing_covers_every_token_once(spark, documents, texts, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]

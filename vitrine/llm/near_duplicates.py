@@ -217,7 +217,17 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
 
 
 def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns unchanged."""
-    dropped = stored(near_duplicate_groups(documents, size, percent).where("not kept and doc_id is not null")
-                     .select(F.col("doc_id").alias("_dropped")).distinct(), "near_duplicates")
-    return documents.join(if_small(dropped), documents["doc_id"] == dropped["_dropped"], "left_anti")
+    """One row of each near-duplicate group, with all its columns unchanged.
+
+    It is a row with the least doc_id of the group, or one without doc_id if
+    the group has none. Rows are told apart by a key of their own, so repeated
+    rows leave one, and different texts may share a doc_id.
+    """
+    keyed = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "near_duplicates")
+    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), size, percent)
+    members = stored(groups.select(F.col("doc_id").alias("_row"), "component_id")
+                     .join(keyed.select("_row", "doc_id"), "_row"), "near_duplicates")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    dropped = stored(members.select("_row").join(first.select("first._row"), "_row", "left_anti"), "near_duplicates")
+    return keyed.join(if_small(dropped), "_row", "left_anti").drop("_row")

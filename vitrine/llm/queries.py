@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (bloom_lm, boosted_trees, byte_bpe, near_duplicates, packing, projection_forest,
-                         quality_rules, site_templates, token_counts, url_filter)
+from vitrine.llm import (bloom_lm, boosted_trees, byte_bpe, filter_orders, near_duplicates, packing, part_codes,
+                         projection_forest, quality_rules, site_templates, string_kernel, token_counts, url_filter)
 
 #: sections of the example sites that may or may not be crawled
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -82,3 +82,24 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
     return token_counts.count_tokens(spark, _documents(spark, base))
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Sixteen-byte codes of all vectors, with the errors of every vector and label."""
+    return part_codes.compress_vectors(spark.read.parquet(f"{base}/embeddings.parquet"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of all ids."""
+    documents = _documents(spark, base)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = string_kernel.fit_languages(documents.where(~held_out))
+    return (documents.select("doc_id", held_out.alias("held_out"),
+                             string_kernel.identify_language(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", "found.*"))
+
+
+def filter_order_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What five filters remove from each language, under every order of applying them."""
+    labels = spark.read.parquet(f"{base}/labels.parquet")
+    return filter_orders.audit_orders(filter_orders.text_failures(_documents(spark, base), labels))

@@ -57,6 +57,12 @@ def presence(texts: pa.Array) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1), 1))[:, None]
 
 
+def unpacked(bits: np.ndarray) -> np.ndarray:
+    """Rows of length 1 from the packed presence of texts, a 32nd of their size."""
+    rows = np.unpackbits(bits, axis=1).astype(np.float32)
+    return rows / np.sqrt(np.maximum(rows.sum(axis=1), 1))[:, None]
+
+
 @dataclass
 class LanguageModel:
     """Language names and one weight for each sequence and language."""
@@ -102,26 +108,25 @@ def fit_languages(documents: DataFrame, max_landmarks: int = MAX_LANDMARKS, max_
              .repartition(8).mapInArrow(packed, "present binary").orderBy("present").collect())
     if not first:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-    landmarks = np.unpackbits(np.frombuffer(b"".join(row.present for row in first), np.uint8)
-                              .reshape(len(first), -1), axis=1).astype(np.float32)
-    landmarks /= np.sqrt(np.maximum(landmarks.sum(axis=1), 1))[:, None]
-    shared = spark.sparkContext.broadcast(landmarks)
+    bits = np.frombuffer(b"".join(row.present for row in first), np.uint8).reshape(len(first), -1)
+    shared = spark.sparkContext.broadcast(bits)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landmarks = unpacked(shared.value).T
         for batch in batches:
             for first in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(first, BATCH_ROWS)
-                kernels = presence(part.column("text")) @ shared.value.T
+                kernels = presence(part.column("text")) @ landmarks
                 yield pa.RecordBatch.from_arrays(
                     [part.column("lang"), pa.array([row.tobytes() for row in kernels], pa.binary())],
                     ["lang", "kernels"])
 
-    rows = (sample.select("lang", "text").repartition(32).mapInArrow(compare, "lang string, kernels binary")
+    rows = (sample.select("lang", "text").repartition(16).mapInArrow(compare, "lang string, kernels binary")
             .orderBy("lang", "kernels").limit(2 * max_training).collect())
     languages = sorted({row.lang for row in rows})
     kernels = np.frombuffer(b"".join(row.kernels for row in rows), np.float32).reshape(len(rows), -1)
     targets = np.array([row.lang for row in rows])[:, None] == np.array(languages)[None, :]
-    return LanguageModel(languages, ridge_weights(landmarks, kernels, targets.astype(float), penalty))
+    return LanguageModel(languages, ridge_weights(unpacked(bits), kernels, targets.astype(float), penalty))
 
 
 def identify_language(text: Column, model: LanguageModel) -> Column:

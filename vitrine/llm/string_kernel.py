@@ -83,16 +83,17 @@ def fit_languages(documents: DataFrame, max_landmarks: int = MAX_LANDMARKS, max_
     """Learn the values of ``lang`` from at most ``max_training`` of the documents.
 
     ``documents`` has doc_id, text and lang. The sample takes equally many
-    documents of each language, as far as there are any, those with the least
-    hashes of their doc_id; the first ``max_landmarks`` of it are the landmarks.
+    documents of each language, as far as there are any, chosen by hashes of
+    their doc_id in many groups for each language; the first ``max_landmarks`` of it are the landmarks.
     Only landmarks' presence and kernels come to the driver, never texts. Rows
     without a text, lang or doc_id are not learnt from.
     """
     spark = documents.sparkSession
-    order = Window.partitionBy("lang").orderBy("h", "doc_id")
+    order = Window.partitionBy("lang", F.pmod("h", F.lit(64))).orderBy("h", "doc_id")
     chosen = (documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
               .select("doc_id", "lang", F.xxhash64("doc_id").alias("h"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_training)
+              .withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= max_training)
               .orderBy("place", "h", "lang").limit(max_training).select("doc_id", "lang", "place", "h"))
     sample = stored(documents.select("doc_id", "lang", F.lower("text").alias("text"))
                     .join(F.broadcast(chosen), ["doc_id", "lang"]), "language_sample")

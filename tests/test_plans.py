@@ -45,8 +45,9 @@ def test_top_one_per_key_limits_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("job", [warehouse.discovered_profiles, warehouse.profile_catalogue,
                                  warehouse.profile_search_terms, warehouse.latest_details_by_username,
-                                 warehouse.profiles_with_latest_details], ids=lambda job: job.__name__)
+                                 warehouse.profiles_with_latest_details, warehouse.organic_results,
+                                 warehouse.profile_details_history], ids=lambda job: job.__name__)
 def test_landed_documents_are_not_shuffled(spark, job):
     plan = plan_of(job(spark, data_dir("sf0.01")))
-    moved = [part for part in plan.split("\n\n") if part.startswith("(") and ") Exchange" in part.splitlines()[0]]
+    moved = [part for part in plan.split("\n\n") if part.startswith("(") and "Exchange" in part.splitlines()[0]]
     assert moved and all(" data#" not in part and "[data#" not in part for part in moved)

@@ -10,7 +10,7 @@ from vitrine import __main__ as cli
 from vitrine.operators.series import previous_values
 from vitrine.plans import incremental, landing, operational, refresh, warehouse
 from vitrine.sources.tables import read_table, read_tables
-from vitrine.sources.versions import read_committed
+from vitrine.sources.versions import latest_version, read_committed
 
 
 def scrapes(spark, docs):
@@ -33,19 +33,21 @@ def test_every_scrape_is_kept_or_quarantined(spark):
 
 def test_incremental_run_quarantines_once_and_filters_at_the_scan(spark, tmp_path):
     base = data_dir("sf0.001")
-    search = read_table(spark, base, "search_raw")
+    search, seeds = read_tables(spark, base, "search_raw", "term_seed_versions")
     out = tempfile.mkdtemp(prefix="inc-")
     scrapes(spark, ['{"username": "a"}', "{}", "broken", '{"username": "c"}', "broken too"]).write.parquet(
         f"{tmp_path}/profile_raw.parquet")
     raw = read_table(spark, str(tmp_path), "profile_raw")
-    incremental.incremental_run(spark, search, raw.where("id <= 2"), out)
+    incremental.update_warehouse(spark, search, raw.where("id <= 2"), seeds, out)
     for _ in range(2):
-        incremental.incremental_run(spark, search, raw, out)
-    history = spark.read.parquet(f"{out}/profile_details_history")
+        incremental.update_warehouse(spark, search, raw, seeds, out)
+    history = read_committed(spark, out, "profile_details_history")
     assert sorted(r.raw_profile_id for r in history.collect()) == [1, 2, 4]
-    rejects = spark.read.parquet(f"{out}/profile_payload_rejects")
+    rejects = read_committed(spark, out, "profile_payload_rejects")
     assert sorted(r.raw_profile_id for r in rejects.collect()) == [3, 5]
-    plan = incremental.newer_than_mark(history, raw)._jdf.queryExecution().executedPlan().toString()
+    mark = latest_version(spark, out).figures["profile_details_history"]["mark"]
+    assert mark == 4 * 86_400_000_000
+    plan = incremental.newer_than_mark(raw, 3, mark)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(loaded_at" in plan
 
 
@@ -54,9 +56,9 @@ def test_stored_warehouse_from_the_command_line(spark):
     expected = rows_of_spark(warehouse.profiles_with_latest_details(spark, base))
     for action in ["build", "update", "refresh", "test"]:
         cli.main(["warehouse", action, "--base", base, "--out", out])
-        served = spark.read.parquet(f"{out}/profiles_with_latest_details")
+        served = read_committed(spark, out, "profiles_with_latest_details")
         assert_same_rows(rows_of_spark(served), expected, action)
-        assert spark.read.parquet(f"{out}/data_quality_tests").count() == 30
+        assert read_committed(spark, out, "data_quality_tests").count() == 30
 
 
 def test_details_with_a_bad_count_are_reported(spark):

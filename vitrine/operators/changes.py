@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.ids import assign_ids, stored_max
+from vitrine.session import work_dir
 
 
 def delete_cascade(parents: DataFrame, children: dict[str, tuple[DataFrame, str]],
@@ -65,7 +66,32 @@ def insert_ignore_conflicts(target: DataFrame, batch: DataFrame, key: list[str],
 
 
 def new_keys_only(target: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored in ``target`` yet."""
+    """Rows of ``batch`` whose key is not stored in ``target`` yet; NULL equals NULL."""
     if target is None:
         return batch
-    return batch.join(target.select(*key).distinct(), key, "left_anti").select(*batch.columns)
+    stored = target.select(*(F.col(c).alias(f"_stored_{c}") for c in key)).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in key]
+    return batch.join(stored, same, "left_anti").select(*batch.columns)
+
+
+#: ids of new rows that are sent to every worker
+MAX_SENT_IDS = 5_000_000
+
+
+def rows_with_new_ids(landed: DataFrame, known: DataFrame | None, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """The rows of a landing table whose id is not in ``known``, and their distinct ids.
+
+    Ids are compared in a pass over the id column alone. The range of the new
+    ids then prunes the scan, so documents read before are not read again. With
+    no ``known`` ids every row is new.
+    """
+    ids = landed.select(key).distinct()
+    if known is None:
+        return landed, ids
+    work_dir(landed.sparkSession)
+    ids = ids.join(known.select(key), key, "left_anti").checkpoint()
+    span = ids.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("least"), F.max(key).alias("greatest")).first()
+    if not span["n"]:
+        return landed.where(F.lit(False)), ids
+    near = landed.where(F.col(key).between(span["least"], span["greatest"]))
+    return near.join(F.broadcast(ids) if span["n"] <= MAX_SENT_IDS else ids, key, "left_semi"), ids

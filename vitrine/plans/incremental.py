@@ -1,210 +1,209 @@
-"""Stored marts: full builds and incremental runs.
-
-A full build rewrites every mart from all raw rows. An incremental run keeps
-the stored marts and only appends:
-
-- the catalogue and the profile-term bridge add rows whose key is not stored
-  yet (insert-only dimensions, so they end equal to a full build);
-- the details history adds typed rows strictly newer than the greatest stored
-  ``created_at`` (a global high-water mark). Late rows and rows without a time
-  arriving after the first run are therefore skipped; a full refresh recovers
-  them. An existing but empty table counts as a first run;
+"""A stored warehouse: full builds and incremental runs, published in one switch.
+
+Every run writes what is new beside the stored tables and publishes all of them
+together (:mod:`vitrine.sources.versions`). Readers see the state before or
+after a run, and a run that was stopped is started again as if it had not been.
+
+A full build makes every mart from all raw rows. An incremental run adds to them:
+
+- searches are parsed once: the ids of parsed searches are kept, and only
+  others are read. Discoveries, the catalogue and the profile-term bridge gain
+  the rows not stored yet, so they end equal to a full build, late searches
+  included;
+- the details history gains typed rows strictly newer than its greatest
+  ``created_at``. Late scrapes, and those without a time after the first run,
+  are skipped; a full refresh recovers them. With ``late_scrapes`` every scrape
+  whose id is not stored yet is typed instead, so none is lost;
 - payloads among those rows that fail a cast are added to the quarantine.
 
-Discoveries are small and rebuilt on every run. Staging steps stay lazy views.
+The high-water mark, row counts and NULL counts are taken while tables are
+written and kept with the version, so no run reads a history to find them.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.changes import new_keys_only
+from vitrine.operators.changes import new_keys_only, rows_with_new_ids
 from vitrine.operators.history import apply_snapshot
 from vitrine.plans import quality as Q
 from vitrine.plans import warehouse as W
-from vitrine.session import run_folder
+from vitrine.session import run_folder, work_dir
 from vitrine.sources.tables import read_table
-from vitrine.sources.versions import exists as _exists
-from vitrine.streaming.store import _is_dir
+from vitrine.sources.versions import NextVersion, commit_tables, read_committed
 
-MARTS = ["search_term_snapshot", "discovered_profiles", "profile_catalogue",
-         "profile_search_terms", "profile_details_history", "profiles_with_latest_details"]
+#: relations whose row counts a build reports
+RELATIONS = ["search_term_snapshot", "organic_results", "discovered_profiles", "profile_catalogue",
+             "profile_search_terms", "profile_details_history", "profiles_with_latest_details"]
+SERVED = "profiles_with_latest_details"
+#: the URLs of the organic results, the stored part of that view
+ORGANIC_LINKS = "organic_links"
 
 
-def stored(spark: SparkSession, out: str, name: str) -> DataFrame | None:
-    path = f"{out}/{name}"
-    return spark.read.parquet(path) if _is_dir(spark, path) else None
+def newer_than_mark(raw: DataFrame, stored_rows: int, mark: int | None) -> DataFrame:
+    """Raw rows landed strictly after ``mark`` (microseconds), all of them while nothing is stored.
 
+    The mark is compared as a literal, so the filter reaches the scan and older
+    documents are never read."""
+    if stored_rows == 0:
+        return raw
+    return raw.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark).cast("long")))
 
-def high_water_mark(target: DataFrame) -> Column:
-    """Scalar: the greatest stored ``created_at``."""
-    return target.select(F.max("created_at")).scalar()
 
+def _add(run: NextVersion, name: str, rows: DataFrame, sort_key: str | None, rebuild: bool,
+         relation: str | None = None, figures: dict[str, Column] | None = None) -> dict:
+    """Write ``rows`` as the whole mart or as further rows of it, with the failure counts of its
+    declared row tests, which add up over runs."""
+    tests = Q.row_test_figures(relation or name)
+    before = None if rebuild else run.figures.get(name)
+    seen = (run.write if before is None else run.append)(name, rows, sort_key, tests | (figures or {}))
+    if before is not None:
+        run.figures[name] |= {test: before[test] + seen[test] for test in tests}
+    return seen
 
-def newer_than_mark(target: DataFrame | None, raw: DataFrame) -> DataFrame:
-    """Raw rows landed strictly after the stored mark; all rows on a first run.
 
-    The mark is read first and compared as a literal, so the filter reaches the
-    scan and older documents are never read."""
-    if target is None:
-        return raw
-    stored_rows = target.agg(F.count(F.lit(1)).alias("rows"),
-                             F.unix_micros(F.max("created_at")).alias("mark")).first()
-    if stored_rows["rows"] == 0:
-        return raw
-    return raw.where(F.col("loaded_at") > F.timestamp_micros(F.lit(stored_rows["mark"]).cast("long")))
-
-
-def incremental_run(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame,
-                    out: str, term_history: DataFrame | None = None) -> dict[str, int]:
-    """Apply one incremental run over the raw rows landed so far to the marts
-    stored under ``out``; returns the rows appended per mart.
-
-    With ``term_history``, the served table is then rebuilt from the stored
-    marts, as it is after every run."""
-    discoveries = W.discover_profiles(W.flatten_organic_results(search_raw, dedupe=False))
-    discoveries.write.mode("overwrite").parquet(f"{out}/discovered_profiles")
-    discoveries = spark.read.parquet(f"{out}/discovered_profiles")
-    landed = newer_than_mark(stored(spark, out, "profile_details_history"), profile_raw)
-    new_keys_only(stored(spark, out, "profile_payload_rejects"), W.payload_rejects(landed),
-                  ["raw_profile_id"]).write.mode("append").parquet(f"{out}/profile_payload_rejects")
+def add_seed_versions(run: NextVersion, seed_versions: DataFrame) -> DataFrame:
+    """Apply the seed versions that the stored search-term history has not seen, one at a time,
+    as the snapshot runs do, and return the history.
+
+    Each version starts from the stored result of the one before, so the plan
+    never grows with their number. Rows left out for sharing a key are kept in
+    ``search_term_rejects``.
+    """
+    work_dir(run.spark)
+    history = run.table("search_term_snapshot")
+    applied = run.figures.get("search_term_snapshot", {}).get("seed_version")
+    runs = (W.seed_runs(seed_versions).select("seed_version", F.unix_micros("now").alias("now"))
+            .orderBy("seed_version").collect())  # one row for each snapshot run
+    runs = [r for r in runs if applied is None or r["seed_version"] > applied]
+    for seed in runs:
+        history = apply_snapshot(history, W.seed_snapshot(seed_versions, seed["seed_version"]), "search_term_id",
+                                 W.SEED_COLUMNS, F.timestamp_micros(F.lit(seed["now"]).cast("long"))).checkpoint()
+    if history is None:
+        history = W.replay_seed_versions(seed_versions)  # empty, with its columns
+    if runs or applied is None:
+        run.write("search_term_snapshot", history)
+        run.figures["search_term_snapshot"]["seed_version"] = runs[-1]["seed_version"] if runs else None
+        run.write("search_term_rejects", W.seed_rejects(seed_versions))
+    return run.table("search_term_snapshot")
+
+
+def add_searches(run: NextVersion, search_raw: DataFrame, rebuild: bool) -> dict[str, int]:
+    """Parse the searches not parsed yet and add what they found to the discoveries, the
+    catalogue and the bridge. Returns the rows added to each."""
+    searches, ids = rows_with_new_ids(search_raw, None if rebuild else run.table("parsed_searches"))
+    (run.write if rebuild else run.append)("parsed_searches", ids)
+    # stored before anything is derived from it, so that a document is parsed once in its lifetime
+    links = W.flatten_organic_results(searches).select("search_result_id", "search_term_id", "country_code", "url")
+    _add(run, ORGANIC_LINKS, links, None, rebuild, "organic_results")
+    new = W.discover_profiles(run.added(ORGANIC_LINKS))
     added = {}
-    for name, rows, key in [
-        ("profile_catalogue", W.build_catalogue(discoveries), ["username"]),
-        ("profile_search_terms", W.build_search_term_bridge(discoveries),
-         ["profile_search_term_id"]),
-        ("profile_details_history", None, None),
+    for name, rows, key, sort_key in [
+        ("discovered_profiles", new, ["username", "search_term_id", "country_code"], "username"),
+        ("profile_catalogue", W.build_catalogue(new), ["username"], "username"),
+        ("profile_search_terms", W.build_search_term_bridge(new), ["profile_search_term_id"], "profile_id"),
     ]:
-        target = stored(spark, out, name)
-        if name == "profile_details_history":
-            new = W.build_details_history(landed)
-        else:
-            new = new_keys_only(target, rows, key)
-        before = target.count() if target is not None else 0
-        new.write.mode("append").parquet(f"{out}/{name}")
-        added[name] = spark.read.parquet(f"{out}/{name}").count() - before
-    if term_history is not None:
-        marts = {n: spark.read.parquet(f"{out}/{n}") for n in
-                 ["profile_catalogue", "profile_details_history", "profile_search_terms"]}
-        served = W.serve_profiles(marts["profile_catalogue"], marts["profile_details_history"],
-                                  marts["profile_search_terms"], term_history, discoveries)
-        served.write.mode("overwrite").parquet(f"{out}/profiles_with_latest_details")
+        rows = new_keys_only(None if rebuild else run.table(name), rows, key)
+        added[name] = _add(run, name, rows, sort_key, rebuild)["rows"]
     return added
 
 
-def snapshot_seed_versions(spark: SparkSession, seed_versions: DataFrame, out: str) -> DataFrame:
-    """Apply the seed versions one at a time, as the snapshot runs do, writing
-    the history after each version to ``out/search_term_snapshot/v=<n>``.
-
-    Each version reads the history the previous one stored, so the plan never
-    grows with the number of versions. A version already stored is kept as it
-    is. The version list is one row per snapshot run. Rows left out for sharing
-    a key go to ``out/search_term_rejects``.
+def add_scrapes(run: NextVersion, profile_raw: DataFrame, rebuild: bool, late_scrapes: bool) -> dict[str, int]:
+    """Type the scrapes that a run lets in and add them to the history or the quarantine."""
+    history, rejects = "profile_details_history", "profile_payload_rejects"
+    before = run.figures.get(history, {"rows": 0, "mark": None})
+    if rebuild or history not in run.folders:
+        landed = profile_raw
+    elif late_scrapes:
+        known = [run.table(name).select(F.col("raw_profile_id").alias("id")) for name in (history, rejects)]
+        landed, _ = rows_with_new_ids(profile_raw, known[0].unionByName(known[1]))
+    else:
+        landed = newer_than_mark(profile_raw, before["rows"], before["mark"])
+    typed = W.type_profile_payloads(landed).persist(StorageLevel.DISK_ONLY)  # parsed once for both tables
+    seen = _add(run, history, typed.where(F.size("_failures") == 0).select(*W.HISTORY_COLUMNS), "username", rebuild,
+                figures={"mark": F.unix_micros(F.max("created_at"))})
+    marks = [mark for mark in (None if rebuild else before["mark"], seen["mark"]) if mark is not None]
+    run.figures[history]["mark"] = max(marks, default=None)
+    failed = new_keys_only(None if rebuild else run.table(rejects), W.failed_values(typed), ["raw_profile_id"])
+    _add(run, rejects, failed, "raw_profile_id", rebuild)
+    typed.unpersist()
+    return {history: seen["rows"]}
+
+
+def store_run(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame, seed_versions: DataFrame,
+              out: str, rebuild: bool = False, late_scrapes: bool = False,
+              fail_on_test_failures: bool = False) -> tuple[dict[str, int], dict[str, int]]:
+    """One run over the warehouse stored under ``out``, published when all of it is done.
+
+    Returns the rows added to each mart, and the rows of each relation after it.
+    With ``fail_on_test_failures``, a run whose declared tests fail publishes
+    its test report only: readers keep the tables they had.
     """
-    runs = (W.seed_runs(seed_versions).select("seed_version", F.unix_micros("now").alias("now"))
-            .orderBy("seed_version").collect())
-    folder = f"{out}/search_term_snapshot"
-    history = None
-    for run in runs:
-        path = f"{folder}/v={run['seed_version']}"
-        if not _exists(spark, f"{path}/_SUCCESS"):
-            snap = W.seed_snapshot(seed_versions, run["seed_version"])
-            nxt = apply_snapshot(history, snap, "search_term_id", W.SEED_COLUMNS,
-                                 F.timestamp_micros(F.lit(run["now"]).cast("long")))
-            nxt.write.mode("overwrite").parquet(path)
-        history = spark.read.parquet(path)
-    W.seed_rejects(seed_versions).write.mode("overwrite").parquet(f"{out}/search_term_rejects")
-    return history
-
-
-def write_mart(df: DataFrame, path: str, sort_key: str | None = None) -> None:
-    """Overwrite a mart. Sorting within partitions by its lookup key (no
-    shuffle) gives each Parquet row group a narrow key range, so readers that
-    filter on the key skip most row groups."""
-    if sort_key:
-        df = df.sortWithinPartitions(sort_key)
-    df.write.mode("overwrite").parquet(path)
+    run = NextVersion(spark, out)
+    terms = add_seed_versions(run, seed_versions)
+    added = add_searches(run, search_raw, rebuild) | add_scrapes(run, profile_raw, rebuild, late_scrapes)
+    served = W.serve_profiles(*(run.table(name) for name in ("profile_catalogue", "profile_details_history",
+                                                             "profile_search_terms")),
+                              terms, run.table("discovered_profiles"))
+    _add(run, SERVED, served, "username", rebuild=True)
+    report = _report(spark, search_raw, profile_raw, run)
+    if fail_on_test_failures:
+        _stop_on_failures(spark, report, out)
+    run.write("data_quality_tests", report)
+    run.commit()
+    rows = {name: run.figures[name]["rows"] for name in run.folders}
+    return added, {name: rows[ORGANIC_LINKS if name == "organic_results" else name] for name in RELATIONS}
+
+
+def _report(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame, state: NextVersion) -> DataFrame:
+    marts = {name: state.table(name) for name in RELATIONS if name in state.folders}
+    counted = {name: state.figures[name] for name in marts if name in Q.DECLARED_TESTS}
+    return Q.tests_of_stored(spark, {"search_raw": search_raw, "profile_raw": profile_raw, **marts},
+                             counted | {"organic_results": state.figures[ORGANIC_LINKS]})
+
+
+def _stop_on_failures(spark: SparkSession, report: DataFrame, out: str) -> None:
+    failed = report.where(F.col("failures") > 0).collect()
+    if failed:
+        commit_tables(spark, out, {"data_quality_tests": report})
+        raise RuntimeError("declared tests failed: " + ", ".join(
+            f"{r.relation}.{r.test}({r.columns})={r.failures}" for r in failed))
 
 
 def full_build(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame,
-               seed_versions: DataFrame, out: str,
-               fail_on_test_failures: bool = False) -> dict[str, int]:
-    """Rebuild every mart under ``out`` from all raw rows, then the served
-    table from the stored marts, then store the declared test report.
+               seed_versions: DataFrame, out: str, fail_on_test_failures: bool = False) -> dict[str, int]:
+    """Rebuild every mart from all raw rows and keep the search-term history, which only gains
+    versions not applied yet. Returns the row count of each relation."""
+    return store_run(spark, search_raw, profile_raw, seed_versions, out, rebuild=True,
+                     fail_on_test_failures=fail_on_test_failures)[1]
 
-    The stored search-term history is kept and only gains versions not applied
-    yet. Returns the row count of each built relation (the staging view included).
-    """
-    history_terms = snapshot_seed_versions(spark, seed_versions, out)
-    organic = W.flatten_organic_results(search_raw)
-    organic.createOrReplaceTempView("organic_results")
-    discoveries = W.discover_profiles(organic)
-    write_mart(discoveries, f"{out}/discovered_profiles", "username")
-    discoveries = spark.read.parquet(f"{out}/discovered_profiles")
-    write_mart(W.build_catalogue(discoveries), f"{out}/profile_catalogue", "username")
-    write_mart(W.build_search_term_bridge(discoveries), f"{out}/profile_search_terms",
-               "profile_id")
-    write_mart(W.build_details_history(profile_raw), f"{out}/profile_details_history",
-               "username")
-    write_mart(W.payload_rejects(profile_raw), f"{out}/profile_payload_rejects",
-               "raw_profile_id")
-    marts = {name: spark.read.parquet(f"{out}/{name}") for name in MARTS[1:-1]}
-    marts["search_term_snapshot"] = history_terms
-    write_mart(W.serve_profiles(marts["profile_catalogue"], marts["profile_details_history"],
-                                marts["profile_search_terms"], marts["search_term_snapshot"],
-                                marts["discovered_profiles"]),
-               f"{out}/profiles_with_latest_details", "username")
-    marts["profiles_with_latest_details"] = spark.read.parquet(
-        f"{out}/profiles_with_latest_details")
-    check_warehouse(search_raw, profile_raw, out, fail_on_test_failures)
-    counts = {"organic_results": organic.count()}
-    counts.update({name: df.count() for name, df in marts.items()})
-    return counts
+
+def update_warehouse(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame, seed_versions: DataFrame,
+                     out: str, late_scrapes: bool = False, fail_on_test_failures: bool = False) -> dict[str, int]:
+    """One incremental run: apply new seed versions, add what landed and serve it. Returns the
+    rows added to each mart. On an empty folder it is a first build."""
+    return store_run(spark, search_raw, profile_raw, seed_versions, out, late_scrapes=late_scrapes,
+                     fail_on_test_failures=fail_on_test_failures)[0]
 
 
 def check_warehouse(search_raw: DataFrame, profile_raw: DataFrame, out: str,
-                   fail_on_test_failures: bool = False) -> DataFrame:
-    """Run the declared tests over the raw rows and the marts stored under
-    ``out``, store their report there and return it."""
+                    fail_on_test_failures: bool = False) -> DataFrame:
+    """Run the declared tests over the raw rows and the stored marts, store their report and return it."""
     spark = search_raw.sparkSession
-    marts = {name: spark.read.parquet(f"{out}/{name}") for name in MARTS[1:]}
-    Q.declared_tests({
-        "search_raw": search_raw, "profile_raw": profile_raw,
-        "staged_search": search_raw, "staged_profiles": profile_raw,
-        "organic_results": W.flatten_organic_results(search_raw), **marts,
-    }).write.mode("overwrite").parquet(f"{out}/data_quality_tests")
-    report = spark.read.parquet(f"{out}/data_quality_tests")
+    report = _report(spark, search_raw, profile_raw, NextVersion(spark, out))
     if fail_on_test_failures:
-        failed = report.where(F.col("failures") > 0).collect()
-        if failed:
-            raise RuntimeError("declared tests failed: " + ", ".join(
-                f"{r.relation}.{r.test}({r.columns})={r.failures}" for r in failed))
-    return report
-
-
-def update_warehouse(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame,
-                     seed_versions: DataFrame, out: str) -> dict[str, int]:
-    """One incremental run over a stored warehouse: apply new seed versions,
-    add what landed, rebuild the served table and store the test report.
-    Returns the rows added per mart."""
-    terms = snapshot_seed_versions(spark, seed_versions, out)
-    added = incremental_run(spark, search_raw, profile_raw, out, term_history=terms)
-    check_warehouse(search_raw, profile_raw, out)
-    return added
+        _stop_on_failures(spark, report, out)
+    commit_tables(spark, out, {"data_quality_tests": report})
+    return read_committed(spark, out, "data_quality_tests")
 
 
 def warehouse_build(spark: SparkSession, base: str) -> DataFrame:
     """Full build of the warehouse into a fresh folder of the shared work area."""
-    out = run_folder(spark, "warehouse_build")
-    counts = full_build(spark, read_table(spark, base, "search_raw"),
-                        read_table(spark, base, "profile_raw"),
-                        read_table(spark, base, "term_seed_versions"), out)
-    order = ["search_term_snapshot", "organic_results", "discovered_profiles",
-             "profile_catalogue", "profile_search_terms", "profile_details_history",
-             "profiles_with_latest_details"]
-    return spark.createDataFrame([(name, int(counts[name])) for name in order],
-                                 "relation string, rows bigint")
+    counts = full_build(spark, read_table(spark, base, "search_raw"), read_table(spark, base, "profile_raw"),
+                        read_table(spark, base, "term_seed_versions"), run_folder(spark, "warehouse_build"))
+    return spark.createDataFrame([(name, int(counts[name])) for name in RELATIONS], "relation string, rows bigint")
 
 
 def loss_report(full: DataFrame, incremental: DataFrame, mark: Column) -> DataFrame:

@@ -3,7 +3,7 @@ deliveries, accepted values and the declared tests of the warehouse build."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import payloads as P
@@ -99,62 +99,70 @@ def check_accepted_status(spark: SparkSession, base: str) -> DataFrame:
                              read_table(spark, base, "api_requests"))
 
 
-def declared_tests(relations: dict[str, DataFrame], needle: str = PROFILE_HOST_NEEDLE) -> DataFrame:
+#: the declared tests: required columns, a unique column or combination, and text that a column must contain
+DECLARED_TESTS = {
+    "search_raw": {"not_null": ["id", "search_term_id", "data"], "unique": "id"},
+    "profile_raw": {"not_null": ["id", "profile_id", "data"], "unique": "id"},
+    "staged_search": {"not_null": ["id", "search_term_id"], "unique": "id"},
+    "organic_results": {"not_null": ["url"], "contains": ("url", PROFILE_HOST_NEEDLE)},
+    "staged_profiles": {"not_null": ["id", "profile_id"], "unique": "id"},
+    "profile_catalogue": {"not_null": ["id", "username"], "unique": "id"},
+    "discovered_profiles": {"not_null": ["username", "search_term_id"],
+                            "combination": ["username", "search_term_id"]},
+    "profile_details_history": {"not_null": ["id", "profile_id", "created_at"], "unique": "id"},
+    "profile_search_terms": {"not_null": ["profile_id", "search_term_id"]},
+    "profiles_with_latest_details": {"not_null": ["profile_id"], "unique": "profile_id"},
+}
+#: staged relations hold the rows of a raw table unchanged
+STAGED = {"staged_search": "search_raw", "staged_profiles": "profile_raw"}
+
+
+def declared_tests(relations: dict[str, DataFrame]) -> DataFrame:
     """The 30 declared tests over raw, staged and built relations, one failure
     count per (relation, test, columns); each relation is read once."""
-    r = relations
-    return Q.union_all([
-        Q.relation_tests(r["search_raw"], "search_raw", ["id", "search_term_id", "data"], "id"),
-        Q.relation_tests(r["profile_raw"], "profile_raw", ["id", "profile_id", "data"], "id"),
-        Q.relation_tests(r["staged_search"], "staged_search", ["id", "search_term_id"], "id"),
-        Q.relation_tests(r["organic_results"], "organic_results", ["url"],
-                         expression=("url", F.col("url").contains(needle))),
-        Q.relation_tests(r["staged_profiles"], "staged_profiles", ["id", "profile_id"], "id"),
-        Q.relation_tests(r["profile_catalogue"], "profile_catalogue", ["id", "username"], "id"),
-        Q.relation_tests(r["discovered_profiles"], "discovered_profiles",
-                         ["username", "search_term_id"],
-                         combination=["username", "search_term_id"]),
-        Q.relation_tests(r["profile_details_history"], "profile_details_history",
-                         ["id", "profile_id", "created_at"], "id"),
-        Q.relation_tests(r["profile_search_terms"], "profile_search_terms",
-                         ["profile_id", "search_term_id"]),
-        Q.relation_tests(r["profiles_with_latest_details"], "profiles_with_latest_details",
-                         ["profile_id"], "profile_id"),
-    ])
+    def expression(tests):
+        return (tests["contains"][0], F.col(tests["contains"][0]).contains(tests["contains"][1])) \
+            if "contains" in tests else None
+    return Q.union_all([Q.relation_tests(relations[name], name, tests["not_null"], tests.get("unique"),
+                                         tests.get("combination"), expression(tests))
+                        for name, tests in DECLARED_TESTS.items()])
 
 
-def declared_tests_one_by_one(relations: dict[str, DataFrame],
-                              needle: str = PROFILE_HOST_NEEDLE) -> DataFrame:
-    """The same report with one aggregation per test (slower; kept as a check)."""
-    r = relations
-    t = [
-        Q.test_unique(r["search_raw"], "search_raw", "id"),
-        *[Q.test_not_null(r["search_raw"], "search_raw", c) for c in ["id", "search_term_id", "data"]],
-        Q.test_unique(r["profile_raw"], "profile_raw", "id"),
-        *[Q.test_not_null(r["profile_raw"], "profile_raw", c) for c in ["id", "profile_id", "data"]],
-        Q.test_unique(r["staged_search"], "staged_search", "id"),
-        *[Q.test_not_null(r["staged_search"], "staged_search", c) for c in ["id", "search_term_id"]],
-        Q.test_not_null(r["organic_results"], "organic_results", "url"),
-        Q.test_expression(r["organic_results"], "organic_results", "url",
-                          F.col("url").contains(needle)),
-        Q.test_unique(r["staged_profiles"], "staged_profiles", "id"),
-        *[Q.test_not_null(r["staged_profiles"], "staged_profiles", c) for c in ["id", "profile_id"]],
-        Q.test_unique(r["profile_catalogue"], "profile_catalogue", "id"),
-        *[Q.test_not_null(r["profile_catalogue"], "profile_catalogue", c) for c in ["id", "username"]],
-        *[Q.test_not_null(r["discovered_profiles"], "discovered_profiles", c)
-          for c in ["username", "search_term_id"]],
-        Q.test_unique_combination(r["discovered_profiles"], "discovered_profiles",
-                                  ["username", "search_term_id"]),
-        Q.test_unique(r["profile_details_history"], "profile_details_history", "id"),
-        *[Q.test_not_null(r["profile_details_history"], "profile_details_history", c)
-          for c in ["id", "profile_id", "created_at"]],
-        *[Q.test_not_null(r["profile_search_terms"], "profile_search_terms", c)
-          for c in ["profile_id", "search_term_id"]],
-        Q.test_unique(r["profiles_with_latest_details"], "profiles_with_latest_details", "profile_id"),
-        Q.test_not_null(r["profiles_with_latest_details"], "profiles_with_latest_details",
-                        "profile_id"),
-    ]
-    return Q.union_all(t)
+def row_test_figures(relation: str) -> dict[str, Column]:
+    """Failure counts of a relation's declared row tests, as aggregates to take while it is written."""
+    tests = DECLARED_TESTS.get(relation, {})
+    figures = {f"not_null {c}": F.count_if(F.col(c).isNull()) for c in tests.get("not_null", [])}
+    if "contains" in tests:
+        column, text = tests["contains"]
+        figures[f"expression {column}"] = F.count_if(~F.coalesce(F.col(column).contains(text), F.lit(True)))
+    return figures
+
+
+def tests_of_stored(spark: SparkSession, relations: dict[str, DataFrame], figures: dict[str, dict]) -> DataFrame:
+    """The report of :func:`declared_tests` for tables whose row tests were counted as they were written.
+
+    Only key columns are read, to find repeated keys, and of the raw tables the
+    row groups that hold NULLs. ``figures`` has the counts by relation.
+    """
+    rows, checks = [], []
+    for relation, tests in DECLARED_TESTS.items():
+        if relation in STAGED:
+            continue
+        if relation in figures:
+            rows += [(relation, *name.split(" "), int(figures[relation][name])) for name in row_test_figures(relation)]
+        else:
+            checks += [Q.test_not_null(relations[relation].where(F.col(c).isNull()), relation, c)
+                       for c in tests["not_null"]]
+        if "unique" in tests:
+            checks.append(Q.test_unique(relations[relation], relation, tests["unique"]))
+        if "combination" in tests:
+            checks.append(Q.test_unique_combination(relations[relation], relation, tests["combination"]))
+    rows += [tuple(row) for row in Q.union_all(checks).collect()]  # one row for each test
+    for staged, raw in STAGED.items():
+        tests = DECLARED_TESTS[staged]
+        rows += [(staged, test, column, failures) for relation, test, column, failures in rows
+                 if relation == raw and (test == "unique" or column in tests["not_null"])]
+    return spark.createDataFrame(rows, "relation string, test string, columns string, failures long")
 
 
 def warehouse_relations(spark: SparkSession, base: str, materialize: bool = False,

@@ -23,7 +23,7 @@ from vitrine.operators.changes import new_keys_only
 from vitrine.operators.history import open_versions
 from vitrine.operators.latest import latest_per_key
 from vitrine.plans.settings import PROFILE_HOST_NEEDLE, PROFILE_URL_PREFIX
-from vitrine.sources.tables import dedupe_deliveries, read_table
+from vitrine.sources.tables import dedupe_documents, read_table
 
 SEED_COLUMNS = ["category", "search_term", "search_term_en", "country"]
 
@@ -54,7 +54,7 @@ def search_elements(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per element of each search's ``organicResults`` array, with its
     0-based ``position`` and the element as a VARIANT. Repeated deliveries of a
     search id count once; searches without an array give no row."""
-    searches = dedupe_deliveries(raw, "id") if dedupe else raw
+    searches = dedupe_documents(raw, "id") if dedupe else raw
     arr = P.variant_array(P.variant_field(P.parse_document("data"), "organicResults"))
     return searches.select(
         F.col("id").alias("search_result_id"), "search_term_id", "country_code", "loaded_at",
@@ -124,7 +124,7 @@ def type_profile_payloads(raw: DataFrame, dedupe: bool = True, int_cast=None) ->
 
     ``int_cast`` replaces the integer cast rule (default: strict digits)."""
     int_cast = int_cast or strict_int
-    rows = ((dedupe_deliveries(raw, "id") if dedupe else raw)
+    rows = ((dedupe_documents(raw, "id") if dedupe else raw)
             .select(F.col("id").alias("raw_profile_id"), "profile_id",
                     F.col("loaded_at").alias("created_at"), "data"))
     return (P.with_parsed(rows, P.parse_profile_payload("data", check=True), "_p")
@@ -150,10 +150,14 @@ def payload_rejects(raw: DataFrame) -> DataFrame:
     been reduced to its failures: the shuffle carries ids and a (mostly empty)
     failure list rather than the landed document.
     """
-    failures = (type_profile_payloads(raw, dedupe=False)
-                .select("raw_profile_id", "profile_id", "_failures")
-                .dropDuplicates(["raw_profile_id"]))
-    return (failures.select("raw_profile_id", "profile_id", F.explode("_failures").alias("f"))
+    return failed_values(type_profile_payloads(raw, dedupe=False)
+                         .select("raw_profile_id", "profile_id", "_failures")
+                         .dropDuplicates(["raw_profile_id"]))
+
+
+def failed_values(typed: DataFrame) -> DataFrame:
+    """The quarantined values of typed scrapes, one row each."""
+    return (typed.select("raw_profile_id", "profile_id", F.explode("_failures").alias("f"))
             .select("raw_profile_id", "profile_id", "f.json_key", "f.value"))
 
 

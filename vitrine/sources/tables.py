@@ -7,7 +7,9 @@ table lives at ``<base>/<name>.parquet`` (a file or a folder of part files).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _I, _TS = T.StringType(), T.LongType(), T.IntegerType(), T.TimestampType()
@@ -73,3 +75,36 @@ def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
 def dedupe_deliveries(df: DataFrame, *key: str) -> DataFrame:
     """Keep one row per delivery key; landed copies of a key are identical."""
     return df.dropDuplicates(list(key))
+
+
+#: positions of repeated rows that are sent to every worker, at about 100 bytes each
+MAX_REPEATS = 2_000_000
+
+
+def dedupe_documents(landed: DataFrame, key: str) -> DataFrame:
+    """Keep one row per delivery key of a landing table without moving its documents.
+
+    A first pass reads the key column only and finds the repeated rows by their
+    position in the files. They are few and are sent to the scan, which skips
+    them. Beyond ``MAX_REPEATS``, and for rows that don't come straight from
+    files, whole rows are compared by key instead. Rows without a key are kept
+    once.
+    """
+    try:
+        placed = landed.select(F.col(key).alias("_key"), F.xxhash64("_metadata.file_path").alias("_file"),
+                               F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return dedupe_deliveries(landed, key)
+    first = (placed.groupBy(F.col("_key").alias("_same"))
+             .agg(F.count(F.lit(1)).alias("_copies"), F.min(F.struct("_file", "_row")).alias("_first"))
+             .where(F.col("_copies") > 1))
+    repeats = (placed.join(first, F.col("_key").eqNullSafe(F.col("_same")))
+               .where(F.struct("_file", "_row") != F.col("_first")).select("_file", "_row"))
+    found = repeats.count()
+    if found > MAX_REPEATS:
+        return dedupe_deliveries(landed, key)
+    if not found:
+        return landed
+    here = ((F.xxhash64(landed["_metadata.file_path"]) == F.col("_file"))
+            & (landed["_metadata.row_index"] == F.col("_row")))
+    return landed.join(F.broadcast(repeats), here, "left_anti")

@@ -1,24 +1,33 @@
-"""All-or-nothing writes of the next state of several tables.
+"""Stored tables that change together: readers see all of a change or none of it.
 
-Parquet has no transactions, so a change that must replace several tables
-together (a cascading delete, a restricted delete, applied edits) writes
-every table under a fresh version folder and writes a commit marker last:
+A version is published by one small file, written last, that names the folders
+holding each table:
 
-    <root>/v=<version>/<table>/...
-    <root>/v=<version>/_COMMITTED
+    <root>/v=<version>/<table>/...            a table written whole, or rows added to it
+    <root>/v=<version>/<table>/part=<k>/...   the changed parts of a table kept in parts
+    <root>/v=<version>/_COMMITTED             JSON: folders by table and part, and figures
 
-Readers take the newest version that has the marker, so a change that fails
-half-way is never seen, and the previous state stays readable. Versions are
-never rewritten; retiring old ones is left to the table's owner.
+Folders of earlier versions stay in use, so adding rows or changing a few keys
+writes only what is new. A run that stops half-way publishes nothing: readers
+keep the version before it, and the run is simply started again. Folders are
+never rewritten. Retiring those that no version names is left to their owner.
+
+One writer works at a time. A version that another run has overtaken is refused.
 """
 
 from __future__ import annotations
 
+import json
 import time
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
+#: parts of a table kept by key; a power of two
+PARTS = 64
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,43 +42,183 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+@dataclass
+class Version:
+    """Folders under the root by table and part, and the figures recorded with them."""
+    number: int = 0
+    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    figures: dict[str, dict] = field(default_factory=dict)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers under ``root``, oldest first."""
     hroot, fs = _fs(spark, root)
     if not fs.exists(hroot):
         return []
-    out = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker, _ = _fs(spark, f"{root}/{name}/{MARKER}")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
+    names = [s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory()]
+    return sorted(int(name[2:]) for name in names
+                  if name.startswith("v=") and exists(spark, f"{root}/{name}/{MARKER}"))
+
+
+def latest_version(spark: SparkSession, root: str) -> Version:
+    """The newest committed version; number 0 without tables if there is none."""
+    done = committed_versions(spark, root)
+    if not done:
+        return Version()
+    marker, fs = _fs(spark, f"{root}/v={done[-1]}/{MARKER}")
+    stream = fs.open(marker)
+    try:
+        return Version(done[-1], **json.loads(bytes(stream.readAllBytes())))
+    finally:
+        stream.close()
+
+
+def part_of(key: str | Column) -> Column:
+    """The part that holds a key's rows."""
+    return F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+
+
+class NextVersion:
+    """The version after the committed one, visible to readers from ``commit`` on.
+
+    Tables that are not written stay as they are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, number: int | None = None):
+        self.spark, self.root, self.before = spark, root, latest_version(spark, root)
+        # the time in microseconds: a run started again never meets its predecessor's files
+        self.number = number if number is not None else time.time_ns() // 1000
+        if self.number <= self.before.number:
+            raise ValueError(f"version {self.number} is not after the committed version {self.before.number}")
+        self.folders = {name: {part: list(paths) for part, paths in parts.items()}
+                        for name, parts in self.before.folders.items()}
+        self.figures = {name: dict(figures) for name, figures in self.before.figures.items()}
+        self._writes = 0
+
+    def _write(self, df: DataFrame, name: str, figures: dict[str, Column], parts: bool) -> tuple[str, dict]:
+        self._writes += 1
+        folder = f"v={self.number}/{name}-{self._writes}"
+        seen = Observation()
+        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), *(c.alias(n) for n, c in figures.items()))
+        writer = counted.write.partitionBy("part") if parts else counted.write
+        writer.parquet(f"{self.root}/{folder}")
+        return folder, seen.get
+
+    def write(self, name: str, df: DataFrame, sort_key: str | None = None,
+              figures: dict[str, Column] | None = None) -> dict:
+        """Store ``df`` as the whole table ``name``. Returns its row count and ``figures``, which
+        are aggregates taken while it is written and kept with the version.
+
+        Sorting within partitions by a lookup key (no shuffle) gives each row
+        group a narrow key range, so readers that filter on the key skip most.
+        """
+        df = df.sortWithinPartitions(sort_key) if sort_key else df
+        folder, seen = self._write(df, name, figures or {}, parts=False)
+        self.folders[name], self.figures[name] = {"": [folder]}, seen
+        return seen
+
+    def append(self, name: str, df: DataFrame, sort_key: str | None = None,
+               figures: dict[str, Column] | None = None) -> dict:
+        """Store ``df`` as further rows of ``name``. Returns the figures of the new rows; the
+        caller merges them into ``self.figures`` (row counts are added here)."""
+        if name not in self.folders:
+            return self.write(name, df, sort_key, figures)
+        df = df.sortWithinPartitions(sort_key) if sort_key else df
+        folder, seen = self._write(df, name, figures or {}, parts=False)
+        if seen["rows"]:
+            self.folders[name].setdefault("", []).append(folder)
+            self.figures[name]["rows"] += seen["rows"]
+        return seen
+
+    def write_parts(self, name: str, df: DataFrame, key: str) -> None:
+        """Store ``df`` as the whole table ``name``, kept in parts by ``key``."""
+        folder, parts = self._write_dealt(name, df, key)
+        # the columns of a table without rows are read from an empty folder
+        self.folders[name] = ({str(part): [f"{folder}/part={part}"] for part in parts}
+                              or {"": [self._write(df.limit(0), name, {}, parts=False)[0]]})
+
+    def append_parts(self, name: str, df: DataFrame, key: str) -> None:
+        """Store ``df`` as further rows of a table kept in parts."""
+        folder, parts = self._write_dealt(name, df, key)
+        for part in parts:
+            self.folders[name].setdefault(str(part), []).append(f"{folder}/part={part}")
+
+    def change_parts(self, name: str, key: str, touched: list[int],
+                     change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the ``touched`` parts of a table as ``change`` of their rows. No other part is
+        read or written, so ``change`` must keep to keys of these parts."""
+        if not touched:
+            return
+        folder, parts = self._write_dealt(name, change(self.table(name, touched)), key)
+        kept = {part: paths for part, paths in self.folders[name].items() if part not in map(str, touched)}
+        kept |= {str(part): [f"{folder}/part={part}"] for part in parts}
+        self.folders[name] = kept or {"": [self._write(self.table(name).limit(0), name, {}, parts=False)[0]]}
+
+    def _write_dealt(self, name: str, df: DataFrame, key: str) -> tuple[str, list[int]]:
+        dealt = df.withColumn("part", part_of(key)).repartition("part")
+        folder, seen = self._write(dealt, name, {"parts": F.collect_set("part")}, parts=True)
+        return folder, seen["parts"] or []
+
+    def table(self, name: str, parts: list[int] | None = None) -> DataFrame | None:
+        """``name`` as this version will publish it, or only some of its parts."""
+        return _read(self.spark, self.root, self.folders, name, parts)
+
+    def added(self, name: str) -> DataFrame:
+        """The rows of ``name`` that this run wrote."""
+        mine = {part: [path for path in paths if path.startswith(f"v={self.number}/")]
+                for part, paths in self.folders[name].items()}
+        if any(mine.values()):
+            return _read(self.spark, self.root, {name: mine}, name)
+        return self.table(name).limit(0)
+
+    def commit(self) -> int:
+        """Publish the version and return its number."""
+        newest = committed_versions(self.spark, self.root)
+        if newest and newest[-1] != self.before.number:
+            raise RuntimeError(f"version {newest[-1]} was committed while this run worked on {self.before.number}")
+        text = json.dumps({"folders": self.folders, "figures": self.figures})
+        draft, fs = _fs(self.spark, f"{self.root}/v={self.number}/{MARKER}.draft")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        marker, _ = _fs(self.spark, f"{self.root}/v={self.number}/{MARKER}")
+        if not fs.rename(draft, marker):
+            raise RuntimeError(f"version {self.number} could not be committed under {self.root}")
+        return self.number
+
+
+def _read(spark: SparkSession, root: str, folders: dict, name: str, parts: list[int] | None = None) -> DataFrame | None:
+    if name not in folders:
+        return None
+    held = folders[name]
+    wanted = [path for part, paths in held.items() if parts is None or part in map(str, parts) for path in paths]
+    if wanted:
+        return spark.read.parquet(*(f"{root}/{path}" for path in wanted))
+    return spark.read.parquet(f"{root}/{next(iter(held.values()))[0]}").limit(0)
 
 
 def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                   version: int | None = None) -> int:
-    """Write every table of ``tables`` as the next version; returns its number.
+    """Write every table of ``tables`` whole and publish them together; returns the version.
 
-    The version number defaults to the current time in microseconds, so it
-    grows across runs; it must be greater than every committed version.
+    Its number defaults to the current time in microseconds, so it grows across
+    runs; it must be greater than every committed version. Other tables under
+    ``root`` stay as they are.
     """
-    done = committed_versions(spark, root)
-    version = version if version is not None else time.time_ns() // 1000
-    if done and version <= done[-1]:
-        raise ValueError(f"version {version} is not after the committed version {done[-1]}")
-    folder = f"{root}/v={version}"
+    following = NextVersion(spark, root, version)
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    marker, fs = _fs(spark, f"{folder}/{MARKER}")
-    fs.create(marker, False).close()
-    return version
+        following.write(name, df)
+    return following.commit()
+
+
+def find_committed(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The table ``name`` as of the newest committed version, if there is one."""
+    return _read(spark, root, latest_version(spark, root).folders, name)
 
 
 def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` as of the newest committed version."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root}/v={versions[-1]}/{name}")
+    found = find_committed(spark, root, name)
+    if found is None:
+        raise FileNotFoundError(f"no committed table {name} under {root}")
+    return found

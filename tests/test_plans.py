@@ -7,8 +7,10 @@ import io
 
 import pytest
 
+from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
 from vitrine.plans import operational, warehouse
+from vitrine.sources.tables import read_table
 
 CORE = [warehouse.organic_results, warehouse.discovered_profiles, warehouse.profile_catalogue,
         warehouse.profile_search_terms, warehouse.profile_details_history,
@@ -43,11 +45,28 @@ def test_top_one_per_key_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.fixture(scope="module")
+def landed_in_many_files(spark, tmp_path_factory):
+    """The raw tables with some rows repeated, in more files than there are cores."""
+    base = str(tmp_path_factory.mktemp("landed"))
+    for name in ["search_raw", "profile_raw", "term_seed_versions"]:
+        rows = read_table(spark, data_dir("sf0.01"), name)
+        repeated = rows.where("id % 9 = 0") if "id" in rows.columns else rows.limit(0)
+        rows.unionByName(repeated).repartition(12).write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
+@pytest.mark.parametrize("job", [warehouse.organic_results, warehouse.profile_details_history],
+                         ids=lambda job: job.__name__)
+def test_repeated_documents_are_skipped_in_the_scan(spark, job, landed_in_many_files):
+    assert_same_rows(rows_of_spark(job(spark, landed_in_many_files)), rows_of_spark(job(spark, data_dir("sf0.01"))))
+
+
 @pytest.mark.parametrize("job", [warehouse.discovered_profiles, warehouse.profile_catalogue,
                                  warehouse.profile_search_terms, warehouse.latest_details_by_username,
                                  warehouse.profiles_with_latest_details, warehouse.organic_results,
                                  warehouse.profile_details_history], ids=lambda job: job.__name__)
-def test_landed_documents_are_not_shuffled(spark, job):
-    plan = plan_of(job(spark, data_dir("sf0.01")))
+def test_landed_documents_are_not_shuffled(spark, job, landed_in_many_files):
+    plan = plan_of(job(spark, landed_in_many_files))
     moved = [part for part in plan.split("\n\n") if part.startswith("(") and "Exchange" in part.splitlines()[0]]
     assert moved and all(" data#" not in part and "[data#" not in part for part in moved)

@@ -87,9 +87,12 @@ def dedupe_documents(landed: DataFrame, key: str) -> DataFrame:
     A first pass reads the key column only and finds the repeated rows by their
     position in the files. They are few and are sent to the scan, which skips
     them. Beyond ``MAX_REPEATS``, and for rows that don't come straight from
-    files, whole rows are compared by key instead. Rows without a key are kept
-    once.
+    files, whole rows are compared by key instead. So is a table that fewer
+    tasks scan than there are cores: moving it is cheap and deals its parsing
+    over all of them. Rows without a key are kept once.
     """
+    if landed.select(key).rdd.getNumPartitions() < landed.sparkSession.sparkContext.defaultParallelism:
+        return dedupe_deliveries(landed, key)
     try:
         placed = landed.select(F.col(key).alias("_key"), F.xxhash64("_metadata.file_path").alias("_file"),
                                F.col("_metadata.row_index").alias("_row"))

@@ -5,7 +5,7 @@ holding each table:
 
     <root>/v=<version>/<table>/...            a table written whole, or rows added to it
     <root>/v=<version>/<table>/part=<k>/...   the changed parts of a table kept in parts
-    <root>/v=<version>/_COMMITTED             JSON: folders by table and part, and figures
+    <root>/v=<version>/_COMMITTED             JSON: folders by table and part, schemas and figures
 
 Folders of earlier versions stay in use, so adding rows or changing a few keys
 writes only what is new. A run that stops half-way publishes nothing: readers
@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MARKER = "_COMMITTED"
 #: parts of a table kept by key; a power of two
@@ -44,9 +45,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class Version:
-    """Folders under the root by table and part, and the figures recorded with them."""
+    """Folders under the root by table and part, the tables' schemas, and figures recorded with them."""
     number: int = 0
     folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
     figures: dict[str, dict] = field(default_factory=dict)
 
 
@@ -92,12 +94,14 @@ class NextVersion:
             raise ValueError(f"version {self.number} is not after the committed version {self.before.number}")
         self.folders = {name: {part: list(paths) for part, paths in parts.items()}
                         for name, parts in self.before.folders.items()}
+        self.schemas = dict(self.before.schemas)
         self.figures = {name: dict(figures) for name, figures in self.before.figures.items()}
         self._writes = 0
 
     def _write(self, df: DataFrame, name: str, figures: dict[str, Column], parts: bool) -> tuple[str, dict]:
         self._writes += 1
         folder = f"v={self.number}/{name}-{self._writes}"
+        self.schemas[name] = (df.drop("part") if parts else df).schema.jsonValue()
         seen = Observation()
         counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), *(c.alias(n) for n, c in figures.items()))
         writer = counted.write.partitionBy("part") if parts else counted.write
@@ -132,51 +136,42 @@ class NextVersion:
 
     def write_parts(self, name: str, df: DataFrame, key: str) -> None:
         """Store ``df`` as the whole table ``name``, kept in parts by ``key``."""
-        folder, parts = self._write_dealt(name, df, key)
-        # the columns of a table without rows are read from an empty folder
-        self.folders[name] = ({str(part): [f"{folder}/part={part}"] for part in parts}
-                              or {"": [self._write(df.limit(0), name, {}, parts=False)[0]]})
+        self.folders[name] = {}
+        self.append_parts(name, df, key)
 
     def append_parts(self, name: str, df: DataFrame, key: str) -> None:
         """Store ``df`` as further rows of a table kept in parts."""
-        folder, parts = self._write_dealt(name, df, key)
-        for part in parts:
-            self.folders[name].setdefault(str(part), []).append(f"{folder}/part={part}")
+        for part, path in self._write_dealt(name, df, key).items():
+            self.folders[name].setdefault(part, []).append(path)
 
     def change_parts(self, name: str, key: str, touched: list[int],
                      change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the ``touched`` parts of a table as ``change`` of their rows. No other part is
         read or written, so ``change`` must keep to keys of these parts."""
-        if not touched:
-            return
-        folder, parts = self._write_dealt(name, change(self.table(name, touched)), key)
-        kept = {part: paths for part, paths in self.folders[name].items() if part not in map(str, touched)}
-        kept |= {str(part): [f"{folder}/part={part}"] for part in parts}
-        self.folders[name] = kept or {"": [self._write(self.table(name).limit(0), name, {}, parts=False)[0]]}
-
-    def _write_dealt(self, name: str, df: DataFrame, key: str) -> tuple[str, list[int]]:
+        if touched:
+            changed = self._write_dealt(name, change(self.table(name, touched)), key)
+            kept = {part: paths for part, paths in self.folders[name].items() if int(part) not in touched}
+            self.folders[name] = kept | {part: [path] for part, path in changed.items()}
+
+    def _write_dealt(self, name: str, df: DataFrame, key: str) -> dict[str, str]:
         dealt = df.withColumn("part", part_of(key)).repartition("part")
         folder, seen = self._write(dealt, name, {"parts": F.collect_set("part")}, parts=True)
-        return folder, seen["parts"] or []
+        return {str(part): f"{folder}/part={part}" for part in seen["parts"] or []}
 
     def table(self, name: str, parts: list[int] | None = None) -> DataFrame | None:
         """``name`` as this version will publish it, or only some of its parts."""
-        return _read(self.spark, self.root, self.folders, name, parts)
+        return _read(self.spark, self.root, self, name, lambda part, _: parts is None or int(part) in parts)
 
     def added(self, name: str) -> DataFrame:
         """The rows of ``name`` that this run wrote."""
-        mine = {part: [path for path in paths if path.startswith(f"v={self.number}/")]
-                for part, paths in self.folders[name].items()}
-        if any(mine.values()):
-            return _read(self.spark, self.root, {name: mine}, name)
-        return self.table(name).limit(0)
+        return _read(self.spark, self.root, self, name, lambda _, path: path.startswith(f"v={self.number}/"))
 
     def commit(self) -> int:
         """Publish the version and return its number."""
         newest = committed_versions(self.spark, self.root)
         if newest and newest[-1] != self.before.number:
             raise RuntimeError(f"version {newest[-1]} was committed while this run worked on {self.before.number}")
-        text = json.dumps({"folders": self.folders, "figures": self.figures})
+        text = json.dumps({"folders": self.folders, "schemas": self.schemas, "figures": self.figures})
         draft, fs = _fs(self.spark, f"{self.root}/v={self.number}/{MARKER}.draft")
         stream = fs.create(draft, False)
         stream.write(bytearray(text.encode()))
@@ -187,14 +182,13 @@ class NextVersion:
         return self.number
 
 
-def _read(spark: SparkSession, root: str, folders: dict, name: str, parts: list[int] | None = None) -> DataFrame | None:
-    if name not in folders:
+def _read(spark: SparkSession, root: str, version: Version | NextVersion, name: str,
+          wanted: Callable[[str, str], bool] = lambda part, path: True) -> DataFrame | None:
+    if name not in version.folders:
         return None
-    held = folders[name]
-    wanted = [path for part, paths in held.items() if parts is None or part in map(str, parts) for path in paths]
-    if wanted:
-        return spark.read.parquet(*(f"{root}/{path}" for path in wanted))
-    return spark.read.parquet(f"{root}/{next(iter(held.values()))[0]}").limit(0)
+    schema = T.StructType.fromJson(version.schemas[name])
+    paths = [f"{root}/{path}" for part, held in version.folders[name].items() for path in held if wanted(part, path)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
@@ -213,7 +207,7 @@ def commit_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
 
 def find_committed(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The table ``name`` as of the newest committed version, if there is one."""
-    return _read(spark, root, latest_version(spark, root).folders, name)
+    return _read(spark, root, latest_version(spark, root), name)
 
 
 def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:

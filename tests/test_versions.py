@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from vitrine.plans import access, operational
+from vitrine.plans import access, operational, refresh
 from vitrine.sources.versions import commit_tables, committed_versions, read_committed
 
 
 def test_purge_commits_three_tables_together(spark):
     base = data_dir("sf0.01")
     root = tempfile.mkdtemp(prefix="store-")
-    operational.commit_purge(spark, base, root)
+    refresh.commit_purge(spark, base, root)
     profiles = read_committed(spark, root, "op_profiles")
     links = read_committed(spark, root, "profile_keyword_links")
     details = read_committed(spark, root, "op_profile_details")

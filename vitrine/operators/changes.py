@@ -78,20 +78,20 @@ def new_keys_only(target: DataFrame | None, batch: DataFrame, key: list[str]) ->
 MAX_SENT_IDS = 5_000_000
 
 
-def rows_with_new_ids(landed: DataFrame, known: DataFrame | None, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """The rows of a landing table whose id is not in ``known``, and their distinct ids.
+def rows_with_new_ids(landed: DataFrame, known: DataFrame | None, *key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a landing table whose ``key`` is not in ``known``, and their distinct keys.
 
-    Ids are compared in a pass over the id column alone. The range of the new
-    ids then prunes the scan, so documents read before are not read again. With
-    no ``known`` ids every row is new.
+    Keys are compared in a pass over their columns alone. The range of the new
+    ones then prunes the scan, so documents read before are not read again.
+    With no ``known`` keys every row is new.
     """
-    ids = landed.select(key).distinct()
+    ids = landed.select(*key).distinct()
     if known is None:
         return landed, ids
     work_dir(landed.sparkSession)
-    ids = ids.join(known.select(key), key, "left_anti").checkpoint()
-    span = ids.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("least"), F.max(key).alias("greatest")).first()
+    ids = ids.join(known.select(*key), list(key), "left_anti").checkpoint()
+    span = ids.agg(F.count(F.lit(1)).alias("n"), F.min(key[0]).alias("least"), F.max(key[0]).alias("greatest")).first()
     if not span["n"]:
         return landed.where(F.lit(False)), ids
-    near = landed.where(F.col(key).between(span["least"], span["greatest"]))
-    return near.join(F.broadcast(ids) if span["n"] <= MAX_SENT_IDS else ids, key, "left_semi"), ids
+    near = landed.where(F.col(key[0]).between(span["least"], span["greatest"]))
+    return near.join(F.broadcast(ids) if span["n"] <= MAX_SENT_IDS else ids, list(key), "left_semi"), ids

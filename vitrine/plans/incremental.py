@@ -93,7 +93,7 @@ def add_seed_versions(run: NextVersion, seed_versions: DataFrame) -> DataFrame:
 def add_searches(run: NextVersion, search_raw: DataFrame, rebuild: bool) -> dict[str, int]:
     """Parse the searches not parsed yet and add what they found to the discoveries, the
     catalogue and the bridge. Returns the rows added to each."""
-    searches, ids = rows_with_new_ids(search_raw, None if rebuild else run.table("parsed_searches"))
+    searches, ids = rows_with_new_ids(search_raw, None if rebuild else run.table("parsed_searches"), "id")
     (run.write if rebuild else run.append)("parsed_searches", ids)
     # stored before anything is derived from it, so that a document is parsed once in its lifetime
     links = W.flatten_organic_results(searches).select("search_result_id", "search_term_id", "country_code", "url")
@@ -118,7 +118,7 @@ def add_scrapes(run: NextVersion, profile_raw: DataFrame, rebuild: bool, late_sc
         landed = profile_raw
     elif late_scrapes:
         known = [run.table(name).select(F.col("raw_profile_id").alias("id")) for name in (history, rejects)]
-        landed, _ = rows_with_new_ids(profile_raw, known[0].unionByName(known[1]))
+        landed, _ = rows_with_new_ids(profile_raw, known[0].unionByName(known[1]), "id")
     else:
         landed = newer_than_mark(profile_raw, before["rows"], before["mark"])
     typed = W.type_profile_payloads(landed).persist(StorageLevel.DISK_ONLY)  # parsed once for both tables
@@ -132,6 +132,20 @@ def add_scrapes(run: NextVersion, profile_raw: DataFrame, rebuild: bool, late_sc
     return {history: seen["rows"]}
 
 
+def fill_warehouse(run: NextVersion, search_raw: DataFrame, profile_raw: DataFrame, seed_versions: DataFrame,
+                   rebuild: bool = False, late_scrapes: bool = False) -> dict[str, int]:
+    """Bring the marts, the served table and the test report of ``run`` up to date. Returns the
+    rows added to each mart."""
+    terms = add_seed_versions(run, seed_versions)
+    added = add_searches(run, search_raw, rebuild) | add_scrapes(run, profile_raw, rebuild, late_scrapes)
+    served = W.serve_profiles(*(run.table(name) for name in ("profile_catalogue", "profile_details_history",
+                                                             "profile_search_terms")),
+                              terms, run.table("discovered_profiles"))
+    _add(run, SERVED, served, "username", rebuild=True)
+    run.write("data_quality_tests", _report(run.spark, search_raw, profile_raw, run))
+    return added
+
+
 def store_run(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame, seed_versions: DataFrame,
               out: str, rebuild: bool = False, late_scrapes: bool = False,
               fail_on_test_failures: bool = False) -> tuple[dict[str, int], dict[str, int]]:
@@ -142,19 +156,12 @@ def store_run(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame
     its test report only: readers keep the tables they had.
     """
     run = NextVersion(spark, out)
-    terms = add_seed_versions(run, seed_versions)
-    added = add_searches(run, search_raw, rebuild) | add_scrapes(run, profile_raw, rebuild, late_scrapes)
-    served = W.serve_profiles(*(run.table(name) for name in ("profile_catalogue", "profile_details_history",
-                                                             "profile_search_terms")),
-                              terms, run.table("discovered_profiles"))
-    _add(run, SERVED, served, "username", rebuild=True)
-    report = _report(spark, search_raw, profile_raw, run)
+    added = fill_warehouse(run, search_raw, profile_raw, seed_versions, rebuild, late_scrapes)
     if fail_on_test_failures:
-        _stop_on_failures(spark, report, out)
-    run.write("data_quality_tests", report)
+        _stop_on_failures(spark, run.table("data_quality_tests"), out)
     run.commit()
-    rows = {name: run.figures[name]["rows"] for name in run.folders}
-    return added, {name: rows[ORGANIC_LINKS if name == "organic_results" else name] for name in RELATIONS}
+    return added, {name: run.figures[ORGANIC_LINKS if name == "organic_results" else name]["rows"]
+                   for name in RELATIONS}
 
 
 def _report(spark: SparkSession, search_raw: DataFrame, profile_raw: DataFrame, state: NextVersion) -> DataFrame:

@@ -44,7 +44,7 @@ def landed_of_kind(landed: DataFrame, kind: str) -> DataFrame:
 
 def split_landed_items(landed: DataFrame) -> DataFrame:
     """One row per payload item of each landed response body (a JSON array)."""
-    items = P.variant_array(P.parse_document("body"))
+    items = P.variant_array(F.try_parse_json("body"))
     return (dedupe_deliveries(landed, "run_id", "ordinal")
             .select("run_id", "kind", "ordinal", F.posexplode(items).alias("item_index", "_item"),
                     "loaded_at")
@@ -52,14 +52,6 @@ def split_landed_items(landed: DataFrame) -> DataFrame:
                     F.to_json("_item").alias("item"), "loaded_at"))
 
 
-def landed_body_rejects(landed: DataFrame) -> DataFrame:
-    """Landed rows whose body is not a JSON array."""
-    body = P.parse_document("body")
-    return (dedupe_deliveries(landed, "run_id", "ordinal")
-            .where(P.variant_array(body).isNull())
-            .select("run_id", "kind", "ordinal", P.json_type(body).alias("json_type")))
-
-
 def run_times(landed: DataFrame) -> DataFrame:
     """Run time of each run: its greatest landing time."""
     return landed.groupBy("run_id").agg(F.max("loaded_at").alias("run_time"))
@@ -119,7 +111,7 @@ def pair_by_position(landed: DataFrame, keywords: DataFrame, dedupe: bool = True
 def extract_usernames(pairs: DataFrame, needle: str = S.PROFILE_HOST_NEEDLE,
                       profiles: bool = True, posts: bool = True, reels: bool = True) -> DataFrame:
     """Distinct (run_id, keyword_id, username) from paired search responses."""
-    payloads = P.variant_array(P.parse_document("body"))
+    payloads = P.variant_array(F.try_parse_json("body"))
     results = (pairs.where(F.col("keyword_id").isNotNull() & (F.col("keyword_id") != 0))
                .select("run_id", "keyword_id", F.explode(payloads).alias("payload"))
                .select("run_id", "keyword_id",
@@ -143,28 +135,37 @@ def found_usernames(landed: DataFrame, keywords: DataFrame, **flags) -> DataFram
     return pairs.join(run_times(searches), "run_id")
 
 
-def apply_discovery_runs(profiles: DataFrame, found: DataFrame) -> DataFrame:
-    """Profile table after applying every discovery run in run order.
-
-    New usernames get status active, created_at = first finding run's time and
-    ids above every stored id, in order of first finding; every found username
-    gets updated_at = last finding run's time. Other fields never change.
-    """
-    seen = (found.groupBy("username")
+def finding_runs(found: DataFrame) -> DataFrame:
+    """The first and the last run that found each username."""
+    return (found.groupBy("username")
             .agg(F.min(F.struct("run_time", "run_id")).alias("first"),
                  F.max(F.struct("run_time", "run_id")).alias("last")))
-    touched = profiles.join(seen, "username", "left")
-    existing = touched.select(
+
+
+def touch_profiles(profiles: DataFrame, seen: DataFrame) -> DataFrame:
+    """Stored profiles, with the last finding run's time as ``updated_at`` of those found again.
+    Other fields never change."""
+    return profiles.join(seen, "username", "left").select(
         "id", "username", "country", "status", "notes", "created_at",
         F.coalesce(F.col("last.run_time"), F.col("updated_at")).alias("updated_at"))
+
+
+def insert_profiles(profiles: DataFrame, seen: DataFrame) -> DataFrame:
+    """A profile for each username that is not stored: active, with the first finding run's time,
+    and ids above every stored id in order of first finding."""
     new = seen.join(profiles.select("username"), "username", "left_anti")
     new = assign_ids(new, "id", [F.col("first.run_time"), F.col("first.run_id"),
                                  F.col("username")], stored_max(profiles))
-    inserted = new.select("id", "username", F.lit(None).cast("string").alias("country"),
-                          F.lit("active").alias("status"), F.lit(None).cast("string").alias("notes"),
-                          F.col("first.run_time").alias("created_at"),
-                          F.col("last.run_time").alias("updated_at"))
-    return existing.unionByName(inserted)
+    return new.select("id", "username", F.lit(None).cast("string").alias("country"),
+                      F.lit("active").alias("status"), F.lit(None).cast("string").alias("notes"),
+                      F.col("first.run_time").alias("created_at"),
+                      F.col("last.run_time").alias("updated_at"))
+
+
+def apply_discovery_runs(profiles: DataFrame, found: DataFrame) -> DataFrame:
+    """Profile table after applying every discovery run in run order."""
+    seen = finding_runs(found)
+    return touch_profiles(profiles, seen).unionByName(insert_profiles(profiles, seen))
 
 
 def apply_discovery_links(links: DataFrame, profiles: DataFrame, found: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ DETAIL_COUNTS = {"followersCount": "followers_count", "followsCount": "following
 def detail_payload_rows(landed: DataFrame) -> DataFrame:
     """One row per payload of each landed details response, with its place in the body and
     ``failures``, the counts that fail their cast."""
-    payloads = P.variant_array(P.parse_document("body"))
+    payloads = P.variant_array(F.try_parse_json("body"))
     p = F.col("payload")
     failures = F.array(*[
         F.when(P.variant_text(p, key).isNotNull() & P.variant_count(p, key).isNull(),
@@ -438,16 +439,6 @@ def keyword_bulk_load(spark: SparkSession, base: str,
     return table
 
 
-def commit_purge(spark: SparkSession, base: str, root: str) -> int:
-    """Delete removed profiles with their links and scrapes, committing the
-    three next tables together under ``root`` (see :mod:`vitrine.sources.versions`)."""
-    profiles, links, details = _tables(spark, base, "op_profiles", "profile_keyword_links",
-                                       "op_profile_details")
-    nxt = purge_removed(profiles, links, details)
-    return commit_tables(spark, root, dict(zip(["op_profiles", "profile_keyword_links",
-                                                "op_profile_details"], nxt)))
-
-
 def commit_keyword_delete(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Delete keywords without a category unless one is still linked; the next
     keyword table is committed only when there is no blocker. Returns the blockers."""

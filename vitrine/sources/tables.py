@@ -81,23 +81,23 @@ def dedupe_deliveries(df: DataFrame, *key: str) -> DataFrame:
 MAX_REPEATS = 2_000_000
 
 
-def dedupe_documents(landed: DataFrame, key: str) -> DataFrame:
+def dedupe_documents(landed: DataFrame, *key: str) -> DataFrame:
     """Keep one row per delivery key of a landing table without moving its documents.
 
-    A first pass reads the key column only and finds the repeated rows by their
+    A first pass reads the key columns only and finds the repeated rows by their
     position in the files. They are few and are sent to the scan, which skips
     them. Beyond ``MAX_REPEATS``, and for rows that don't come straight from
     files, whole rows are compared by key instead. So is a table that fewer
     tasks scan than there are cores: moving it is cheap and deals its parsing
     over all of them. Rows without a key are kept once.
     """
-    if landed.select(key).rdd.getNumPartitions() < landed.sparkSession.sparkContext.defaultParallelism:
-        return dedupe_deliveries(landed, key)
+    if landed.select(*key).rdd.getNumPartitions() < landed.sparkSession.sparkContext.defaultParallelism:
+        return dedupe_deliveries(landed, *key)
     try:
-        placed = landed.select(F.col(key).alias("_key"), F.xxhash64("_metadata.file_path").alias("_file"),
+        placed = landed.select(F.struct(*key).alias("_key"), F.xxhash64("_metadata.file_path").alias("_file"),
                                F.col("_metadata.row_index").alias("_row"))
     except AnalysisException:
-        return dedupe_deliveries(landed, key)
+        return dedupe_deliveries(landed, *key)
     first = (placed.groupBy(F.col("_key").alias("_same"))
              .agg(F.count(F.lit(1)).alias("_copies"), F.min(F.struct("_file", "_row")).alias("_first"))
              .where(F.col("_copies") > 1))
@@ -105,7 +105,7 @@ def dedupe_documents(landed: DataFrame, key: str) -> DataFrame:
                .where(F.struct("_file", "_row") != F.col("_first")).select("_file", "_row"))
     found = repeats.count()
     if found > MAX_REPEATS:
-        return dedupe_deliveries(landed, key)
+        return dedupe_deliveries(landed, *key)
     if not found:
         return landed
     here = ((F.xxhash64(landed["_metadata.file_path"]) == F.col("_file"))

@@ -144,17 +144,22 @@ class NextVersion:
         for part, path in self._write_dealt(name, df, key).items():
             self.folders[name].setdefault(part, []).append(path)
 
-    def change_parts(self, name: str, key: str, touched: list[int],
-                     change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the ``touched`` parts of a table as ``change`` of their rows. No other part is
-        read or written, so ``change`` must keep to keys of these parts."""
-        if touched:
-            changed = self._write_dealt(name, change(self.table(name, touched)), key)
-            kept = {part: paths for part, paths in self.folders[name].items() if int(part) not in touched}
+    def replace_parts(self, name: str, df: DataFrame, key: str, parts: list[int]) -> None:
+        """Store ``df`` as the new content of some ``parts`` of a table. No other part is written,
+        so ``df`` must hold keys of these parts only."""
+        if parts:
+            changed = self._write_dealt(name, df, key)
+            kept = {part: paths for part, paths in self.folders[name].items() if int(part) not in parts}
             self.folders[name] = kept | {part: [path] for part, path in changed.items()}
 
+    def adopt(self, name: str, path: str, schema: T.StructType) -> None:
+        """Make the files at ``path`` the first rows of ``name``, without copying them."""
+        self.folders[name], self.schemas[name] = {"": [path]}, schema.jsonValue()
+        self.figures[name] = {"rows": 0}
+
     def _write_dealt(self, name: str, df: DataFrame, key: str) -> dict[str, str]:
-        dealt = df.withColumn("part", part_of(key)).repartition("part")
+        # parts of any size are written by tasks of similar size
+        dealt = df.withColumn("part", part_of(key)).hint("rebalance", "part")
         folder, seen = self._write(dealt, name, {"parts": F.collect_set("part")}, parts=True)
         return {str(part): f"{folder}/part={part}" for part in seen["parts"] or []}
 
@@ -187,7 +192,7 @@ def _read(spark: SparkSession, root: str, version: Version | NextVersion, name:
     if name not in version.folders:
         return None
     schema = T.StructType.fromJson(version.schemas[name])
-    paths = [f"{root}/{path}" for part, held in version.folders[name].items() for path in held if wanted(part, path)]
+    paths = [f"{root}/{path}" if path.startswith("v=") else path for part, held in version.folders[name].items() for path in held if wanted(part, path)]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 

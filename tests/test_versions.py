@@ -1,13 +1,16 @@
 """Committed table versions: all tables of a change appear together or not at all."""
 
+import csv
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from vitrine.plans import access, operational, refresh
-from vitrine.sources.versions import commit_tables, committed_versions, read_committed
+from vitrine.plans import access, operational, refresh, reports
+from vitrine.sources.files import write_sorted_export
+from vitrine.sources.versions import (NextVersion, commit_tables, committed_versions, find_committed, latest_version,
+                                      read_committed)
 
 
 def test_purge_commits_three_tables_together(spark):
@@ -57,21 +60,37 @@ def test_committed_edits_and_permissions(spark):
     assert read_committed(spark, root + "/users", "app_users").count() == 400
 
 
-def test_sorted_export_and_keyword_append(spark):
-    import csv
-    import glob
-    import os
-    from vitrine.plans import reports
-    from vitrine.sources.files import write_sorted_export
+@pytest.mark.parametrize("files", [None, 5])
+def test_sorted_export(spark, tmp_path, files):
+    queue = reports.review_queue_export(spark, data_dir("sf0.01"))
+    write_sorted_export(queue, str(tmp_path / "queue"), "id", files=files)
+    written = sorted((tmp_path / "queue").glob("*.csv"))
+    assert len(written) == (files or 1)
+    ids = [int(row["id"]) for path in written for row in csv.DictReader(path.open(encoding="utf-8"))]
+    assert ids == sorted(ids) and len(ids) == queue.count()
+
+
+def test_keyword_append(spark):
     base = data_dir("sf0.01")
-    out = tempfile.mkdtemp(prefix="export-") + "/queue"
-    write_sorted_export(reports.review_queue_export(spark, base), out, "id")
-    files = glob.glob(os.path.join(out, "*.csv"))
-    assert len(files) == 1
-    with open(files[0], encoding="utf-8") as f:
-        ids = [int(r["id"]) for r in csv.DictReader(f)]
-    assert ids == sorted(ids) and len(ids) == reports.review_queue_export(spark, base).count()
     table = tempfile.mkdtemp(prefix="kw-") + "/keyword_table"
     operational.read_table(spark, base, "keyword_table").write.parquet(table)
     operational.append_keyword_load(spark, base, table, table + "_rejects")
     assert spark.read.parquet(table).count() == operational.keyword_bulk_load(spark, base).count()
+
+
+def test_overtaken_and_unfinished_versions(spark, tmp_path):
+    root, rows = str(tmp_path), spark.range(3)
+    slow = NextVersion(spark, root)
+    slow.write("a", rows)
+    assert find_committed(spark, root, "a") is None
+    commit_tables(spark, root, {"b": rows})
+    with pytest.raises(RuntimeError, match="was committed while"):
+        slow.commit()
+    again = NextVersion(spark, root)
+    again.append("b", spark.range(3, 5), figures={"greatest": F.max("id")})
+    again.append("b", rows.where("id > 9"))
+    again.write("empty", rows.limit(0))
+    again.commit()
+    assert sorted(r.id for r in read_committed(spark, root, "b").collect()) == [0, 1, 2, 3, 4]
+    assert read_committed(spark, root, "empty").dtypes == rows.dtypes
+    assert latest_version(spark, root).figures["b"]["rows"] == 5

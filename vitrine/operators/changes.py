@@ -74,10 +74,16 @@ def new_keys_only(target: DataFrame | None, batch: DataFrame, key: list[str]) ->
     return batch.join(stored, same, "left_anti").select(*batch.columns)
 
 
-#: ids of new rows that are sent to every worker
+#: rows of a few numbers each that are sent to every worker
 MAX_SENT_IDS = 5_000_000
 
 
+def sent_if_few(rows: DataFrame) -> DataFrame:
+    """``rows`` marked to be sent to every worker if they are few, so that what they are joined
+    with isn't shuffled; beyond that, as they are."""
+    return F.broadcast(rows) if rows.count() <= MAX_SENT_IDS else rows
+
+
 def rows_with_new_ids(landed: DataFrame, known: DataFrame | None, *key: str) -> tuple[DataFrame, DataFrame]:
     """The rows of a landing table whose ``key`` is not in ``known``, and their distinct keys.
 

@@ -16,6 +16,7 @@ from vitrine.operators.changes import delete_cascade, rows_with_new_ids
 from vitrine.operators.ids import assign_ids, stored_max
 from vitrine.plans import operational as O
 from vitrine.plans.landing import classify_landed_items, sort_landed_items
+from vitrine.plans.traces import clean_landed, landed_traces
 from vitrine.session import run_folder, work_dir
 from vitrine.sources.tables import read_tables
 from vitrine.sources.versions import NextVersion, part_of, read_committed
@@ -95,10 +96,13 @@ def apply_landed(run: NextVersion, landed: DataFrame, keywords: DataFrame) -> No
 
 def take_in_landed(run: NextVersion, landed: DataFrame) -> DataFrame:
     """The landed responses that the store has not seen, which are then marked as seen. Their
-    payloads are sorted into usable ones and rejects."""
+    payloads are sorted into usable ones and rejects. What they hold about erased shops is left out."""
     work_dir(run.spark)
     fresh, ids = rows_with_new_ids(landed, run.table("applied_responses"), "run_id", "ordinal")
     run.append("applied_responses", ids)
+    erased = run.table("erased_names")
+    if erased is not None and not erased.isEmpty():
+        fresh = clean_landed(fresh, landed_traces(fresh, erased).checkpoint()).checkpoint()
     sort_landed_items(run, fresh)
     return fresh
 

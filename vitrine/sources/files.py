@@ -45,12 +45,12 @@ def keyword_rows(spark: SparkSession, rows: list[tuple], country: str) -> DataFr
     return spark.createDataFrame(rows, schema).withColumn("country", F.lit(country))
 
 
-def write_sorted_export(df: DataFrame, path: str, key: str, fmt: str = "csv") -> None:
-    """Write one export file ordered by ``key``.
+def write_sorted_export(df: DataFrame, path: str, key: str, fmt: str = "csv", files: int | None = None) -> None:
+    """Write an export ordered by ``key``, in files whose names follow the order.
 
-    The global sort range-partitions the rows; merging those ordered partitions
-    in index order (``coalesce(1)``) keeps the order in the single file. Meant
-    for human-sized reports such as the review queue.
+    Rows are dealt by ranges of the key, so every task writes one range, and
+    reading the files by name gives all rows in order. Without ``files`` their
+    number follows the size of the export; a small one is a single file.
     """
-    (df.orderBy(key).coalesce(1).write.mode("overwrite").option("header", True)
-     .format(fmt).save(path))
+    ordered = df.repartitionByRange(files, key).sortWithinPartitions(key) if files else df.orderBy(key)
+    ordered.write.mode("overwrite").option("header", True).format(fmt).save(path)

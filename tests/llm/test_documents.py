@@ -219,11 +219,46 @@ def test_filters_grow_with_what_they_hold(spark, documents, monkeypatch):
     assert sizes[1] > 15 * sizes[0]
     held_out = F.col("doc_id") % 3 == 2
     sent = bloom_lm.score_documents(spark, documents, held_out).collect()
-    for name, value in (("MAX_SENT", 0), ("SEGMENT_GRAMS", 1000), ("UNIT_POWER", 1)):
+    for name, value in (("MAX_SENT", 0), ("SEGMENT_GRAMS", 1000), ("UNIT_BYTES", 3000)):
         monkeypatch.setattr(bloom_lm, name, value)
     probed = bloom_lm.score_documents(spark, documents, held_out).collect()
-    assert [r.doc_id for r in sorted(probed)] == [r.doc_id for r in sorted(sent)]
-    assert [r.score for r in sorted(probed)] == pytest.approx([r.score for r in sorted(sent)], rel=0.02)
+    assert [r[:5] for r in sorted(probed)] == [r[:5] for r in sorted(sent)]
+    for name in ("base_score", "score"):
+        assert [r[name] for r in sorted(probed)] == pytest.approx([r[name] for r in sorted(sent)],
+                                                                  rel=0.02 if name == "score" else 1e-9)
+    monkeypatch.setattr(bloom_lm, "SMALL_CORPUS", -1)
+    assert bloom_lm.score_documents(spark, documents.limit(0), held_out).count() == 0
+
+
+@pytest.mark.parametrize("small_corpus", [2**28, 0])
+def test_scores_follow_exact_counts_by_level(spark, monkeypatch, small_corpus):
+    """The mixture of shares, from exact counts rounded to the mean count of their level."""
+    monkeypatch.setattr(bloom_lm, "SMALL_CORPUS", small_corpus)
+    monkeypatch.setattr(bloom_lm, "UNIT_BYTES", 2000)
+    draw = np.random.default_rng(2)
+    tokens = [[f"w{x}" for x in draw.zipf(1.5, int(draw.integers(0, 60))) % 300] + [None] for _ in range(400)]
+    words, pairs = Counter(), Counter()
+    for k, found in enumerate(tokens):
+        if k % 5:
+            words.update(found)
+            pairs.update(zip([None, *found], found))
+
+    def rounded(counts):
+        levels = {}
+        for n in counts.values():
+            levels.setdefault(n.bit_length(), []).append(n)
+        return {gram: np.mean(levels[n.bit_length()]) for gram, n in counts.items()}
+    seen, together, total = rounded(words), rounded(pairs), sum(words.values()) + len(words) + 1
+    rows = [(k, " ".join(found[:-1])) for k, found in enumerate(tokens)]
+    scores = bloom_lm.score_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 0)
+    close = 0
+    for row in scores.collect():
+        found = tokens[row.doc_id]
+        plain = sum(np.log10(0.95 * (seen.get(word, 0) + 1) / total
+                             + 0.05 * min(1, together.get((before, word), 0) / max(1, seen.get(before, 0))))
+                    for before, word in zip([None, *found], found))
+        close += abs(row.score - plain) < 1e-6
+    assert close >= 0.9 * len(tokens)  # the rest met a false positive of a filter
 
 
 def test_trees_separate_held_out_rows():

@@ -99,3 +99,14 @@ def test_few_or_no_vectors(spark):
         return projection_forest.nearest_neighbours(spark, table, F.col("vec_id") % 50 == 0).collect()
     assert search([]) == [] and search([(0, [1.0, 0.0])]) == []
     assert [(r.query_id, r["rank"], r.vec_id) for r in search([(0, [1.0, 0.0]), (1, [1.0, 1.0])])] == [(0, 1, 1)]
+
+
+def test_repeated_rows_do_not_crowd_out_neighbours(spark):
+    draw = np.random.default_rng(9)
+    near = [1.0, 0.01, 0.0]
+    rows = [(0, [1.0, 0.0, 0.0])] * 2 + [(1, near)] * 40 + [(1, [0.0, 1.0, 0.0])]
+    rows += [(k, [1.0, 0.1 * k, float(draw.random())]) for k in range(2, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(projection_forest.nearest_neighbours(spark, table, F.col("vec_id") == 0).collect(), key=lambda r: r["rank"])
+    unit = {k: np.dot([1, 0, 0], v) / np.linalg.norm(v) for k, v in rows[::-1] if v != [0.0, 1.0, 0.0] and k}
+    assert [r.vec_id for r in found] == sorted(unit, key=lambda k: -unit[k])[:5]

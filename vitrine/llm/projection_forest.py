@@ -131,13 +131,17 @@ def _search_block(neighbours: int):
         lengths = np.linalg.norm(vectors, axis=1)
         close = (vectors[asks] / lengths[asks, None]) @ (vectors[~asks] / lengths[~asks, None]).T
         close[ids[asks][:, None] == ids[~asks][None, :]] = -np.inf
+        # an id in several rows takes several of the first places, but is returned once
+        copies = np.unique(ids[~asks], return_counts=True)[1].max(initial=1)
+        places = neighbours * int(copies)
         found = []
         for query, vector, length, row in zip(ids[asks], vectors[asks], lengths[asks], close):
-            least = np.partition(row, -neighbours)[-neighbours] if len(row) > neighbours else -2
+            least = np.partition(row, -places)[-places] if len(row) > places else -2
             near = np.flatnonzero(row >= max(least, -2) - 1e-9)
             # summed in the same order for every pair, so equal vectors have equal scores
             score = (vectors[~asks][near] * vector).sum(axis=1) / (lengths[~asks][near] * length)
-            best = np.lexsort((ids[~asks][near], -score))[:neighbours]
+            best = np.lexsort((ids[~asks][near], -score))
+            best = best[np.sort(np.unique(ids[~asks][near][best], return_index=True)[1])[:neighbours]]
             found.append((np.full(len(best), query), ids[~asks][near][best], score[best]))
         columns = [np.concatenate([row[k] for row in found]) if found else np.zeros(0) for k in range(3)]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
@@ -152,7 +156,8 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query, neighb
 
     ``vectors`` has vec_id and embedding; ``is_query`` is a condition on vec_id.
     All usable vectors but the query's own are candidates. Ties go to the
-    smaller vec_id. The trees are grown on at most ``max_sample`` vectors; each
+    smaller vec_id. An id held by several rows is returned once, with the
+    nearest of its vectors. The trees are grown on at most ``max_sample`` vectors; each
     query searches ``search_share`` of all leaves. Leaves of more than
     ``block_rows`` vectors or queries are searched in blocks, so that a leaf of
     many equal vectors is spread over tasks.
@@ -195,5 +200,5 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query, neighb
              .groupBy("leaf", "filed", "asked")
              .applyInArrow(_search_block(neighbours), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))

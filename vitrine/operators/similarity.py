@@ -70,3 +70,28 @@ def similar_pairs(items: DataFrame, threshold: float, bands: int = 30,
               .select(F.least("i1", "i2").alias("item_a"), F.greatest("i1", "i2").alias("item_b"),
                       "similarity"))
     return same.unionByName(across)
+
+
+def similar_links(sets: DataFrame, threshold: float, bands: int = 30, rows: int = 6) -> DataFrame:
+    """Links (a, b) that join similar word sets of ``sets(set_id, words)`` into groups.
+
+    ``set_id`` must be unique. Within a bucket every set is compared with two
+    leaders only, drawn anew for each band, so work grows with the number of
+    sets and not with the pairs of a crowded bucket. Every link is checked with
+    the exact Jaccard similarity. Sets that are similar without a common leader
+    meet in another band or over a third set; few are missed.
+    """
+    signed = sets.select("set_id", minhash_signature(F.col("words"), bands * rows).alias("sig"))
+    banded = signed.select("set_id", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows))))
+        .alias("band", "bucket"))
+    drawn = F.struct(F.xxhash64("set_id", "band"), "set_id")
+    leaders = (banded.groupBy("band", "bucket").agg(F.min(drawn)["set_id"].alias("one"), F.max(drawn)["set_id"].alias("two"))
+               .where(F.col("one") != F.col("two")))
+    candidates = (banded.join(leaders, ["band", "bucket"])
+                  .select("set_id", F.explode(F.array("one", "two")).alias("leader"))
+                  .where(F.col("set_id") != F.col("leader"))
+                  .select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct())
+    return (candidates.join(sets.select(F.col("set_id").alias("a"), F.col("words").alias("words_a")), "a")
+            .join(sets.select(F.col("set_id").alias("b"), F.col("words").alias("words_b")), "b")
+            .where(jaccard(F.col("words_a"), F.col("words_b")) >= threshold).select("a", "b"))

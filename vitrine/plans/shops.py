@@ -3,9 +3,10 @@ show which searches and keywords still pay off."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.times import utc_date
 from vitrine.functions.urls import positional_username
 from vitrine.operators.ranking import global_position
 from vitrine.operators.series import previous_values
@@ -136,3 +137,54 @@ def unified_catalogue(spark: SparkSession, base: str) -> DataFrame:
     """The warehouse and operational catalogues as one list of shops, without removed ones."""
     return merge_catalogues(W.profiles_with_latest_details(spark, base),
                             O.profile_review_view(spark, base))
+
+
+def growth_of_categories(profiles: DataFrame, links: DataFrame, details: DataFrame,
+                         keywords: DataFrame) -> DataFrame:
+    """Active shops and their followers for each keyword category and month.
+
+    A shop belongs to a category from its earliest link to one of the category's
+    keywords on. Every figure is a running total of monthly changes: a scrape
+    changes its shop's followers by the difference to the shop's scrape before
+    it, from the month in which the shop belongs to the category. So no state of
+    a month is ever built row by row.
+    """
+    def month(column: str):
+        return F.trunc(utc_date(column), "month")
+
+    active = profiles.where(F.col("status") == "active").select(F.col("id").alias("profile_id"))
+    joined = (links.join(active, "profile_id", "left_semi")
+              .join(keywords.select(F.col("id").alias("keyword_id"), "category"), "keyword_id")
+              .groupBy("profile_id", "category").agg(F.min("created_at").alias("joined"),
+                                                     F.max("created_at").alias("last")))
+    newest = F.max(F.struct("created_at", "id", "followers_count"))["followers_count"]
+    by_profile = Window.partitionBy("profile_id").orderBy("month")  # one row for each month
+    scraped = (details.join(active, "profile_id", "left_semi")
+               .groupBy("profile_id", month("created_at").alias("month"))
+               .agg(F.coalesce(newest, F.lit(0)).cast("long").alias("followers"))
+               .select("profile_id", "month",
+                       F.lag("month").over(by_profile).isNull().cast("long").alias("scraped"),
+                       (F.col("followers") - F.lag("followers", 1, 0).over(by_profile)).alias("followers")))
+    none = F.lit(0).cast("long")
+    changes = (joined.select("category", month("joined").alias("month"), F.lit(1).cast("long").alias("new_shops"),
+                             none.alias("scraped"), none.alias("followers"))
+               .unionByName(joined.join(scraped, "profile_id").select(
+                   "category", F.greatest(month("joined"), "month").alias("month"), none.alias("new_shops"),
+                   "scraped", "followers"))
+               .groupBy("category", "month").agg(*[F.sum(c).alias(c) for c in ("new_shops", "scraped", "followers")]))
+    end = joined.select(month("last").alias("month")).unionByName(scraped.select("month")).agg(F.max("month")).scalar()
+    months = changes.groupBy("category").agg(F.min("month").alias("first")).select(
+        "category", F.explode(F.sequence("first", end, F.expr("interval 1 month"))).alias("month"),
+        *[none.alias(c) for c in ("new_shops", "scraped", "followers")])
+    so_far = Window.partitionBy("category").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (changes.unionByName(months).groupBy("category", "month")
+            .agg(*[F.sum(c).alias(c) for c in ("new_shops", "scraped", "followers")])
+            .select("category", "month", F.sum("new_shops").over(so_far).alias("shops"), "new_shops",
+                    F.sum("scraped").over(so_far).alias("scraped"),
+                    F.sum("followers").over(so_far).alias("followers")))
+
+
+def category_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Month by month, how many active shops each keyword category has and how many followers they reach."""
+    return growth_of_categories(*read_tables(spark, base, "op_profiles", "profile_keyword_links",
+                                             "op_profile_details", "keyword_table"))

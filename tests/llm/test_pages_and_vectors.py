@@ -72,6 +72,37 @@ def test_recurring_boxes_in_main_are_removed(spark):
     assert found == {k: f"Text {k}" if k < 12 else f"A quoted line\nText {k}" for k in range(24)}
 
 
+def test_recurring_boxes_in_articles_are_removed(spark):
+    box, notes = "<div class=c7><p>Get our app</p></div>", "<ul><li>See also</ul>"
+    rows = [(k, f"http://a.example/{k}", f"<article><p>Text {k}</p>{box}{notes * (k < 12)}<p>One line</p></article>") for k in range(30)]
+    # one article under many menus is one page
+    rows += [(k, f"http://b.example/{k}", f"<p>Menu {k}</p><article><div>Same text</div></article>") for k in range(30, 60)]
+    found = {row.page_id: row.text for row in site_templates.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: "Same text" if k >= 30 else f"Text {k}\n" + "See also\n" * (k < 12) + "One line" for k in range(60)}
+
+
+@pytest.mark.parametrize("html,text", [
+    ("<article><header><h1>Title</h1><p>By me</p></header>Text<footer><h2>More</h2></footer></article>", "Title Text"),
+    ("<article><div class=entry-header>By me</div><div class='post-header'><h1><a>Title</a></h1>Date</div></article>", "Title"),
+    ("<article><div class='related-work'>Work</div><div id='search-engines'>Engines</div><math><mi>x</mi></math></article>",
+     "Work Engines x"),
+    ("<article>Text<div class='cookie-notice'>1</div><div class='related-posts x'>2</div><ul id=share-buttons><li>3</ul></article>",
+     "Text"),
+    ("<header><h1>Site</h1></header><article>Text<nav><h2>Menu</h2></nav></article>", "Text")])
+def test_titles_and_named_blocks_of_an_article(html, text):
+    assert " ".join(words for words, main, dropped, _ in site_templates.page_blocks(html) if main and not dropped) == text
+
+
+def test_long_and_repeated_pages_and_none(spark):
+    body = "".join(f"<p>Paragraph {k} of a long page</p>" for k in range(50_000))
+    pages = spark.createDataFrame([(1, "http://a.example/", f"<article>{body}</article>")] * 2,
+                                  "page_id long, url string, html string")
+    found = site_templates.extract_main_text(pages).collect()
+    assert len(found) == 2 and {len(row.text.split("\n")) for row in found} == {50_000}
+    assert site_templates.extract_main_text(pages.limit(0)).collect() == []
+
+
 def test_nearest_vectors_against_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(3000, 12))

@@ -1,15 +1,16 @@
 """Main text of web pages, with the templates of their sites removed.
 
 Elements that a site repeats, such as menus and footers, are found by counting:
-the markup of every element outside an <article> is hashed, the hashes are
-counted for each host over its different pages, and elements that recur on many
-of them are deleted. What a page says about itself settles the rest: elements that are
+the markup of every element outside an <article>, and of every box inside one, is
+hashed, the hashes are counted for each host over its different pages, and elements
+that recur on many of them are deleted. What a page says about itself settles the rest: elements that are
 or call themselves menus, adverts, forms, comments and the like never hold main
 text, and where a page marks its article, nothing outside it does. A label around
 an article drops it only if another article has fewer around it: a wrapper of the
-whole page may be named after its sidebar, but so may a list of comments. Text inside
-an <article> is never deleted for recurring, since sites publish one text on
-several pages.
+whole page may be named after its sidebar, but so may a list of comments. Paragraphs
+of an <article> are never deleted for recurring, since sites publish one text on
+several pages; a box in it must recur on half of the host's pages. The title in an
+article's own header is kept.
 """
 
 from __future__ import annotations
@@ -27,18 +28,24 @@ from pyspark.sql import functions as F
 from vitrine.llm.tables import if_small, stored
 
 #: elements with text that is not shown, or not as text
-HIDDEN = frozenset("script style title textarea noscript template iframe svg math object select".split())
+HIDDEN = frozenset("script style title textarea noscript template iframe svg object select".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: elements inside a line of text; all others begin and end a block
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb "
                    "rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 ARTICLE = frozenset(["article", "main"])
 BOILERPLATE = frozenset("nav header footer aside form button menu dialog head".split())
+#: elements that hold a box, such as an advert, inside an article
+BOXES = frozenset("div section ul ol table".split())
 #: words of a class, id or role that mark an element as something else than main text
 LABELS = frozenset("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
                    "complementary contentinfo cookie cookies disclaimer discussion footer header menu nav navbar navigation "
                    "newsletter notice notices popup promo related replies reply respond search share sharing sidebar social "
                    "sponsor sponsored subscribe toolbar widget".split())
+#: words that say nothing about an element's purpose; with any other word, a name is no mark: "related-work"
+NEUTRAL = frozenset("area article bar block bottom box btn button buttons col container content desktop entry global icons inner item "
+                    "items left links list main mobile page panel post posts primary right row secondary section site "
+                    "sticky text top unit user wrap wrapper".split())
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: elements that end where one of these begins
 CLOSED_BY_BLOCK = frozenset(["p"])
@@ -56,26 +63,42 @@ MAX_SENT = 2_000_000
 class Element:
     """An open element. ``main`` is the article element around it, or empty.
 
-    ``labels`` counts the labelled elements around that article element, and
-    ``dropped`` those inside it.
+    ``labels`` counts the labelled elements around that article element,
+    ``dropped`` those inside it, and ``headers`` the headers among the latter.
     """
-    __slots__ = ("tag", "start", "main", "labels", "dropped", "subtree")
+    __slots__ = ("tag", "start", "main", "labels", "dropped", "headers", "subtree")
 
-    def __init__(self, tag: str, start: int, around: Element | None = None, labelled: bool = False):
+    def __init__(self, tag: str, start: int, around: Element | None = None, label: str = ""):
         self.tag, self.start, self.subtree = tag, start, None
-        self.main, self.labels, self.dropped = (around.main, around.labels, around.dropped) if around else ("", 0, 0)
+        self.main, self.labels, self.dropped, self.headers = (
+            (around.main, around.labels, around.dropped, around.headers) if around else ("", 0, 0, 0))
         if tag in ARTICLE:
             self.main = tag if self.main != "article" else self.main
-            self.labels, self.dropped = self.labels + self.dropped, 0
-        self.dropped += labelled
+            self.labels, self.dropped, self.headers = self.labels + self.dropped, 0, 0
+        if tag in HEADINGS and self.main == "article":  # the title in an article's header
+            self.dropped, self.headers = self.dropped - self.headers, 0
+        self.dropped += label != ""
+        self.headers += label == "header"
 
 
-def _labelled(tag: str, attributes: str) -> bool:
+def _label(tag: str, attributes: str) -> str:
+    """What marks an element as something else than main text, or an empty string."""
     if tag in BOILERPLATE:
-        return True
+        return tag
     if tag in ARTICLE or tag in HEADINGS or tag in ("html", "body") or not attributes:
-        return False
-    return any(word in LABELS for names in NAMES.findall(attributes) for word in re.findall("[a-z]+", names.lower()))
+        return ""
+    for names in NAMES.findall(attributes):
+        for name in names.lower().split():
+            words = set(re.findall("[a-z]+", name)) - NEUTRAL
+            if words and words <= LABELS:
+                return min(words - {"header"}, default="header")
+    return ""
+
+
+def _subtree_hash(source: str, in_article: bool) -> int:
+    """64 bits, the last of which tells elements inside an <article> from others."""
+    digest = hashlib.blake2b(source.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True) & ~1 | in_article
 
 
 def page_blocks(html: str) -> list[tuple[str, bool, bool, list[int]]]:
@@ -83,7 +106,7 @@ def page_blocks(html: str) -> list[tuple[str, bool, bool, list[int]]]:
 
     ``main`` says that the block lies in an article, ``dropped`` that it or its
     article lies in an element that never holds main text, and ``subtrees`` has the hashes of the
-    elements around it, if it is not in an <article>.
+    elements around it, or of the boxes within its <article>.
     """
     blocks, text, stack = [], [], [Element("", 0)]
 
@@ -95,9 +118,9 @@ def page_blocks(html: str) -> list[tuple[str, bool, bool, list[int]]]:
 
     def close(count: int, end: int) -> None:
         for element in stack[count:]:
-            if element.main != "article" and element.tag not in INLINE and element.tag not in ("html", "body"):
-                source = html[element.start:end].encode("utf-8", "surrogatepass")
-                element.subtree = int.from_bytes(hashlib.blake2b(source, digest_size=8).digest(), "big", signed=True)
+            in_article = element.main == "article"
+            if element.tag in BOXES if in_article else element.tag not in INLINE and element.tag not in ("html", "body"):
+                element.subtree = _subtree_hash(html[element.start:end], in_article)
         del stack[count:]
 
     at = 0
@@ -126,14 +149,15 @@ def page_blocks(html: str) -> list[tuple[str, bool, bool, list[int]]]:
                               if stack[k].tag in closed or stack[k].tag not in INLINE), 0)
                 if depth and stack[depth].tag in closed:
                     close(depth, found.start())
-            stack.append(Element(tag, found.start(), stack[-1], _labelled(tag, found[3])))
+            stack.append(Element(tag, found.start(), stack[-1], _label(tag, found[3])))
     text.append(html[at:])
     end_block()
     close(1, len(html))
     fewest = {tag: min((around[-1].labels for _, around in blocks if around[-1].main == tag and not around[-1].dropped),
                        default=0) for tag in ("", *ARTICLE)}
     return [(words, around[-1].main != "", around[-1].dropped > 0 or around[-1].labels > fewest[around[-1].main],
-             [element.subtree for element in around if element.subtree is not None] if around[-1].main != "article" else [])
+             [element.subtree for element in around
+              if element.subtree is not None and (element.main == "article" or around[-1].main != "article")])
             for words, around in blocks]
 
 
@@ -166,26 +190,31 @@ def _recurring(templates: DataFrame) -> Column:
     return F.filter(F.zip_with(subtrees, hits, lambda subtree, hit: F.when(hit, subtree)), lambda x: x.isNotNull())
 
 
-def _templates(parsed: DataFrame, subtrees: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _templates(parsed: DataFrame, subtrees: DataFrame, min_pages: int, min_share: float, min_box_share: float) -> DataFrame:
     """(host, subtree, pages) of subtrees on enough of the host's pages, where pages of equal text count once."""
-    pages = parsed.where(F.size("blocks") > 0).select("row", "host", F.xxhash64("blocks.text").alias("content"))
+    main = F.filter("blocks", lambda block: block["main"] & ~block["dropped"])
+    text = F.when(F.size(main) > 0, main["text"]).otherwise(F.col("blocks.text"))
+    pages = parsed.where(F.size("blocks") > 0).select("row", "host", F.xxhash64(text).alias("content"))
     contents = stored(pages.groupBy("host", "content").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("copies")),
                       "site_templates")
     copies = stored(pages.join(if_small(contents.where("copies > 1")), ["host", "content"])
                     .where(F.col("row") != F.col("first")).select("row"), "site_templates")
     hosts = contents.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages")).where(F.col("all_pages") >= min_pages)
+    share = F.when(F.col("subtree").bitwiseAND(F.lit(1)) == 1, min_box_share).otherwise(min_share)
     return (subtrees.join(if_small(copies), "row", "left_anti")
             .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
-            .join(if_small(hosts), "host").where(F.col("pages") >= min_share * F.col("all_pages"))
+            .join(if_small(hosts), "host").where(F.col("pages") >= share * F.col("all_pages"))
             .select("host", "subtree", "pages"))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.1,
+                      min_box_share: float = 0.5) -> DataFrame:
     """page_id, url, text and n_chars of every page of ``pages`` (page_id, url, html).
 
     An element outside an <article> is deleted if its markup is on ``min_pages``
-    or more pages of its host, and on ``min_share`` of them or more. Pages of
-    one host with equal text count as one page. White space inside a block becomes one space and
+    or more pages of its host, and on ``min_share`` of them or more; a box inside
+    an <article>, if it is on ``min_box_share`` of them. Pages of one host with
+    equal main text count as one page. White space inside a block becomes one space and
     blocks are joined by a newline. A null or empty page, or one without main
     text, has an empty text. Repeated rows stay repeated.
     """
@@ -196,7 +225,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
                             "dropped boolean, subtrees array<long>>>")
         .withColumn("host", host).withColumn("row", F.monotonically_increasing_id()), "site_templates")
     subtrees = parsed.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
-    templates = stored(_templates(parsed, subtrees, min_pages, min_share), "site_templates")
+    templates = stored(_templates(parsed, subtrees, min_pages, min_share, min_box_share), "site_templates")
     if templates.count() <= MAX_SENT:
         found = parsed.withColumn("recurring", _recurring(templates))
     else:

@@ -123,6 +123,35 @@ def test_dropping_near_duplicates_keeps_the_columns(documents, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_keys_shared_by_chance_join_no_families(spark, monkeypatch):
+    """Documents with a common passage share table keys, yet only true near copies become candidates."""
+    monkeypatch.setattr(near_duplicates, "VALUES", 2)  # keys of four MinHash values collide often
+    monkeypatch.setattr(near_duplicates, "TUPLES", 15)
+    monkeypatch.setattr(near_duplicates, "LEADERS", 20)
+    passage = _prose(1, 30)
+    rows = []
+    for k in range(0, 120, 2):
+        own = f"{passage} {_prose(500 + k, 120)}"
+        rows += [(k, own), (k + 1, f"{own} mark{k}")]
+    sketched = near_duplicates.sketches(spark.createDataFrame(rows, "doc_id long, text string"), 2).cache()
+    links = {(row.a, row.b) for row in near_duplicates.candidate_links(sketched).collect()}
+    by_tuple = near_duplicates._with_leaders(sketched.select("doc_id", F.explode("left").alias("key")))
+    assert by_tuple.where("b - a > 1").count() > 60
+    assert {(k, k + 1) for k in range(0, 120, 2)} <= links and len(links) < 70
+
+
+def test_columns_may_have_any_name(spark):
+    rows = [(k, _prose(k % 3, 50), k, k, k, k) for k in range(6)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row long, _row long, component_id long, key long")
+    left = near_duplicates.drop_near_duplicates(documents)
+    assert left.schema == documents.schema and sorted(map(tuple, left.collect())) == rows[:3]
+    pieces = documents.select("doc_id", F.lit(900).cast("long").alias("length"), F.col("row").alias("rank"),
+                              F.col("row").alias("_rank"), F.col("row").alias("Block"), F.col("row").alias("before"))
+    packed = packing.pack(pieces)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert all(row["_rank"] == row["Block"] == row.doc_id for row in packed.collect()) and packed.count() == 6
+
+
 def test_one_row_of_each_near_duplicate_group_is_left(spark):
     one, two, three, four = (_prose(seed, 90) for seed in range(20, 24))
     rows = [(1, one), (1, one), (None, two), (None, two), (5, three), (7, three), (7, four), (None, one)]

@@ -6,10 +6,12 @@ one by one: two small collections of MinHash tuples are computed, and every
 pair of a left and a right tuple forms one key. 2 x 10 tuples thus give 100
 tables, for a fifth of the MinHash values that 100 separate keys would take.
 
-Documents with equal sets are collapsed first. Candidates only connect
-documents into families; within a family all full sets are compared, in blocks,
-so that no link between family members is lost, and each block returns no more
-rows than it has members.
+Documents with equal sets are collapsed first. The documents under a table key
+are compared with one leader by short sketches of their MinHash values. Those too
+far from it look for another leader among themselves, so that a key shared by
+chance joins nobody. What is left connects documents into families; within a
+family all full sets are compared, in blocks, so that no link between family
+members is lost, and each block returns no more rows than it has members.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import if_small, stored
+from vitrine.llm.tables import if_small, stored, unused_name
 from vitrine.llm.word_tokens import forget_kept
 from vitrine.llm.words import TextSlice, mix, text_slices, window_hashes
 from vitrine.operators.graph import connected_components
@@ -29,6 +31,14 @@ from vitrine.operators.graph import connected_components
 #: tuples in each collection, and MinHash values in a tuple: a pair at similarity 0.8 shares no key
 #: with a probability of 0.0015, one at 0.9 of 0.000004
 TUPLES, VALUES = 10, 3
+#: Equal values, of all 60, from which a document may belong to its leader's family, and from which it needs no
+#: other leader. Unequal values add up at most, so a document that needs none and a document similar to it are both in
+#: the family, unless those two differ in 25 values or more; at similarity 0.8, 11 are expected.
+FAMILY, SETTLED = 24, 48
+#: leaders tried under one key before the rest is taken for one family
+LEADERS = 6
+#: MinHash values in one number of a sketch, at 4 bits each
+PER_LONG = 15
 #: shingles in one block of a family
 BLOCK_SHINGLES = 100_000
 STRIP = 8192
@@ -42,24 +52,41 @@ def _shingle_sets(part: TextSlice, size: int) -> Iterator[np.ndarray]:
         yield np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def _minhash_tuples(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One hash for each tuple of MinHash values, different between places."""
+def _minhash_values(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for first in range(0, len(shingles), STRIP):
         values = shingles[None, first:first + STRIP] * factors[:, None] + offsets[:, None]
         np.minimum(least, values.min(axis=1), out=least)
-    return window_hashes_by_row(least.reshape(-1, VALUES))
+    return least
 
 
 def window_hashes_by_row(values: np.ndarray) -> np.ndarray:
+    """One hash for each row of a matrix, different between places."""
     total = mix(np.arange(1, len(values) + 1, dtype=np.uint64))
     for column in values.T:
         total = mix(total + column)
     return total
 
 
+def _short_sketch(values: np.ndarray) -> np.ndarray:
+    """4 bits of each MinHash value."""
+    bits = mix(values).reshape(-1, PER_LONG) & np.uint64(15)
+    return (bits << np.arange(0, 4 * PER_LONG, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+
+
+def _equal_values(one: str, other: str) -> Column:
+    """How many MinHash values two short sketches have in common."""
+    unequal = F.lit(0)
+    for k in range(2 * TUPLES * VALUES // PER_LONG):
+        bits = F.col(one)[k].bitwiseXOR(F.col(other)[k])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        unequal += F.bit_count(bits.bitwiseAND(F.lit(int("1" * PER_LONG, 16))))
+    return F.lit(2 * TUPLES * VALUES) - unequal
+
+
 def sketches(documents: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, set_hash, and the left and right MinHash tuples of every document.
+    """doc_id, n_shingles, set_hash, the left and right MinHash tuples and a short sketch of every document.
 
     Texts without words have no shingles and a ``set_hash`` that no other row shares.
     """
@@ -68,18 +95,20 @@ def sketches(documents: DataFrame, size: int) -> DataFrame:
         draw = np.random.Generator(np.random.PCG64(7))
         factors = draw.integers(0, 2**64, 2 * TUPLES * VALUES, np.uint64) | np.uint64(1)
         offsets = draw.integers(0, 2**64, 2 * TUPLES * VALUES, np.uint64)
+        width = 2 * TUPLES + len(factors) // PER_LONG
         for batch in batches:
             counts, hashes, tuples = [], [], []
             for part in text_slices(batch.column("text"), lower=True):
                 for shingles in _shingle_sets(part, size):
                     counts.append(len(shingles))
                     hashes.append(mix(shingles + np.uint64(1)).sum(dtype=np.uint64))
-                    tuples.append(_minhash_tuples(shingles, factors, offsets))
+                    values = _minhash_values(shingles, factors, offsets)
+                    tuples.append(np.append(window_hashes_by_row(values.reshape(-1, VALUES)), _short_sketch(values)))
             flat = pa.array(np.concatenate([np.zeros(0, np.uint64), *tuples]).view(np.int64))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(counts, pa.int64()),
                 pa.array(np.array(hashes, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, 2 * TUPLES, dtype=np.int32)), flat),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, width, dtype=np.int32)), flat),
             ], ["doc_id", "n_shingles", "set_hash", "tuples"])
 
     found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -88,17 +117,44 @@ def sketches(documents: DataFrame, size: int) -> DataFrame:
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") == 0, F.xxhash64("doc_id", F.monotonically_increasing_id()))
         .otherwise(F.col("set_hash")).alias("set_hash"),
-        F.slice("tuples", 1, TUPLES).alias("left"), F.slice("tuples", TUPLES + 1, TUPLES).alias("right"))
+        F.slice("tuples", 1, TUPLES).alias("left"), F.slice("tuples", TUPLES + 1, TUPLES).alias("right"),
+        F.slice("tuples", 2 * TUPLES + 1, 2 * TUPLES * VALUES // PER_LONG).alias("sketch"))
 
 
-def candidate_links(sketched: DataFrame) -> DataFrame:
-    """(a, b): each document b that shares a table key, with the least document a of that key."""
-    keys = sketched.select("doc_id", F.explode(F.flatten(F.transform(
-        "left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b))))).alias("key"))
+def _with_leaders(keys: DataFrame) -> DataFrame:
+    """(key, a, b): each document b of a shared key with the key's least document a."""
     shared = (keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
               .where(F.col("a") < F.col("last")).select("key", "a"))
     return (keys.join(shared.hint("shuffle_hash"), "key").where(F.col("doc_id") != F.col("a"))
-            .select("a", F.col("doc_id").alias("b")).distinct())
+            .select("key", "a", F.col("doc_id").alias("b")))
+
+
+def _without_leader(keys: DataFrame, rated: DataFrame) -> DataFrame:
+    """(key, doc_id) of documents that need another leader, under keys where some are too far from the first."""
+    unsettled = rated.where(F.col("equal") < SETTLED)
+    ends = unsettled.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    left = stored(_with_leaders(keys.join(ends, "doc_id", "left_semi")).join(unsettled, ["a", "b"])
+                  .select("key", F.col("b").alias("doc_id"), "equal"), "near_duplicates")
+    mixed = left.where(F.col("equal") < FAMILY).select("key").distinct()
+    return left.join(mixed, "key", "left_semi").select("key", "doc_id")
+
+
+def candidate_links(sketched: DataFrame) -> DataFrame:
+    """(a, b) links that put documents which may be similar, and share a table key, into one family."""
+    keys = sketched.select("doc_id", F.explode(F.flatten(F.transform(
+        "left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b))))).alias("key"))
+    links = None
+    for _ in range(LEADERS):
+        rated = stored(_with_leaders(keys).select("a", "b").distinct()
+                       .join(sketched.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+                       .join(sketched.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+                       .select("a", "b", _equal_values("sketch_a", "sketch_b").alias("equal")), "near_duplicates")
+        near = rated.where(F.col("equal") >= FAMILY).select("a", "b")
+        links = near if links is None else links.unionByName(near)
+        if rated.where(F.col("equal") < FAMILY).isEmpty():
+            return links.distinct()
+        keys = stored(_without_leader(keys, rated), "near_duplicates")
+    return links.unionByName(_with_leaders(keys).select("a", "b")).distinct()
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -223,11 +279,12 @@ def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80)
     the group has none. Rows are told apart by a key of their own, so repeated
     rows leave one, and different texts may share a doc_id.
     """
-    keyed = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "near_duplicates")
-    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), size, percent)
-    members = stored(groups.select(F.col("doc_id").alias("_row"), "component_id")
-                     .join(keyed.select("_row", "doc_id"), "_row"), "near_duplicates")
+    row = unused_name(documents, "row")
+    keyed = stored(documents.withColumn(row, F.monotonically_increasing_id()), "near_duplicates")
+    groups = near_duplicate_groups(keyed.select(F.col(row).alias("doc_id"), "text"), size, percent)
+    members = stored(groups.select(F.col("doc_id").alias("row"), "component_id")
+                     .join(keyed.select(F.col(row).alias("row"), "doc_id"), "row"), "near_duplicates")
     first = members.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
-    dropped = stored(members.select("_row").join(first.select("first._row"), "_row", "left_anti"), "near_duplicates")
-    return keyed.join(if_small(dropped), "_row", "left_anti").drop("_row")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    dropped = stored(members.select("row").join(first.select("first.row"), "row", "left_anti"), "near_duplicates")
+    return keyed.join(if_small(dropped.select(F.col("row").alias(row))), row, "left_anti").drop(row)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.tables import unused_name
 from vitrine.llm.word_tokens import ChunkIds, kept_by_worker, read_vocabulary
 from vitrine.session import work_dir
 
@@ -100,7 +102,7 @@ def pattern_places(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[in
     return places
 
 
-def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _number(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Add each row's partition and its rank among the partition's rows of equal length."""
     seen: Counter = Counter()
     block = TaskContext.get().partitionId()
@@ -113,7 +115,7 @@ def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen.update(dict(zip(found.tolist(), count.tolist())))
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(np.full(len(batch), block, np.int64)), pa.array(rank.astype(np.int64))],
-            [*batch.schema.names, "_block", "_rank"])
+            [*batch.schema.names, *names])
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -126,18 +128,20 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     spark = pieces.sparkSession
     work_dir(spark)
     schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    numbered = pieces.mapInArrow(_number, f"{schema}, _block long, _rank long").checkpoint()
-    earlier = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (numbered.groupBy("length", "_block").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    block, rank, before = (unused_name(pieces, name) for name in ("block", "rank", "before"))
+    numbered = pieces.mapInArrow(partial(_number, names=[block, rank]),
+                                 f"{schema}, {block} long, {rank} long").checkpoint()
+    earlier = Window.partitionBy("length").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (numbered.groupBy("length", block).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn(before, F.coalesce(F.sum("n").over(earlier), F.lit(0))))
     histogram = {row.length: row.n for row in blocks.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = spark.createDataFrame(pattern_places(packing_patterns(histogram, capacity)), PLACES)
-    ranked = (numbered.join(blocks.select("length", "_block", "_before"), ["length", "_block"])
-              .withColumn("_rank", F.col("_rank") + F.col("_before")).alias("p"))
+    ranked = (numbered.join(blocks.select("length", block, before), ["length", block])
+              .withColumn(rank, F.col(rank) + F.col(before)).alias("p"))
     # the places are bounded by the capacity, not by the number of pieces
     placed = ranked.join(F.broadcast(places).alias("q"), (F.col("p.length") == F.col("q.length"))
-                         & F.col("p._rank").between(F.col("q.first"), F.col("q.last")))
-    nth = F.col("p._rank") - F.col("q.first")
+                         & F.col(f"p.{rank}").between(F.col("q.first"), F.col("q.last")))
+    nth = F.col(f"p.{rank}") - F.col("q.first")
     return placed.select(
         *(F.col(f"p.`{name}`") for name in pieces.columns),
         (F.col("q.sequence") + F.floor(nth / F.col("q.each"))).cast("long").alias("sequence_id"),

@@ -25,3 +25,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows, else as it is."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``df`` has, letter case aside."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from vitrine.functions.urls import positional_username
 from vitrine.operators.graph import connected_components
-from vitrine.operators.similarity import similar_pairs
+from vitrine.operators.similarity import candidate_pairs, similar_pairs
 from vitrine.plans import analytics, warehouse
 
 
@@ -85,6 +85,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert len(got) >= 0.9 * len(truth)
 
 
+def test_few_candidates_among_texts_of_few_words(spark):
+    # made-up word sets: they draw on the same 45 words, so most overlap by half; some are near copies
+    rng = random.Random(5)
+    vocab = [f"w{i}" for i in range(45)]
+    sets = {f"s{i:03}": set(rng.sample(vocab, rng.randint(22, 30))) for i in range(500)}
+    sets |= {f"t{i:03}": sets[f"s{i:03}"] - {min(sets[f"s{i:03}"])} for i in range(40)}
+    df = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "set_id string, words array<string>")
+    got = {(r.s1, r.s2) for r in candidate_pairs(df, 0.8).collect()}
+    true = {(a, b) for a, b in itertools.combinations(sorted(sets), 2)
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(true) >= 40
+    assert len(true & got) >= 0.9 * len(true)
+    assert len(got) <= len(sets)
+
+
 def test_sketches_within_bounds(spark):
     base = data_dir("sf0.01")
     disc = warehouse.discovered_profiles(spark, base)

@@ -7,7 +7,9 @@ a candidate when all hashes of some band agree, and every candidate is then
 checked with its exact Jaccard similarity, so no returned pair is wrong. With
 the default 30 bands of 6 rows, a pair at similarity 0.8 is missed with
 probability about 1e-4, while a pair at 0.3 becomes a candidate with
-probability about 2%.
+probability about 2%. Among many texts that draw on few words, that is far more
+than the similar pairs, so each set carries a short sketch of its words that
+tells most of these candidates apart where they meet, before they are passed on.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SKETCH_LONGS = 4
+
 
 def minhash_signature(words: Column, num_hashes: int) -> Column:
     """Array of ``num_hashes`` minimum hashes of a non-empty word array."""
@@ -26,32 +30,63 @@ def jaccard(a: Column, b: Column) -> Column:
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 
 
-def similar_pairs(items: DataFrame, threshold: float, bands: int = 30,
-                  rows: int = 6) -> DataFrame:
-    """Pairs (item_a < item_b) of ``items(item, words)`` with Jaccard >= threshold.
+def word_sketch(words: Column) -> list[Column]:
+    """``SKETCH_LONGS`` longs, bits0 and so on, in which each word flips one bit."""
+    places = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(64 * SKETCH_LONGS)).cast("int"))
 
-    ``words`` must be a distinct word array; ``item`` a comparable id.
+    def bits(part: int) -> Column:
+        inside = F.filter(places, lambda p: F.floor(p / 64) == part)
+        return F.aggregate(inside, F.lit(0).cast("long"), lambda found, p: found.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), p % 64)))
+    return [bits(part).alias(f"bits{part}") for part in range(SKETCH_LONGS)]
+
+
+def highest_jaccard(a: str, b: str) -> Column:
+    """The highest similarity that the sizes and sketches of two sets allow.
+
+    Sets with s words in all, d of them in one set only, have the similarity
+    (s - d) / (s + d), and each bit that differs stands for at least one of the d.
     """
-    keyed = items.withColumn("words", F.array_sort("words")) \
-        .withColumn("set_id", F.md5(F.array_join("words", "\u0001")))
-    sets = keyed.select("set_id", "words").dropDuplicates(["set_id"])
-    sig = sets.select("set_id", "words",
+    differing = F.lit(0)
+    for part in range(SKETCH_LONGS):
+        differing += F.bit_count(F.col(f"{a}.bits{part}").bitwiseXOR(F.col(f"{b}.bits{part}")))
+    total = F.col(f"{a}.n") + F.col(f"{b}.n")
+    return (total - differing) / (total + differing)
+
+
+def candidate_pairs(sets: DataFrame, threshold: float, bands: int = 30, rows: int = 6) -> DataFrame:
+    """Pairs (s1 < s2) of ``sets(set_id, words)`` that share a bucket and may reach ``threshold``."""
+    sig = sets.select("set_id", F.size("words").alias("n"), *word_sketch(F.col("words")),
                       minhash_signature(F.col("words"), bands * rows).alias("sig"))
     banded = sig.select(
-        "set_id", F.size("words").alias("n"),
+        "set_id", "n", *(f"bits{part}" for part in range(SKETCH_LONGS)),
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                  lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows))))
         .alias("band", "bucket"))
     left, right = banded.alias("l"), banded.alias("r")
     # Jaccard >= t needs the smaller set to hold at least t times the larger
-    # one's words, an exact bound that prunes pairs inside crowded buckets
-    candidates = (left.join(right, (F.col("l.band") == F.col("r.band"))
-                            & (F.col("l.bucket") == F.col("r.bucket"))
-                            & (F.col("l.set_id") < F.col("r.set_id"))
-                            & (F.col("l.n") >= F.lit(threshold) * F.col("r.n"))
-                            & (F.col("r.n") >= F.lit(threshold) * F.col("l.n")))
-                  .select(F.col("l.set_id").alias("s1"), F.col("r.set_id").alias("s2"))
-                  .distinct())
+    # one's words. Both this and the sketches' bound are exact: they prune pairs
+    # inside crowded buckets and lose no similar one
+    return (left.join(right, (F.col("l.band") == F.col("r.band"))
+                      & (F.col("l.bucket") == F.col("r.bucket"))
+                      & (F.col("l.set_id") < F.col("r.set_id"))
+                      & (F.col("l.n") >= F.lit(threshold) * F.col("r.n"))
+                      & (F.col("r.n") >= F.lit(threshold) * F.col("l.n"))
+                      & (highest_jaccard("l", "r") >= threshold))
+            .select(F.col("l.set_id").alias("s1"), F.col("r.set_id").alias("s2"))
+            .distinct())
+
+
+def similar_pairs(items: DataFrame, threshold: float, bands: int = 30,
+                  rows: int = 6) -> DataFrame:
+    """Pairs (item_a < item_b) of ``items(item, words)`` with Jaccard >= threshold.
+
+    ``words`` must be a distinct word array; ``item`` a comparable id.
+    """
+    keyed = items.withColumn("words", F.array_sort("words")) \
+        .withColumn("set_id", F.md5(F.array_join("words", "\u0001")))
+    sets = keyed.select("set_id", "words").dropDuplicates(["set_id"])
+    candidates = candidate_pairs(sets, threshold, bands, rows)
     words = sets.select("set_id", "words")
     scored = (candidates
               .join(words.select(F.col("set_id").alias("s1"), F.col("words").alias("w1")), "s1")
